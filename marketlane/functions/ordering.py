@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 _PART, _POS = "_range_part", "_range_pos"
+_NAT = np.datetime64("NaT").view("int64")
 
 
 def _range_count(df: DataFrame) -> int:
@@ -65,7 +68,7 @@ def number_rows(
 
 
 def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name`` = max of ``value_col`` over all rows earlier in ``order_col``.
+    """Add ``name`` = max of the timestamp ``value_col`` over all rows earlier in ``order_col``.
 
     NULL for the first row. ``order_col`` must be unique (for example ``seq``).
     """
@@ -78,20 +81,23 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> Da
         .alias("_before"),
     )
     joined = staged.join(F.broadcast(prefix), _PART, "left")
-    schema = joined.schema.add(name, df.schema[value_col].dataType)
+    schema = StructType(
+        list(joined.schema.fields) + [StructField(name, df.schema[value_col].dataType, True)]
+    )
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
+        frames = list(batches)
         if not frames:
             return
         part = pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable")
-        values = part[value_col]
-        # Exclusive running max within this range, then combined with all earlier ranges.
-        within = values.cummax().shift(1)
-        before = part["_before"]
-        combined = pd.concat([within, before], axis=1).max(axis=1, skipna=True)
-        combined[within.isna() & before.isna()] = pd.NaT
-        part[name] = combined
+        # Timestamps as int64 microseconds; NaT is the smallest int64, so it never wins a max.
+        values = part[value_col].to_numpy("datetime64[us]").view("int64")
+        before = part["_before"].to_numpy("datetime64[us]").view("int64")
+        within = np.empty_like(values)
+        within[0] = _NAT
+        if len(values) > 1:
+            within[1:] = np.maximum.accumulate(values)[:-1]
+        part[name] = np.maximum(within, before).view("datetime64[us]")
         yield part
 
     return joined.mapInPandas(scan, schema).drop(_PART, _POS, "_before")
