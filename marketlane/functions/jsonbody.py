@@ -54,7 +54,7 @@ def object_keys(v: Column) -> Column:
 
 def field(v: Column, key: str) -> Column:
     """The VARIANT under ``key`` of an object (NULL if absent or not an object)."""
-    return F.when(json_kind(v) == "object", F.variant_get(v, f"$['{key}']", "variant"))
+    return F.variant_get(v, f"$['{key}']", "variant")
 
 
 def as_string(v: Column) -> Column:

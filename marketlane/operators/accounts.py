@@ -44,7 +44,9 @@ def registration_requests(requests: DataFrame) -> DataFrame:
     email shape and password length. The password never leaves this frame;
     only its digest does.
     """
-    body = parse_body(F.col("body"))
+    # Parse once into a column; the field reads below then share it.
+    requests = requests.withColumn("_v", parse_body(F.col("body")))
+    body = F.col("_v")
     fields = {f: string_field(body, f) for f in REGISTRATION_FIELDS}
     error = F.when(F.lit(False), F.lit(None).cast("string"))
     for f in REGISTRATION_FIELDS:
@@ -223,8 +225,8 @@ def account_log_replay(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def login_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Classify login attempts; a success gets the profile claims, valid for an hour."""
-    body = parse_body(F.col("body"))
-    email, password = string_field(body, "email"), string_field(body, "password")
+    requests = requests.withColumn("_v", parse_body(F.col("body")))
+    email, password = string_field(F.col("_v"), "email"), string_field(F.col("_v"), "password")
     attempts = requests.select(
         "seq",
         "ts",

@@ -45,10 +45,10 @@ def _json_text(v: Column, raw: Column) -> Column:
 def order_bodies(requests: DataFrame) -> DataFrame:
     """``(seq, ts, email, role, body, basket, address)``: the parsed body, its
     requests array (NULL unless it is an array) and its address value."""
-    body = parse_body(F.col("body"))
+    body = F.col("_v")
     basket = field(body, "requests")
     texts = F.from_json(F.col("body"), "struct<requests: array<string>>").getField("requests")
-    return requests.select(
+    return requests.withColumn("_v", parse_body(F.col("body"))).select(
         "seq",
         "ts",
         "email",
@@ -186,6 +186,9 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
     judged = verdicts.withColumn(
         "error", F.when(~F.coalesce(authorized, F.lit(False)), F.lit(MISSING_AUTH)).otherwise(F.col("error"))
     )
+    # Bodies are parsed once: verdicts and items feed numbering, pricing and the new rows.
+    judged = judged.checkpoint(eager=True)
+    items = items.checkpoint(eager=True)
     accepted = judged.filter(F.col("error").isNull())
 
     prices = products.select(F.col("id").alias("product_id"), F.col("price").cast(PRICE_TYPE).alias("_unit"))

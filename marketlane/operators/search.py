@@ -6,7 +6,7 @@ A term matches when ``lower(text) LIKE lower('%' || term || '%')``; ``%`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.text import like_contains
@@ -125,3 +125,61 @@ def category_product_counts(
             "median_price",
         )
     )
+
+
+def iso_timestamp(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss``, with ``.ffffff`` appended when microseconds are not zero."""
+    micros = F.date_format(ts, "SSSSSS")
+    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+
+
+def order_history(
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    links: DataFrame,
+    categories: DataFrame,
+    email: str | None = None,
+) -> DataFrame:
+    """Every order (or one customer's, ignoring case) with its products as customers see them.
+
+    A product repeated on an order is shown once, with the quantity of its
+    line with the lowest id; lines of unknown products are left out.
+    """
+    if email is not None:
+        orders = orders.filter(F.lower("email") == email.lower())
+    first_lines = lines.groupBy("order_id", "product_id").agg(F.min_by("quantity", "id").alias("quantity"))
+    catalog = product_catalog(products, links, categories).withColumnRenamed("id", "product_id")
+    shown = first_lines.join(catalog, "product_id").select(
+        "order_id", F.struct("name", "categories", "price", "quantity").alias("_item")
+    )
+    baskets = shown.groupBy("order_id").agg(
+        F.transform(
+            F.array_sort(F.collect_list("_item")),
+            lambda x: F.struct(
+                x["categories"].alias("categories"),
+                x["name"].alias("name"),
+                x["price"].alias("price"),
+                x["quantity"].alias("quantity"),
+            ),
+        ).alias("products")
+    )
+    empty = F.array().cast("array<struct<categories:array<string>,name:string,price:double,quantity:bigint>>")
+    return (
+        orders.select(F.col("id").alias("order_id"), "email", "price", "status", "time")
+        .join(baskets, "order_id", "left")
+        .select(
+            "order_id",
+            "email",
+            F.coalesce("products", empty).alias("products"),
+            "price",
+            "status",
+            iso_timestamp(F.col("time")).alias("timestamp"),
+        )
+    )
+
+
+def courier_queue(orders: DataFrame) -> DataFrame:
+    """Orders waiting for a courier: every order in status CREATED, paid or not."""
+    return orders.filter(F.col("status") == "CREATED").select("id", "email")

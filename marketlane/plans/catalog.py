@@ -71,3 +71,14 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
     """Size and price range of every category."""
     s = Store(spark, root)
     return search.category_product_counts(s.categories, s.category_product, s.products)
+
+
+def order_history(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
+    """Every order with its products, categories, quantities, price, status and time."""
+    s = Store(spark, root)
+    return search.order_history(s.shop_orders, s.lines(), s.products, s.category_product, s.categories, email)
+
+
+def courier_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in status CREATED, waiting for a courier."""
+    return search.courier_queue(Store(spark, root).shop_orders)
