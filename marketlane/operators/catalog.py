@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlane.functions.common import with_totals
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import float_literal
+from marketlane.sources.tables import one_per_key
 
 BAD_FIELD_COUNT = "Incorrect number of values on line %d."
 BAD_PRICE = "Incorrect price on line %d."
@@ -24,7 +25,7 @@ NAME_TAKEN = "Product %s already exists."
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no); repeated export rows are copies."""
-    return lines.dropDuplicates(["upload_id", "line_no"])
+    return one_per_key(lines, ["upload_id", "line_no"])
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def _courier_ok(courier: Column) -> Column:
     return courier.isNotNull() & (normalize_address(courier) != ZERO_ADDRESS)
 
 
-def _static_checks(events: DataFrame, state: DataFrame) -> DataFrame:
+def event_checks(events: DataFrame, state: DataFrame) -> DataFrame:
     """Events with their order's starting state and every order-independent flag."""
     role_needed = F.element_at(
         F.create_map(*[F.lit(x) for kv in ACTION_ROLE.items() for x in kv]), F.col("action")
@@ -103,7 +103,7 @@ class LifecycleReplay:
 
 def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> LifecycleReplay:
     """Replay lifecycle events (one row per seq) against orders and escrows."""
-    checked = _static_checks(events, order_state(orders, escrows))
+    checked = event_checks(events, order_state(orders, escrows))
     live = checked.filter(F.col("_pre_error").isNull())
     action = F.col("action")
     pay_cand = (action == "pay") & F.col("_keys_error").isNull() & F.col("_sender_ok") & F.col("_amount_ok")

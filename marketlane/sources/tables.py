@@ -5,10 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlane.sources.schemas import SCHEMAS
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for tables where rows sharing a key are copies of each other.
+
+    Equivalent to ``dropDuplicates(keys)``; written as a grouped ``any_value``
+    (partially aggregated before the shuffle like any aggregate), which also
+    composes with every set operation downstream.
+    """
+    others = [F.any_value(c).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*others).select(*df.columns)
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -102,12 +114,12 @@ class Store:
         df = self.api_requests
         if actions:
             df = df.filter(df.action.isin(*actions))
-        return df.dropDuplicates(["seq"])
+        return one_per_key(df, ["seq"])
 
     def events(self) -> DataFrame:
         """Lifecycle events, one row per seq."""
-        return self.order_events.dropDuplicates(["seq"])
+        return one_per_key(self.order_events, ["seq"])
 
     def lines(self) -> DataFrame:
         """Order lines, one row per line id (repeated exports removed)."""
-        return self.order_product.dropDuplicates(["id"])
+        return one_per_key(self.order_product, ["id"])
