@@ -27,7 +27,7 @@ from marketlane.operators.lifecycle import event_checks, order_state
 
 OUTPUT_SCHEMA = (
     "kind string, seq long, order_id long, action string, error string, "
-    "status string, paid boolean, courier string, closed boolean"
+    "status string, paid boolean, courier string, closed boolean, previous_status string"
 )
 STATE_SCHEMA = (
     "status string, paid boolean, courier string, courier_ok boolean, closed boolean, "
@@ -43,7 +43,9 @@ def _judge_group_fn():
     def _judge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Apply one order's new events in seq order; emit verdicts and the changed state."""
         events = pd.concat(list(batches), ignore_index=True).sort_values("seq").drop_duplicates("seq")
-        columns = ["kind", "seq", "order_id", "action", "error", "status", "paid", "courier", "closed"]
+        columns = [
+            "kind", "seq", "order_id", "action", "error", "status", "paid", "courier", "closed", "previous_status",
+        ]
         if str(key[0]).startswith("s:"):
             # Judged without state; the marker only remembers that this seq was answered.
             if state.exists:
@@ -52,7 +54,7 @@ def _judge_group_fn():
             out = events[["seq", "order_id", "action", "pre_error"]].rename(columns={"pre_error": "error"})
             out.insert(0, "kind", "verdict")
             out["order_id"] = out["order_id"].astype("Int64")
-            for c in ("status", "paid", "courier", "closed"):
+            for c in ("status", "paid", "courier", "closed", "previous_status"):
                 out[c] = None
             yield out[columns]
             return
@@ -106,12 +108,15 @@ def _judge_group_fn():
                 else:
                     cur["status"], cur["closed"] = "COMPLETE", True
             cur["last_seq"] = int(ev.seq)
-            verdicts.append(("verdict", int(ev.seq), int(ev.order_id), ev.action, error, None, None, None, None))
+            verdicts.append(("verdict", int(ev.seq), int(ev.order_id), ev.action, error, None, None, None, None, None))
         state.update(tuple(cur[f] for f in state_fields))
         changed = any(cur[f] != before[f] for f in ("status", "paid", "courier", "closed"))
         if changed:
             verdicts.append(
-                ("state", cur["last_seq"], int(first["order_id"]), None, None, cur["status"], cur["paid"], cur["courier"], cur["closed"])
+                (
+                    "state", cur["last_seq"], int(first["order_id"]), None, None,
+                    cur["status"], cur["paid"], cur["courier"], cur["closed"], before["status"],
+                )
             )
         if verdicts:
             yield pd.DataFrame(verdicts, columns=columns)
@@ -192,5 +197,7 @@ def read_state_changes(spark, output_path: str) -> DataFrame:
     return (
         spark.read.parquet(output_path)
         .filter(F.col("kind") == "state")
-        .select(F.col("seq").alias("as_of_seq"), "order_id", "status", "paid", "courier", "closed")
+        .select(
+            F.col("seq").alias("as_of_seq"), "order_id", "status", "paid", "courier", "closed", "previous_status"
+        )
     )
