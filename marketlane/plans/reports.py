@@ -89,3 +89,22 @@ def unpaid_order_aging(spark: SparkSession, root: str, as_of: str = "2027-01-01
     """Unpaid created orders bucketed by age at ``as_of``."""
     s = Store(spark, root)
     return reports.unpaid_order_aging(s.shop_orders, s.escrows, as_of)
+
+
+def write_product_statistics_report(spark: SparkSession, root: str, out: str) -> None:
+    """Write the product report as ``{"statistics": [{name, sold, waiting}, ...]}``."""
+    from pyspark.sql import functions as F
+
+    from marketlane.sources.sinks import write_report
+
+    df = product_statistics_report(spark, root)
+    write_report(df, out, F.struct("name", "sold", "waiting"), [F.col("name")])
+
+
+def write_category_statistics_report(spark: SparkSession, root: str, out: str) -> None:
+    """Write the category ranking as ``{"statistics": [name, ...]}`` in rank order."""
+    from pyspark.sql import functions as F
+
+    from marketlane.sources.sinks import write_report
+
+    write_report(category_statistics_report(spark, root), out, F.col("name"), [F.col("rank")])
