@@ -98,3 +98,18 @@ def apply_catalog_uploads(spark: SparkSession, root: str, out_dir: str) -> dict[
     updated = dict(stored, products=load.products, categories=load.categories, category_product=load.links)
     written = write_store(stored, updated, out_dir)
     return {t: written[t] for t in ("products", "categories", "category_product")}
+
+
+def search_request_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How many products and categories every logged search returns."""
+    from marketlane.operators import search_hits
+
+    s = Store(spark, root)
+    return search_hits.search_request_hits(s.requests("search"), s.products, s.category_product, s.categories)
+
+
+def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Search parameter pairs that returned no products, with how often they were asked."""
+    from marketlane.operators import search_hits
+
+    return search_hits.zero_result_searches(search_request_hits(spark, root))
