@@ -1,9 +1,13 @@
 """Sales reports over orders and their lines.
 
-Lines are expected one row per line id (``Store.lines()``). Each report
-aggregates lines per product (or per order) before joining the product or
-category dimension, so a product on a large share of all lines is reduced by
-map-side partial aggregation instead of landing whole in one join task.
+``lines`` is the raw ``order_product`` table, where rows sharing an id are
+copies. Copies share their order, so each report removes them after joining
+the orders, keyed by (order_id, id): the join already hash-partitions the
+lines by order_id, which satisfies that grouping, so de-duplication costs no
+shuffle of its own. Each report then aggregates per product (or per order)
+before joining the product or category dimension, so a product on a large
+share of all lines is reduced by map-side partial aggregation instead of
+landing whole in one join task.
 """
 
 from __future__ import annotations
@@ -22,15 +26,40 @@ from marketlane.functions.common import (
     with_totals,
 )
 from marketlane.functions.ordering import number_rows
+from marketlane.sources.tables import one_per_key
 
 
-def _lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose order exists, with the order's status, time and customer."""
-    return lines.select("id", "order_id", "product_id", "quantity").join(
-        order_status(orders), "order_id"
+def _one_line_per_id(joined: DataFrame) -> DataFrame:
+    """Drop repeated line rows after the order join.
+
+    The order's columns depend on order_id alone, so they join the grouping
+    keys; only the two numbers are picked per group. All keys stay hashable
+    and the join's partitioning by order_id already clusters the groups.
+    """
+    keys = [c for c in joined.columns if c not in ("product_id", "quantity")]
+    return joined.groupBy(*keys).agg(
+        F.any_value("product_id").alias("product_id"), F.any_value("quantity").alias("quantity")
     )
 
 
+def _lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines (one per id) whose order exists, with the order's status, time and customer."""
+    joined = lines.select("id", "order_id", "product_id", "quantity").join(order_status(orders), "order_id")
+    return _one_line_per_id(joined)
+
+
+def _completed_lines(lines: DataFrame, orders: DataFrame, *order_columns) -> DataFrame:
+    """Lines (one per id) of COMPLETE orders, with the requested order columns."""
+    done = orders.filter(F.col("status") == COMPLETE).select(F.col("id").alias("order_id"), *order_columns)
+    joined = lines.select("id", "order_id", "product_id", "quantity").join(done, "order_id")
+    return _one_line_per_id(joined)
+
+
+def _lines_per_order(lines: DataFrame) -> DataFrame:
+    """Lines (one per id), partitioned by order so per-order aggregates reuse the shuffle."""
+    return one_per_key(lines.select("id", "order_id", "product_id", "quantity").repartition("order_id"), ["order_id", "id"])
+
+
 def _product_names(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"), "name", "price")
 
@@ -59,8 +88,7 @@ def product_statistics(products: DataFrame, orders: DataFrame, lines: DataFrame)
 
 def completed_quantity_per_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``(product_id, sold)`` over lines of COMPLETE orders."""
-    done = orders.filter(F.col("status") == COMPLETE).select(F.col("id").alias("order_id"))
-    return lines.join(done, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    return _completed_lines(lines, orders).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
 
 
 def category_statistics(
@@ -111,10 +139,7 @@ def monthly_product_sales(products: DataFrame, orders: DataFrame, lines: DataFra
 
 def _completed_product_days(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``(day, product_id, quantity, revenue)`` of completed lines of existing products."""
-    done = orders.filter(F.col("status") == COMPLETE).select(
-        F.col("id").alias("order_id"), F.to_date("time").alias("day")
-    )
-    per_day = lines.join(done, "order_id").groupBy("day", "product_id").agg(
+    per_day = _completed_lines(lines, orders, F.to_date("time").alias("day")).groupBy("day", "product_id").agg(
         F.sum("quantity").alias("quantity")
     )
     return per_day.join(_product_names(products), "product_id").select(
@@ -149,13 +174,10 @@ def category_revenue_share(
     categories: DataFrame,
 ) -> DataFrame:
     """Each category's completed revenue and its share of all category revenue."""
-    done = orders.filter(F.col("status") == COMPLETE).select(F.col("id").alias("order_id"))
     per_product = (
-        lines.join(done, "order_id")
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("quantity"))
+        completed_quantity_per_product(orders, lines)
         .join(_product_names(products), "product_id")
-        .select("product_id", (F.col("quantity") * F.col("price")).alias("revenue"))
+        .select("product_id", (F.col("sold") * F.col("price")).alias("revenue"))
     )
     per_category = (
         links.select("product_id", "category_id")
@@ -179,11 +201,9 @@ def top_products_by_revenue(
     ``orderBy().limit(k)`` plans as a per-partition top-k plus a merge of at
     most ``k`` rows per partition, so memory stays bounded by ``k``.
     """
-    done = orders.filter(F.col("status") == COMPLETE).select(F.col("id").alias("order_id"))
     per_product = (
-        lines.join(done, "order_id")
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("quantity"))
+        completed_quantity_per_product(orders, lines)
+        .withColumnRenamed("sold", "quantity")
         .join(_product_names(products), "product_id")
         .withColumn("revenue", F.col("quantity") * F.col("price"))
         .filter(F.col("revenue") > 0)
@@ -213,7 +233,7 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
 
 def basket_size_distribution(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How many orders have each number of lines (empty orders have 0)."""
-    per_order = lines.groupBy("order_id").agg(
+    per_order = _lines_per_order(lines).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )
     sized = orders.select(F.col("id").alias("order_id")).join(per_order, "order_id", "left")
@@ -229,7 +249,7 @@ def basket_size_distribution(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_price_check(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Recompute each order's total from its lines and flag stored prices that disagree."""
-    priced = lines.join(
+    priced = _lines_per_order(lines).join(
         products.select(F.col("id").alias("product_id"), "price", F.lit(True).alias("_known")),
         "product_id",
         "left",

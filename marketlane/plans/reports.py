@@ -11,28 +11,28 @@ from marketlane.sources.tables import Store
 def product_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Per product name, quantity sold in completed orders and waiting in open ones."""
     s = Store(spark, root)
-    return reports.product_statistics(s.products, s.shop_orders, s.lines())
+    return reports.product_statistics(s.products, s.shop_orders, s.order_product)
 
 
 def category_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Every category ranked by completed quantity sold, ties by name."""
     s = Store(spark, root)
     return reports.category_statistics(
-        s.categories, s.category_product, s.products, s.shop_orders, s.lines()
+        s.categories, s.category_product, s.products, s.shop_orders, s.order_product
     )
 
 
 def monthly_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per product and month of ordering, quantities sold and still waiting."""
     s = Store(spark, root)
-    return reports.monthly_product_sales(s.products, s.shop_orders, s.lines())
+    return reports.monthly_product_sales(s.products, s.shop_orders, s.order_product)
 
 
 def daily_category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Completed quantity and revenue per category and day of order."""
     s = Store(spark, root)
     return reports.daily_category_sales(
-        s.shop_orders, s.lines(), s.products, s.category_product, s.categories
+        s.shop_orders, s.order_product, s.products, s.category_product, s.categories
     )
 
 
@@ -40,14 +40,14 @@ def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each category's completed revenue and its share of all category revenue."""
     s = Store(spark, root)
     return reports.category_revenue_share(
-        s.shop_orders, s.lines(), s.products, s.category_product, s.categories
+        s.shop_orders, s.order_product, s.products, s.category_product, s.categories
     )
 
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k products with the highest revenue from completed orders."""
     s = Store(spark, root)
-    return reports.top_products_by_revenue(s.shop_orders, s.lines(), s.products, k)
+    return reports.top_products_by_revenue(s.shop_orders, s.order_product, s.products, k)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -58,13 +58,13 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many orders have each number of lines, empty orders included."""
     s = Store(spark, root)
-    return reports.basket_size_distribution(s.shop_orders, s.lines())
+    return reports.basket_size_distribution(s.shop_orders, s.order_product)
 
 
 def order_price_check(spark: SparkSession, root: str) -> DataFrame:
     """Every order's total recomputed from its lines, flagged where it disagrees."""
     s = Store(spark, root)
-    return reports.order_price_check(s.shop_orders, s.lines(), s.products)
+    return reports.order_price_check(s.shop_orders, s.order_product, s.products)
 
 
 def never_ordered_products(spark: SparkSession, root: str) -> DataFrame:
