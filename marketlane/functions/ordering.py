@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from marketlane.session import fixed
+
 _PART, _POS = "_range_part", "_range_pos"
 _NAT = np.datetime64("NaT").view("int64")
 
@@ -33,15 +35,12 @@ def _staged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     depends on physical row placement, so it must be fixed once and survive a
     lost executor rather than be recomputed differently.
     """
-    from marketlane.session import shared_dir
-
-    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(_range_count(df), *order).sortWithinPartitions(*order)
     part = F.spark_partition_id()
     staged = ranged.withColumn(_PART, part).withColumn(
         _POS, F.monotonically_increasing_id() - part.cast("long") * F.lit(1 << 33)
     )
-    return staged.checkpoint(eager=True)
+    return fixed(staged)
 
 
 def number_rows(

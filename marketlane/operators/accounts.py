@@ -20,6 +20,7 @@ from marketlane.functions.common import with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
+from marketlane.session import fixed
 
 MISSING_AUTH = "Missing Authorization Header"
 REGISTER_ACTIONS = {"register_customer": "customer", "register_courier": "courier"}
@@ -137,7 +138,8 @@ def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accoun
         "seq", "kind", "key", F.coalesce("error", "_state_error").alias("error"), "queue_rank", "delete_rank"
     )
     queue = stored.withColumn("queue_rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    return verdicts, queue
+    # Verdicts feed both the numbering of new accounts and the outputs.
+    return fixed(verdicts), queue
 
 
 def _numbered_registrations(verdicts: DataFrame, registrations: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from marketlane.functions.common import with_totals
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import float_literal
 from marketlane.sources.tables import one_per_key
+from marketlane.session import fixed
 
 BAD_FIELD_COUNT = "Incorrect number of values on line %d."
 BAD_PRICE = "Incorrect price on line %d."
@@ -114,8 +115,8 @@ def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
     """
     clean = intrinsic.filter(F.col("error").isNull()).select("upload_id")
     names = parsed.join(clean, "upload_id", "left_semi").select("upload_id", "name").distinct()
-    names = names.checkpoint(eager=True)
-    state = clean.withColumn("state", F.lit("U")).checkpoint(eager=True)
+    names = fixed(names)
+    state = fixed(clean.withColumn("state", F.lit("U")))
     while True:
         live = names.join(state, "upload_id")
         per_name = live.groupBy("name").agg(
@@ -141,7 +142,7 @@ def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
             .otherwise("U")
             .alias("state"),
         )
-        state = nxt.filter(F.col("state") != "R").checkpoint(eager=True)
+        state = fixed(nxt.filter(F.col("state") != "R"))
         if state.filter(F.col("state") == "U").isEmpty():
             return state.select("upload_id")
 
@@ -155,7 +156,7 @@ def load_uploads(
     appearance (upload_id, line_no, position on the line); new products get ids
     in (upload_id, line_no) order; one link per category token, repeats kept.
     """
-    parsed = parse_catalog(distinct_lines(lines)).checkpoint(eager=True)
+    parsed = fixed(parse_catalog(distinct_lines(lines)))
     within = line_verdicts(parsed, products)
     intrinsic = (
         within.filter(F.col("error").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.common import month_start, with_totals
+from marketlane.session import fixed
 
 
 def order_audit_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -110,10 +111,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     work per round is grouped minimums and joins, so a node with very many
     neighbours is reduced by partial aggregation.
     """
-    current = _symmetric(edges.select("a", "b")).checkpoint(eager=True)
+    current = fixed(_symmetric(edges.select("a", "b")))
     signature = None
     for _ in range(max_rounds):
-        nxt = _star_round(current).checkpoint(eager=True)
+        nxt = fixed(_star_round(current))
         sig = tuple(nxt.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
         current = nxt
         if sig == signature:

@@ -24,6 +24,7 @@ from marketlane.functions.common import COMPLETE, CREATED, PENDING
 from marketlane.functions.jsonbody import integer_ref
 from marketlane.functions.text import ZERO_ADDRESS, is_valid_address, normalize_address
 from marketlane.operators.escrow import courier_share, owner_share
+from marketlane.session import fixed
 
 MISSING_AUTH = "Missing Authorization Header"
 ACTION_ROLE = {"pay": "customer", "delivered": "customer", "pick_up_order": "courier"}
@@ -118,7 +119,7 @@ def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> L
         "seq",
         "address",
     ).filter(F.col("_pay") | F.col("_pick") | F.col("_del"))
-    per_order = per_order.checkpoint(eager=True)
+    per_order = fixed(per_order)
     state = order_state(orders, escrows).filter(F.col("has_escrow").isNotNull())
 
     # 1. First candidate pay and delivery per order.
@@ -168,7 +169,8 @@ def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> L
         "t_pick",
         F.coalesce("_t_del_pending", "_t_del_created").alias("t_del"),
         normalize_address(F.col("_pick_address")).alias("pick_courier"),
-    ).checkpoint(eager=True)
+    )
+    s = fixed(s)
 
     # Judge every event against the state just before it.
     def before(change: str) -> Column:

@@ -17,6 +17,7 @@ from marketlane.functions.common import CREATED, with_totals
 from marketlane.functions.jsonbody import as_integer, field, json_kind, parse_body
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import is_valid_address, normalize_address
+from marketlane.session import fixed
 
 MISSING_AUTH = "Missing Authorization Header"
 REQUESTS_MISSING = "Field requests is missing."
@@ -187,8 +188,8 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
         "error", F.when(~F.coalesce(authorized, F.lit(False)), F.lit(MISSING_AUTH)).otherwise(F.col("error"))
     )
     # Bodies are parsed once: verdicts and items feed numbering, pricing and the new rows.
-    judged = judged.checkpoint(eager=True)
-    items = items.checkpoint(eager=True)
+    judged = fixed(judged)
+    items = fixed(items)
     accepted = judged.filter(F.col("error").isNull())
 
     prices = products.select(F.col("id").alias("product_id"), F.col("price").cast(PRICE_TYPE).alias("_unit"))
@@ -208,7 +209,7 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
     new = numbered.join(totals, "seq", "left").select(
         "seq", "ts", "email", "address", "order_id", price.alias("price")
     ).withColumn("amount_due", F.ceil("price").cast("long"))
-    new = new.checkpoint(eager=True)
+    new = fixed(new)
 
     result = judged.join(new.select("seq", "order_id", "price", "amount_due"), "seq", "left").select(
         "seq",

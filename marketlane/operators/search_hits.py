@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.jsonbody import parse_body, string_field
 from marketlane.functions.text import like_contains_col
+from marketlane.session import fixed
 
 GRAM = 3
 
@@ -155,15 +156,15 @@ def search_request_hits(
 ) -> DataFrame:
     """Per search request: its name and category terms, and how many products and
     categories the search returns for them."""
-    params = search_parameters(requests).checkpoint(eager=True)
+    params = fixed(search_parameters(requests))
     pairs = params.select("name", "category").distinct()
     names = _term_table(pairs.select(F.col("name").alias("term")).filter(F.col("term").isNotNull()).distinct())
     cats = _term_table(pairs.select(F.col("category").alias("term")).filter(F.col("term").isNotNull()).distinct())
 
     prod_texts = products.select(F.col("id").alias("text_id"), F.col("name").alias("text"))
     cat_texts = categories.select(F.col("id").alias("text_id"), F.col("name").alias("text"))
-    product_hits = like_matches(names.select("term"), prod_texts).checkpoint(eager=True)
-    category_hits = like_matches(cats.select("term"), cat_texts).checkpoint(eager=True)
+    product_hits = fixed(like_matches(names.select("term"), prod_texts))
+    category_hits = fixed(like_matches(cats.select("term"), cat_texts))
 
     edges = (
         links.select("product_id", "category_id")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/marketlane/{purpose}-{uuid.uuid4().hex}"
+
+
+def fixed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed into the shared folder.
+
+    An eager checkpoint runs one job to compute the rows and a second one to
+    write them; keeping the rows cached in between stops the second job from
+    recomputing the whole plan. The cache is released once the checkpoint
+    files exist, and the lineage of the result starts at those files.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return result

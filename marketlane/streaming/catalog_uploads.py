@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlane.operators.catalog import load_uploads
 from marketlane.streaming.batches import last_progress, read_table, write_batch
+from marketlane.session import fixed
 
 SUMMARY_COLUMNS = [
     "upload_id", "accepted", "error", "lines", "products_added", "categories_added", "links_added",
@@ -41,7 +42,7 @@ def start_catalog_loading(
         todo = batch if before is None or before.last_upload is None else batch.filter(
             F.col("upload_id") > before.last_upload
         )
-        todo = todo.checkpoint(eager=True)
+        todo = fixed(todo)
         load = load_uploads(
             todo,
             _with_added(products, read_table(spark, output_path, "products", batch_id), ["id", "name", "price"]),

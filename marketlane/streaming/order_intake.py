@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlane.operators.orders import intake_orders, order_lines_table
 from marketlane.sources.tables import one_per_key
 from marketlane.streaming.batches import last_progress, read_table, write_batch
+from marketlane.session import fixed
 
 VERDICT_COLUMNS = ["seq", "error", "accepted", "order_id", "price", "amount_due"]
 
@@ -39,7 +40,7 @@ def start_order_intake(
         todo = batch.filter(F.col("action") == "order")
         if last_seq is not None:
             todo = todo.filter(F.col("seq") > last_seq)
-        todo = one_per_key(todo, ["seq"]).checkpoint(eager=True)
+        todo = fixed(one_per_key(todo, ["seq"]))
         known = orders.select("id")
         if last_order is not None:
             known = known.unionByName(spark.createDataFrame([(last_order,)], "id long"))

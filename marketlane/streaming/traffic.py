@@ -27,6 +27,7 @@ from marketlane.functions.ordering import previous_max
 from marketlane.operators.accounts import failure_bursts, login_failures
 from marketlane.sources.tables import one_per_key
 from marketlane.streaming.batches import last_progress, read_table, write_batch
+from marketlane.session import fixed
 
 HOUR_MICROS = 3_600_000_000
 
@@ -46,7 +47,7 @@ def start_hourly_volumes(requests_stream: DataFrame, output_path: str, checkpoin
         scanned = previous_max(rows, "seq", "ts", "_high")
         newest = F.greatest(F.col("_high"), F.lit(high).cast("timestamp_ntz")) if high is not None else F.col("_high")
         lag = F.coalesce(micros_between(F.col("ts"), newest), F.lit(0))
-        kept = scanned.filter(lag <= HOUR_MICROS).checkpoint(eager=True)
+        kept = fixed(scanned.filter(lag <= HOUR_MICROS))
         counts = kept.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "action").agg(
             F.count(F.lit(1)).alias("requests")
         )
@@ -58,7 +59,7 @@ def start_hourly_volumes(requests_stream: DataFrame, output_path: str, checkpoin
             )
         new_high = scanned.agg(F.max("ts").alias("_m")).first()["_m"]
         newest_seen = max(x for x in (high, new_high) if x is not None) if (high or new_high) else None
-        counts = counts.checkpoint(eager=True)
+        counts = fixed(counts)
         if newest_seen is not None:
             closes = F.lit(newest_seen).cast("timestamp_ntz")
             final = micros_between(F.col("window_start"), closes) >= 2 * HOUR_MICROS
@@ -99,7 +100,7 @@ def start_login_bursts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         logins = one_per_key(batch.filter(F.col("action") == "login"), ["seq"])
-        failures = login_failures(logins, accounts).checkpoint(eager=True)
+        failures = fixed(login_failures(logins, accounts))
         write_batch(failures, output_path, "failures", batch_id)
         touched = failures.select("email_key").distinct()
         history = read_table(spark, output_path, "failures").filter(F.col("batch_id") <= batch_id)
