@@ -108,3 +108,9 @@ def write_category_statistics_report(spark: SparkSession, root: str, out: str) -
     from marketlane.sources.sinks import write_report
 
     write_report(category_statistics_report(spark, root), out, F.col("name"), [F.col("rank")])
+
+
+def product_co_purchase(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
+    """Pairs of products bought together on at least ``min_orders`` orders."""
+    s = Store(spark, root)
+    return reports.product_co_purchase(s.shop_orders, s.order_product, s.products, min_orders)
