@@ -316,3 +316,18 @@ def delivery_lead_times(replay: LifecycleReplay) -> DataFrame:
     )
     hours = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("delivered_at")) / F.lit(3_600_000_000.0)
     return timed.select("order_id", "paid_at", "picked_up_at", "delivered_at", hours.alias("hours_to_delivery"))
+
+
+def apply_payments(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> LifecycleReplay:
+    """Replay only payment requests."""
+    return replay_events(events.filter(F.col("action") == "pay"), orders, escrows)
+
+
+def apply_pickups(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> LifecycleReplay:
+    """Replay only pick-up requests."""
+    return replay_events(events.filter(F.col("action") == "pick_up_order"), orders, escrows)
+
+
+def apply_deliveries(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> LifecycleReplay:
+    """Replay only delivery confirmations."""
+    return replay_events(events.filter(F.col("action") == "delivered"), orders, escrows)
