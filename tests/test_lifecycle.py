@@ -204,6 +204,36 @@ def test_scenario_of_one_order(spark):
     _check(spark, events, orders, escrows)
 
 
+def test_lead_times_follow_accepted_events(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+
+    def read(t):
+        df = pd.read_parquet(os.path.join(root, f"{t}.parquet"), dtype_backend="numpy_nullable")
+        return df.astype(object).where(df.notna(), None)
+
+    events, orders, escrows = read("order_events"), read("shop_orders"), read("escrows")
+    verdicts, _ = model(events, orders, escrows)
+    ts = dict(zip(events.seq, events.ts))
+    first = {}
+    for seq in sorted(verdicts):
+        oid, action, error = verdicts[seq]
+        if error is None:
+            first.setdefault((oid, action), seq)
+    order_time = dict(zip(orders.id, orders.time))
+    want = {}
+    for (oid, action), seq in first.items():
+        if action == "delivered":
+            paid, picked = first.get((oid, "pay")), first.get((oid, "pick_up_order"))
+            delivered = ts[seq]
+            hours = (delivered - order_time[oid]).total_seconds() / 3600
+            want[oid] = (ts[paid] if paid else None, ts[picked] if picked else None, delivered, round(hours, 6))
+    ev = _df(spark, events, "order_events").dropDuplicates(["seq"])
+    replay = lifecycle.replay_events(ev, _df(spark, orders, "shop_orders"), _df(spark, escrows, "escrows"))
+    got = {r.order_id: (r.paid_at, r.picked_up_at, r.delivered_at, round(r.hours_to_delivery, 6))
+           for r in lifecycle.delivery_lead_times(replay).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sample_event_log(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)

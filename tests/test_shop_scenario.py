@@ -1,7 +1,7 @@
 """A whole shop scenario: upload a catalog, search it, order, deliver and report.
 
-The catalog, searches, order baskets and expected reports follow the shop's
-published acceptance scenario; wallet addresses are made up for the test.
+The catalog, searches, baskets and expected reports form the shop's
+acceptance scenario; wallet addresses are made up for the test.
 """
 
 import os
