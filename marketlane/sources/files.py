@@ -24,3 +24,15 @@ def read_catalog_files(spark: SparkSession, path: str, first_upload_id: int = 1)
     return numbered.select(
         "upload_id", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line")
     ).select("upload_id", F.col("line_no").cast("long"), "line")
+
+
+def read_request_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """API requests from JSON lines ``{seq, ts, action, email, role, body}``.
+
+    ``body`` is kept as its raw JSON text whatever its shape, so the jobs can
+    type every value themselves (see ``functions.jsonbody``).
+    """
+    from marketlane.sources.schemas import SCHEMAS
+
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(SCHEMAS["api_requests"]).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)

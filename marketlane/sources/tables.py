@@ -123,3 +123,41 @@ class Store:
     def lines(self) -> DataFrame:
         """Order lines, one row per line id (repeated exports removed)."""
         return one_per_key(self.order_product, ["id"])
+
+
+# How the shop database names its tables and columns, per table of ours.
+DATABASE_TABLES: dict[str, tuple[str, dict[str, str]]] = {
+    "products": ("products", {"id": "id", "name": "name", "price": "price"}),
+    "categories": ("categories", {"id": "id", "name": "name"}),
+    "category_product": ("productcategory", {"id": "id", "product_id": "productId", "category_id": "categoryId"}),
+    "shop_orders": (
+        "orders",
+        {"id": "id", "status": "status", "price": "price", "time": "timestamp", "email": "email", "contract": "contract"},
+    ),
+    "order_product": (
+        "productorder",
+        {"id": "id", "quantity": "quantity", "product_id": "productId", "order_id": "orderId"},
+    ),
+}
+
+
+def read_store_jdbc(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partitions: int = 8
+) -> DataFrame:
+    """One store table read over JDBC, split into ``partitions`` ranges of ``id``.
+
+    The id bounds come from a MIN/MAX query run by the database, so each
+    executor reads one range in parallel; columns are renamed and cast to the
+    declared schema.
+    """
+    table, columns = DATABASE_TABLES[name]
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=properties
+    ).first()
+    lo, hi = (bounds.lo or 0), (bounds.hi or 0)
+    raw = spark.read.jdbc(
+        url, table, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+        numPartitions=partitions, properties=properties,
+    )
+    declared = SCHEMAS[name]
+    return raw.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in declared.fields])
