@@ -13,9 +13,22 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, read as UTC.
+
+    Built from the value's fields with an explicit zone, so neither the
+    session time zone nor its daylight-saving gaps can shift it.
+    """
+    utc = F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
+    )
+    return F.unix_micros(utc)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative if ``end`` is earlier), time-zone free."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def sum_if(cond: Column, value: Column | str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import with_totals
+from marketlane.functions.common import epoch_micros, with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
@@ -275,14 +275,13 @@ def failure_bursts(failures: DataFrame, window_seconds: int = 600, threshold: in
 
     The window is (ts - window, ts], so failures at the same instant count together.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     w = (
         Window.partitionBy("email_key")
         .orderBy(F.col("_t"))
         .rangeBetween(-window_seconds * 1_000_000 + 1, 0)
     )
     return (
-        failures.withColumn("_t", F.timestamp_diff("MICROSECOND", epoch, F.col("ts")))
+        failures.withColumn("_t", epoch_micros(F.col("ts")))
         .withColumn("failures_in_window", F.count(F.lit(1)).over(w))
         .filter(F.col("failures_in_window") >= threshold)
         .select("seq", "email_key", "ts", "failures_in_window")

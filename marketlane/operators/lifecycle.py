@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import COMPLETE, CREATED, PENDING
+from marketlane.functions.common import COMPLETE, CREATED, PENDING, micros_between
 from marketlane.functions.jsonbody import integer_ref
 from marketlane.functions.text import ZERO_ADDRESS, is_valid_address, normalize_address
 from marketlane.operators.escrow import courier_share, owner_share
@@ -314,7 +314,7 @@ def delivery_lead_times(replay: LifecycleReplay) -> DataFrame:
         .join(at("t_pick", "picked_up_at"), "t_pick", "left")
         .join(at("t_del", "delivered_at"), "t_del", "left")
     )
-    hours = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("delivered_at")) / F.lit(3_600_000_000.0)
+    hours = micros_between(F.col("order_time"), F.col("delivered_at")) / F.lit(3_600_000_000.0)
     return timed.select("order_id", "paid_at", "picked_up_at", "delivered_at", hours.alias("hours_to_delivery"))
 
 

@@ -129,8 +129,12 @@ def category_product_counts(
 
 def iso_timestamp(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, with ``.ffffff`` appended when microseconds are not zero."""
-    micros = F.date_format(ts, "SSSSSS")
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    # Casting a TIMESTAMP_NTZ to text involves no time zone (formatting would).
+    text = ts.cast("string")
+    base = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    micros = F.lpad(
+        (F.date_part(F.lit("SECOND"), ts) * 1_000_000 % 1_000_000).cast("long").cast("string"), 6, "0"
+    )
     return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
 
 
