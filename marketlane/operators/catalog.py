@@ -8,7 +8,7 @@ accepted upload makes a later upload that repeats it fail.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,17 +91,73 @@ def line_verdicts(parsed: DataFrame, products: DataFrame) -> DataFrame:
     return judged.select("upload_id", "line_no", error.alias("error"))
 
 
-@dataclass
 class CatalogLoad:
-    """Outcome of loading uploads: one summary row per upload and the next tables."""
+    """Outcome of loading uploads: one summary row per upload and the next tables.
 
-    uploads: DataFrame
-    products: DataFrame
-    categories: DataFrame
-    links: DataFrame
-    new_products: DataFrame
-    new_categories: DataFrame
-    new_links: DataFrame
+    New ids are assigned only when the new rows are asked for, so a job that
+    needs just the per-upload summary does no numbering.
+    """
+
+    def __init__(self, uploads: DataFrame, good: DataFrame, tokens: DataFrame, first_seen: DataFrame,
+                 products: DataFrame, categories: DataFrame, links: DataFrame):
+        self.uploads = uploads
+        self._good, self._tokens, self._first_seen = good, tokens, first_seen
+        self._products, self._categories, self._links = products, categories, links
+
+    @cached_property
+    def new_categories(self) -> DataFrame:
+        """Tokens not stored yet, numbered after the largest id by first appearance."""
+        base = self._categories.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+        numbered = number_rows(
+            with_totals(self._first_seen, base),
+            ["_first.upload_id", "_first.line_no", "_first.pos"],
+            "id",
+            F.col("_base") + 1,
+        )
+        return numbered.select("id", F.col("category").alias("name"))
+
+    @cached_property
+    def _numbered_lines(self) -> DataFrame:
+        base = self._products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+        return number_rows(
+            with_totals(self._good.select("upload_id", "line_no", "name", "price"), base),
+            ["upload_id", "line_no"],
+            "id",
+            F.col("_base") + 1,
+        )
+
+    @cached_property
+    def new_products(self) -> DataFrame:
+        """One product per accepted line, numbered in (upload_id, line_no) order."""
+        return self._numbered_lines.select("id", "name", "price")
+
+    @cached_property
+    def new_links(self) -> DataFrame:
+        """One link per category token, to the product of its line."""
+        cat_ids = (
+            self._categories.select("id", "name")
+            .unionByName(self.new_categories)
+            .groupBy(F.col("name").alias("category"))
+            .agg(F.min("id").alias("category_id"))
+        )
+        base = self._links.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+        product_ids = self._numbered_lines.select("upload_id", "line_no", F.col("id").alias("product_id"))
+        token_links = self._tokens.join(product_ids, ["upload_id", "line_no"]).join(cat_ids, "category")
+        return number_rows(
+            with_totals(token_links, base), ["upload_id", "line_no", "pos"], "id", F.col("_base") + 1
+        ).select("id", "product_id", "category_id")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._products.select("id", "name", "price").unionByName(self.new_products)
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._categories.select("id", "name").unionByName(self.new_categories)
+
+    @property
+    def links(self) -> DataFrame:
+        return self._links.select("id", "product_id", "category_id").unionByName(self.new_links)
 
 
 def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
@@ -202,43 +258,9 @@ def load_uploads(
     first_seen = fresh.groupBy("category").agg(
         F.min(F.struct("upload_id", "line_no", "pos")).alias("_first")
     )
-    cat_base = categories.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    new_categories = number_rows(
-        with_totals(first_seen, cat_base),
-        ["_first.upload_id", "_first.line_no", "_first.pos"],
-        "id",
-        F.col("_base") + 1,
-    )
-    categories_added = new_categories.groupBy(F.col("_first.upload_id").alias("upload_id")).agg(
+    categories_added = first_seen.groupBy(F.col("_first.upload_id").alias("upload_id")).agg(
         F.count(F.lit(1)).alias("categories_added")
     )
-    new_categories = new_categories.select("id", F.col("category").alias("name"))
-
-    # Products: one per accepted line, numbered in (upload_id, line_no) order.
-    prod_base = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    numbered = number_rows(
-        with_totals(good.select("upload_id", "line_no", "name", "price"), prod_base),
-        ["upload_id", "line_no"],
-        "id",
-        F.col("_base") + 1,
-    )
-    new_products = numbered.select("id", "name", "price")
-
-    # Links: one per category token, to the product of its line.
-    cat_ids = (
-        categories.select("id", "name")
-        .unionByName(new_categories)
-        .groupBy(F.col("name").alias("category"))
-        .agg(F.min("id").alias("category_id"))
-    )
-    link_base = links.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    token_links = (
-        tokens.join(numbered.select("upload_id", "line_no", F.col("id").alias("product_id")), ["upload_id", "line_no"])
-        .join(cat_ids, "category")
-    )
-    new_links = number_rows(
-        with_totals(token_links, link_base), ["upload_id", "line_no", "pos"], "id", F.col("_base") + 1
-    ).select("id", "product_id", "category_id")
 
     per_upload = parsed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -261,12 +283,4 @@ def load_uploads(
             F.when(ok, F.col("_tokens")).otherwise(0).cast("long").alias("links_added"),
         )
     )
-    return CatalogLoad(
-        uploads=uploads,
-        products=products.select("id", "name", "price").unionByName(new_products),
-        categories=categories.select("id", "name").unionByName(new_categories),
-        links=links.select("id", "product_id", "category_id").unionByName(new_links),
-        new_products=new_products,
-        new_categories=new_categories,
-        new_links=new_links,
-    )
+    return CatalogLoad(uploads, good, tokens, first_seen, products, categories, links)

@@ -209,7 +209,7 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
     new = numbered.join(totals, "seq", "left").select(
         "seq", "ts", "email", "address", "order_id", price.alias("price")
     ).withColumn("amount_due", F.ceil("price").cast("long"))
-    new = fixed(new)
+
 
     result = judged.join(new.select("seq", "order_id", "price", "amount_due"), "seq", "left").select(
         "seq",
