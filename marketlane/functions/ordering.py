@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from marketlane.session import fixed
 
@@ -67,10 +67,11 @@ def number_rows(
 
 
 def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name`` = max of the timestamp ``value_col`` over all rows earlier in ``order_col``.
+    """Add ``name`` = max of ``value_col`` (a timestamp or a long) over all rows earlier in ``order_col``.
 
-    NULL for the first row. ``order_col`` must be unique (for example ``seq``).
+    NULL when no earlier row has a value. ``order_col`` must be unique (for example ``seq``).
     """
+    is_time = isinstance(df.schema[value_col].dataType, TimestampNTZType)
     staged = _staged(df, [order_col])
     part_max = staged.groupBy(_PART).agg(F.max(value_col).alias("_pmax"))
     prefix = part_max.select(
@@ -89,14 +90,24 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> Da
         if not frames:
             return
         part = pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable")
-        # Timestamps as int64 microseconds; NaT is the smallest int64, so it never wins a max.
-        values = part[value_col].to_numpy("datetime64[us]").view("int64")
-        before = part["_before"].to_numpy("datetime64[us]").view("int64")
+        # Values as int64 (timestamps in microseconds) with NULL as the smallest
+        # int64, which never wins a max.
+        def as_int(series: pd.Series) -> np.ndarray:
+            if is_time:
+                return series.to_numpy("datetime64[us]").view("int64")
+            floats = series.to_numpy(dtype="float64", na_value=np.nan)
+            return np.where(np.isnan(floats), _NAT, floats).astype("int64")
+
+        values, before = as_int(part[value_col]), as_int(part["_before"])
         within = np.empty_like(values)
         within[0] = _NAT
         if len(values) > 1:
             within[1:] = np.maximum.accumulate(values)[:-1]
-        part[name] = np.maximum(within, before).view("datetime64[us]")
+        best = np.maximum(within, before)
+        if is_time:
+            part[name] = best.view("datetime64[us]")
+        else:
+            part[name] = pd.array(np.where(best == _NAT, None, best), dtype="Int64")
         yield part
 
     return joined.mapInPandas(scan, schema).drop(_PART, _POS, "_before")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.common import epoch_micros, with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
-from marketlane.functions.ordering import number_rows
+from marketlane.functions.ordering import number_rows, previous_max
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
 from marketlane.session import fixed
 
@@ -273,19 +273,54 @@ def login_failures(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 def failure_bursts(failures: DataFrame, window_seconds: int = 600, threshold: int = 5) -> DataFrame:
     """Failures that complete ``threshold`` failures of one email within the window.
 
-    The window is (ts - window, ts], so failures at the same instant count together.
+    The window is (ts - window, ts], so failures at the same instant count
+    together. Counts come from positions in one global (email, ts) order
+    rather than from a window per email, so one email under a flood of
+    failed logins is still spread over many tasks:
+
+    - ``pos``: each failure's position, numbered over range partitions;
+    - failures of the email with ts <= t: the last position at ts t, minus
+      the email's first position, plus one;
+    - failures with ts <= t - window: an as-of lookup, the last failure
+      position before a probe placed at (email, t - window) in the same order,
+      found by a running maximum over range partitions.
     """
-    w = (
-        Window.partitionBy("email_key")
-        .orderBy(F.col("_t"))
-        .rangeBetween(-window_seconds * 1_000_000 + 1, 0)
+    micros = epoch_micros(F.col("ts"))
+    data = failures.select("seq", "email_key", "ts", micros.alias("_t"), F.lit(0).alias("_kind"))
+    numbered = fixed(number_rows(data, ["email_key", "_t", "seq"], "_pos"))
+    first = numbered.groupBy("email_key").agg(F.min("_pos").alias("_first"))
+    last_at = numbered.groupBy("email_key", "_t").agg(F.max("_pos").alias("_last"))
+    probes = failures.select(
+        "seq", "email_key", (micros - F.lit(window_seconds * 1_000_000)).alias("_t"), F.lit(1).alias("_kind")
     )
-    return (
-        failures.withColumn("_t", epoch_micros(F.col("ts")))
-        .withColumn("failures_in_window", F.count(F.lit(1)).over(w))
-        .filter(F.col("failures_in_window") >= threshold)
-        .select("seq", "email_key", "ts", "failures_in_window")
+    merged = numbered.select("seq", "email_key", "_t", "_kind", "_pos").unionByName(
+        probes.withColumn("_pos", F.lit(None).cast("long"))
+    )
+    # Data rows sort before probes at the same instant: ts <= t - window is excluded.
+    ordered = number_rows(merged, ["email_key", "_t", "_kind", "seq"], "_order")
+    scanned = previous_max(ordered, "_order", "_pos", "_pos_before")
+    old = (
+        scanned.filter(F.col("_kind") == 1)
+        .join(first, "email_key")
+        .select(
+            "seq",
+            F.when(F.col("_pos_before") >= F.col("_first"), F.col("_pos_before") - F.col("_first") + 1)
+            .otherwise(F.lit(0))
+            .alias("_old"),
+        )
+    )
+    counted = (
+        numbered.join(first, "email_key")
+        .join(last_at, ["email_key", "_t"])
+        .join(old, "seq")
+        .select(
+            "seq",
+            "email_key",
+            "ts",
+            (F.col("_last") - F.col("_first") + 1 - F.col("_old")).cast("long").alias("failures_in_window"),
+        )
     )
+    return counted.filter(F.col("failures_in_window") >= threshold)
 
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:

@@ -30,3 +30,23 @@ def test_bursts_count_the_ten_minutes_up_to_each_failure(spark):
         if n >= 5:
             want[seq] = n
     assert got == want
+
+
+def test_bursts_with_one_flooded_email(spark):
+    # Made-up failures: one email holds a third of them, times repeat, seqs arrive out of time order.
+    import random
+
+    rng = random.Random(5)
+    t0 = datetime(2024, 3, 1)
+    rows = []
+    for seq in range(1, 601):
+        key = "flood@x.example" if seq % 3 == 0 else f"user{rng.randrange(40)}@x.example"
+        rows.append((seq, key, t0 + timedelta(seconds=rng.randrange(0, 3600) // 30 * 30)))
+    df = spark.createDataFrame(rows, "seq long, email_key string, ts timestamp_ntz").repartition(7)
+    got = {r.seq: r.failures_in_window for r in failure_bursts(df).collect()}
+    want = {}
+    for seq, key, ts in rows:
+        n = sum(1 for _, k, t in rows if k == key and ts - timedelta(minutes=10) < t <= ts)
+        if n >= 5:
+            want[seq] = n
+    assert got == want
