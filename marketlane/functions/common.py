@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,15 @@ def order_status(orders: DataFrame) -> DataFrame:
         F.col("time").alias("order_time"),
         F.lower("email").alias("customer"),
     )
+
+
+def left_join_present(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``keys``, without shuffling NULL keys.
+
+    Rows whose key has a NULL can match nothing; in a plain outer join they
+    would all hash to one partition. Here they bypass the join and come back
+    with NULLs in ``right``'s columns.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    joined = left.filter(present).join(right, keys, "left")
+    return joined.unionByName(left.filter(~present), allowMissingColumns=True)

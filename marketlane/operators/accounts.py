@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import epoch_micros, with_totals
+from marketlane.functions.common import epoch_micros, left_join_present, with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
 from marketlane.functions.ordering import number_rows, previous_max
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
@@ -245,7 +245,7 @@ def login_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         F.struct("id", "email", "forename", "surname", "user_type").alias("_acct"),
     )
     best = profiles.groupBy("_key", "_digest").agg(F.min("_acct").alias("_acct"))
-    checked = attempts.withColumn("_key", F.lower("_email")).join(best, ["_key", "_digest"], "left")
+    checked = left_join_present(attempts.withColumn("_key", F.lower("_email")), best, ["_key", "_digest"])
     error = F.coalesce(
         F.col("_static"), F.when(F.col("_acct").isNull(), F.lit("Invalid credentials."))
     )

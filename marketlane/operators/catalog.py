@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import with_totals
+from marketlane.functions.common import left_join_present, with_totals
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import float_literal
 from marketlane.sources.tables import one_per_key
@@ -80,9 +80,10 @@ def line_verdicts(parsed: DataFrame, products: DataFrame) -> DataFrame:
     already stored or on a lower line of the same upload that passed the two
     format rules.
     """
-    judged = (
-        parsed.join(_stored_names(products), "name", "left")
-        .join(_first_line_per_name(parsed), ["upload_id", "name"], "left")
+    judged = left_join_present(
+        left_join_present(parsed, _stored_names(products), ["name"]),
+        _first_line_per_name(parsed),
+        ["upload_id", "name"],
     )
     taken = F.col("_stored").isNotNull() | (F.col("line_no") > F.col("_first_line"))
     error = F.coalesce(
@@ -228,7 +229,7 @@ def load_uploads(
         .groupBy("name")
         .agg(F.min("upload_id").alias("_first_upload"))
     )
-    taken_earlier = parsed.join(first_accepted, "name", "left").select(
+    taken_earlier = left_join_present(parsed, first_accepted, ["name"]).select(
         "upload_id",
         "line_no",
         F.when(

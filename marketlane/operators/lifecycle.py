@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import COMPLETE, CREATED, PENDING, micros_between
+from marketlane.functions.common import COMPLETE, CREATED, PENDING, left_join_present, micros_between
 from marketlane.functions.jsonbody import integer_ref
 from marketlane.functions.text import ZERO_ADDRESS, is_valid_address, normalize_address
 from marketlane.operators.escrow import courier_share, owner_share
@@ -69,7 +69,7 @@ def event_checks(events: DataFrame, state: DataFrame) -> DataFrame:
         integer_ref(F.col("order_ref")).alias("order_id"),
         F.coalesce(F.col("role") == role_needed, F.lit(False)).alias("_role_ok"),
     )
-    joined = ev.join(state, "order_id", "left")
+    joined = left_join_present(ev, state, ["order_id"])
     keys_error = (
         F.when(F.col("has_keys") == F.lit(False), "Missing keys.")
         .when(F.col("has_passphrase") == F.lit(False), "Missing passphrase.")
@@ -177,7 +177,7 @@ def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> L
         """Whether the state change ``change`` happened before this event."""
         return F.coalesce(F.col(change) < F.col("seq"), F.lit(False))
 
-    judged = checked.join(s, "order_id", "left")
+    judged = left_join_present(checked, s, ["order_id"])
     paid = F.col("paid0") | before("t_pay")
     closed = F.col("closed0") | before("t_del")
     status = F.when(before("t_del"), COMPLETE).when(before("t_pick"), PENDING).otherwise(F.col("status0"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import CREATED, with_totals
+from marketlane.functions.common import CREATED, left_join_present, with_totals
 from marketlane.functions.jsonbody import as_integer, field, json_kind, parse_body
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import is_valid_address, normalize_address
@@ -97,7 +97,7 @@ def _positive(v: Column) -> Column:
 
 def _item_errors(items: DataFrame, products: DataFrame) -> DataFrame:
     """First failing rule of each basket element, or NULL."""
-    ids = products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known"))
+    ids = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     typed = items.select(
         "seq",
         "pos",
@@ -106,7 +106,7 @@ def _item_errors(items: DataFrame, products: DataFrame) -> DataFrame:
         _positive(F.col("id_v")).alias("product_id"),
         _positive(F.col("quantity_v")).alias("quantity"),
     )
-    checked = typed.join(ids, typed.product_id == ids._pid, "left")
+    checked = left_join_present(typed, ids, ["product_id"])
     suffix = F.format_string(" for request number %d.", F.col("pos"))
     error = (
         F.when(F.col("id_v").isNull(), F.concat(F.lit("Product id is missing"), suffix))
