@@ -76,7 +76,9 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
 def order_history(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
     """Every order with its products, categories, quantities, price, status and time."""
     s = Store(spark, root)
-    return search.order_history(s.shop_orders, s.lines(), s.products, s.category_product, s.categories, email)
+    # Repeated export rows are exact copies, so the first line per product is
+    # the same with or without them; no de-duplication pass is needed.
+    return search.order_history(s.shop_orders, s.order_product, s.products, s.category_product, s.categories, email)
 
 
 def courier_queue(spark: SparkSession, root: str) -> DataFrame:
