@@ -66,6 +66,25 @@ def number_rows(
     )
 
 
+def within_key_rank(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each key in the given order.
+
+    Equivalent to ``row_number()`` over a window partitioned by ``keys``, but
+    computed from one global numbering over (keys, order) minus each key's
+    first position, so a key holding a large share of the rows is split
+    across ranges instead of sorted in one task.
+    """
+    numbered = number_rows(df, [*keys, *order], "_global")
+    first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
+    return (
+        numbered.join(first, list(keys))
+        .withColumn(name, F.col("_global") - F.col("_first") + 1)
+        .drop("_global", "_first")
+    )
+
+
 def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
     """Add ``name`` = max of ``value_col`` (a timestamp or a long) over all rows earlier in ``order_col``.
 

@@ -7,8 +7,9 @@ queue is empty, and a deletion removes the front. With ``k`` stored accounts
 the first ``k`` deletions always succeed; afterwards at most one account is
 live and the state before a request is set by the request just before it
 (a registration leaves one account, a deletion none). That makes every verdict
-a function of a running delete count and the previous request, which windows
-ordered by ``seq`` compute without collecting a whole email's history.
+a function of a running delete count and the previous request. Both come from
+positions in global orders (range-partitioned numbering), never from a whole
+email's history in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.common import epoch_micros, left_join_present, with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
-from marketlane.functions.ordering import number_rows, previous_max
+from marketlane.functions.ordering import number_rows, previous_max, within_key_rank
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
 from marketlane.session import fixed
 
@@ -80,6 +81,47 @@ def deletion_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+# Above this many live requests for one email, the replay avoids per-email windows.
+HOT_KEY_ROWS = 1_000_000
+
+
+def _accepted(kind: Column, deletes_before: Column, stored: Column, previous_kind: Column) -> Column:
+    draining = deletes_before < stored
+    return F.when(
+        kind == "register", ~draining & (previous_kind.isNull() | (previous_kind == "delete"))
+    ).otherwise(draining | F.coalesce(previous_kind == "register", F.lit(False)))
+
+
+def _judge_by_windows(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verdict inputs from windows ordered by seq within each email."""
+    w = Window.partitionBy("key").orderBy("seq")
+    is_delete = (F.col("kind") == "delete").cast("long")
+    judged = live.withColumn("_prev", F.lag("kind").over(w)).withColumn(
+        "_d", F.coalesce(F.sum(is_delete).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    judged = fixed(judged.withColumn("_ok", _accepted(F.col("kind"), F.col("_d"), F.col("k"), F.col("_prev"))))
+    same_kind = Window.partitionBy("key", "kind").orderBy("seq")
+    counted = judged.filter(F.col("_ok")).withColumn("_n", F.row_number().over(same_kind))
+    return counted, judged
+
+
+def _judge_by_positions(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verdict inputs from positions in global orders, for emails too busy for one task.
+
+    ``_g`` ranks requests within their email and ``_s`` within email and kind;
+    deletes before a request follow from the two, and the previous request is
+    the one ranked just before it.
+    """
+    live = within_key_rank(live, ["key"], ["seq"], "_g")
+    live = fixed(within_key_rank(live, ["kind", "key"], ["seq"], "_s"))
+    deletes_before = F.when(F.col("kind") == "delete", F.col("_s") - 1).otherwise(F.col("_g") - F.col("_s"))
+    previous = live.select((F.col("_g") + 1).alias("_g"), "key", F.col("kind").alias("_prev"))
+    judged = live.join(previous, ["key", "_g"], "left").withColumn("_d", deletes_before)
+    judged = fixed(judged.withColumn("_ok", _accepted(F.col("kind"), F.col("_d"), F.col("k"), F.col("_prev"))))
+    counted = within_key_rank(judged.filter(F.col("_ok")), ["kind", "key"], ["seq"], "_n")
+    return counted, judged
+
+
 def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accounts: DataFrame):
     """Judge registrations and deletions together, per lower-cased email, in seq order.
 
@@ -103,39 +145,27 @@ def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accoun
 
     stored = accounts.select("id", F.lower("email").alias("key"))
     stored_counts = stored.groupBy("key").agg(F.count(F.lit(1)).alias("k"))
-    live = requests.filter(F.col("error").isNull()).join(stored_counts, "key", "left").fillna(0, ["k"])
-
-    w = Window.partitionBy("key").orderBy("seq")
-    is_delete = (F.col("kind") == "delete").cast("long")
-    prev_kind = F.lag("kind").over(w)
-    deletes_before = F.coalesce(
-        F.sum(is_delete).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    live = fixed(requests.filter(F.col("error").isNull()).join(stored_counts, "key", "left").fillna(0, ["k"]))
+
+    heavy = live.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if heavy > HOT_KEY_ROWS:
+        counted, judged = _judge_by_positions(live)
+    else:
+        counted, judged = _judge_by_windows(live)
+    state_error = F.when(
+        ~F.col("_ok"), F.when(F.col("kind") == "register", "Email already exists.").otherwise("Unknown user.")
     )
-    judged = live.withColumn("_prev", prev_kind).withColumn("_d", deletes_before)
-    draining = F.col("_d") < F.col("k")
-    accepted = F.when(
-        F.col("kind") == "register",
-        ~draining & (F.col("_prev").isNull() | (F.col("_prev") == "delete")),
-    ).otherwise(draining | F.coalesce(F.col("_prev") == "register", F.lit(False)))
-    judged = judged.withColumn("_ok", accepted)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    judged = judged.withColumn(
-        "_n_reg", F.sum(((F.col("kind") == "register") & F.col("_ok")).cast("long")).over(running)
-    ).withColumn("_n_del", F.sum(((F.col("kind") == "delete") & F.col("_ok")).cast("long")).over(running))
-    state_error = F.when(~F.col("_ok"), F.when(F.col("kind") == "register", "Email already exists.").otherwise("Unknown user."))
-    verdicts = requests.join(
-        judged.select(
-            "seq",
-            state_error.alias("_state_error"),
-            F.when(F.col("_ok") & (F.col("kind") == "register"), F.col("k") + F.col("_n_reg")).alias(
-                "queue_rank"
-            ),
-            F.when(F.col("_ok") & (F.col("kind") == "delete"), F.col("_n_del")).alias("delete_rank"),
-        ),
+    ranks = counted.select(
         "seq",
-        "left",
-    ).select(
-        "seq", "kind", "key", F.coalesce("error", "_state_error").alias("error"), "queue_rank", "delete_rank"
+        F.when(F.col("kind") == "register", F.col("k") + F.col("_n")).alias("queue_rank"),
+        F.when(F.col("kind") == "delete", F.col("_n")).alias("delete_rank"),
+    )
+    verdicts = (
+        requests.join(judged.select("seq", state_error.alias("_state_error")), "seq", "left")
+        .join(ranks, "seq", "left")
+        .select(
+            "seq", "kind", "key", F.coalesce("error", "_state_error").alias("error"), "queue_rank", "delete_rank"
+        )
     )
     queue = stored.withColumn("queue_rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     # Verdicts feed both the numbering of new accounts and the outputs.

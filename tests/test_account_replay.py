@@ -7,6 +7,7 @@ import re
 from datetime import datetime
 
 import pandas as pd
+import pytest
 
 from marketlane.operators import accounts
 from marketlane.sources.schemas import SCHEMAS
@@ -70,7 +71,15 @@ def _run(spark, requests_pd, accounts_pd):
     assert got == model(requests_pd[requests_pd.action.isin(["register_customer", "register_courier", "delete"])], accounts_pd)
 
 
-def test_interleaved_registrations_and_deletions(spark):
+@pytest.fixture(params=["windows", "positions"])
+def replay_path(request, monkeypatch):
+    """Run each test through both ways of ordering an email's requests."""
+    if request.param == "positions":
+        monkeypatch.setattr(accounts, "HOT_KEY_ROWS", 0)
+    return request.param
+
+
+def test_interleaved_registrations_and_deletions(spark, replay_path):
     # Made-up accounts and requests, including a duplicate stored email, a
     # re-registration after deletion, a repeated request row and bad bodies.
     t = datetime(2024, 1, 1)
@@ -106,7 +115,7 @@ def test_interleaved_registrations_and_deletions(spark):
     _run(spark, requests_pd, accounts_pd)
 
 
-def test_sample_account_log(spark, data_dir):
+def test_sample_account_log(spark, data_dir, replay_path):
     root = os.path.join(data_dir, "sf0.01")
     requests_pd = pd.read_parquet(os.path.join(root, "api_requests.parquet"))
     requests_pd = requests_pd.astype(object).where(requests_pd.notna(), None)
