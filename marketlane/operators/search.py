@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.functions.ordering import within_key_rank
 from marketlane.functions.text import like_contains
+from marketlane.session import fixed
 
 
 def product_catalog(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
@@ -94,7 +96,10 @@ def category_product_counts(
 ) -> DataFrame:
     """Per category: distinct existing products, link rows, and their price range.
 
-    ``median_price`` is the lower middle price (the ceil(n/2)-th ascending).
+    ``median_price`` is the lower middle price (the ceil(n/2)-th ascending). It
+    is picked by rank from one global (category, price) numbering, so a
+    category holding a large share of the products is not sorted or buffered
+    in one task.
     """
     link_counts = links.groupBy("category_id").agg(F.count(F.lit(1)).alias("links"))
     members = (
@@ -102,13 +107,18 @@ def category_product_counts(
         .distinct()
         .join(products.select(F.col("id").alias("product_id"), "price"), "product_id")
     )
+    members = fixed(members)
     prices = members.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("products"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("median_price"),
     )
+    ranked = within_key_rank(members, ["category_id"], ["price", "product_id"], "_rank")
+    medians = ranked.join(prices.select("category_id", "products"), "category_id").filter(
+        F.col("_rank") == F.ceil(F.col("products") / 2)
+    ).select("category_id", F.col("price").alias("median_price"))
+    prices = prices.join(medians, "category_id", "left")
     return (
         categories.select("id", "name")
         .join(link_counts, categories.id == link_counts.category_id, "left")
