@@ -167,7 +167,11 @@ def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accoun
             "seq", "kind", "key", F.coalesce("error", "_state_error").alias("error"), "queue_rank", "delete_rank"
         )
     )
-    queue = stored.withColumn("queue_rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    busiest_stored = stored_counts.agg(F.max("k")).first()[0] or 0
+    if busiest_stored > HOT_KEY_ROWS:
+        queue = within_key_rank(stored, ["key"], ["id"], "queue_rank")
+    else:
+        queue = stored.withColumn("queue_rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     # Verdicts feed both the numbering of new accounts and the outputs.
     return fixed(verdicts), queue
 
