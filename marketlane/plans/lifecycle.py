@@ -46,3 +46,15 @@ def apply_lifecycle(spark: SparkSession, root: str, out_dir: str) -> dict[str, s
         "shop_orders": write_version(lifecycle.merge_statuses(s.shop_orders, r), f"{out_dir}/shop_orders"),
         "payouts": write_version(lifecycle.new_payouts(r), f"{out_dir}/payouts"),
     }
+
+
+def escrows_after_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The escrow table after the event log is replayed (paid, courier and closed updated)."""
+    s = Store(spark, root)
+    return lifecycle.replayed_escrows(s.escrows, lifecycle.replay_events(s.events(), s.shop_orders, s.escrows))
+
+
+def replay_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Courier share, owner share and residual of every escrow the replay closed."""
+    s = Store(spark, root)
+    return lifecycle.new_payouts(lifecycle.replay_events(s.events(), s.shop_orders, s.escrows))

@@ -244,3 +244,29 @@ def test_sample_event_log(spark, data_dir, folder):
         return df.astype(object).where(df.notna(), None)
 
     _check(spark, read("order_events"), read("shop_orders"), read("escrows"))
+
+
+def test_replayed_escrows_and_payouts_agree_with_the_model(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+
+    def read(t):
+        df = pd.read_parquet(os.path.join(root, f"{t}.parquet"), dtype_backend="numpy_nullable")
+        return df.astype(object).where(df.notna(), None)
+
+    events, orders, escrows = read("order_events"), read("shop_orders"), read("escrows")
+    _, final = model(events, orders, escrows)
+    contract_of = dict(zip(orders.id, orders.contract))
+    ev = _df(spark, events, "order_events").dropDuplicates(["seq"])
+    replay = lifecycle.replay_events(ev, _df(spark, orders, "shop_orders"), _df(spark, escrows, "escrows"))
+    after = {r.contract: r for r in lifecycle.replayed_escrows(_df(spark, escrows, "escrows"), replay).collect()}
+    for oid, (status, paid, courier, closed, _) in final.items():
+        if paid is None:
+            continue
+        row = after[contract_of[oid]]
+        assert (row.paid, row.courier, row.closed) == (paid, courier, closed)
+    was_closed = {c for c, x in zip(escrows.contract, escrows.closed) if x}
+    payouts = lifecycle.new_payouts(replay).collect()
+    newly = {contract_of[oid] for oid, v in final.items() if v[3] and contract_of[oid] not in was_closed}
+    assert {r.contract for r in payouts} == newly
+    for r in payouts:
+        assert r.courier_share + r.owner_share + r.residual == r.amount_due
