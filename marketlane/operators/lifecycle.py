@@ -104,7 +104,8 @@ class LifecycleReplay:
 
 def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> LifecycleReplay:
     """Replay lifecycle events (one row per seq) against orders and escrows."""
-    checked = event_checks(events, order_state(orders, escrows))
+    # Events with their order's starting state feed every later step; compute them once.
+    checked = fixed(event_checks(events, order_state(orders, escrows)))
     live = checked.filter(F.col("_pre_error").isNull())
     action = F.col("action")
     pay_cand = (action == "pay") & F.col("_keys_error").isNull() & F.col("_sender_ok") & F.col("_amount_ok")
@@ -119,7 +120,6 @@ def replay_events(events: DataFrame, orders: DataFrame, escrows: DataFrame) -> L
         "seq",
         "address",
     ).filter(F.col("_pay") | F.col("_pick") | F.col("_del"))
-    per_order = fixed(per_order)
     state = order_state(orders, escrows).filter(F.col("has_escrow").isNotNull())
 
     # 1. First candidate pay and delivery per order.
