@@ -137,7 +137,8 @@ class OrderIntake:
 
 def judge_order_requests(requests: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(verdicts, items)``: the body verdict per request and its typed items."""
-    bodies = order_bodies(requests)
+    # Bodies are parsed once; items and verdicts both read the parsed rows.
+    bodies = fixed(order_bodies(requests))
     items = _item_errors(request_items(bodies), products)
     first_item_error = (
         items.filter(F.col("error").isNotNull())
@@ -187,9 +188,8 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
     judged = verdicts.withColumn(
         "error", F.when(~F.coalesce(authorized, F.lit(False)), F.lit(MISSING_AUTH)).otherwise(F.col("error"))
     )
-    # Bodies are parsed once: verdicts and items feed numbering, pricing and the new rows.
+    # Verdicts feed numbering, pricing and the new rows.
     judged = fixed(judged)
-    items = fixed(items)
     accepted = judged.filter(F.col("error").isNull())
 
     prices = products.select(F.col("id").alias("product_id"), F.col("price").cast(PRICE_TYPE).alias("_unit"))
