@@ -173,7 +173,7 @@ def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
     clean = intrinsic.filter(F.col("error").isNull()).select("upload_id")
     names = parsed.join(clean, "upload_id", "left_semi").select("upload_id", "name").distinct()
     names = fixed(names)
-    state = fixed(clean.withColumn("state", F.lit("U")))
+    state = clean.withColumn("state", F.lit("U"))
     while True:
         live = names.join(state, "upload_id")
         per_name = live.groupBy("name").agg(
