@@ -58,12 +58,26 @@ def order_status(orders: DataFrame) -> DataFrame:
 
 
 def left_join_present(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING ``keys``, without shuffling NULL keys.
+    """``left`` LEFT JOIN ``right`` USING ``keys``, without gathering NULL keys in one task.
 
-    Rows whose key has a NULL can match nothing; in a plain outer join they
-    would all hash to one partition. Here they bypass the join and come back
-    with NULLs in ``right``'s columns.
+    Rows whose key has a NULL can match nothing, but a plain outer join hashes
+    them all to one partition. Here the join also keys on a ``present`` flag
+    (always true on the right), and a missing key is replaced by a hash of the
+    row's other columns, so those rows spread over all partitions and still
+    match nothing. The left side is evaluated once.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    joined = left.filter(present).join(right, keys, "left")
-    return joined.unionByName(left.filter(~present), allowMissingColumns=True)
+    hashable = [c for c, t in left.dtypes if t != "variant" and c not in keys] or list(keys)
+    spread = F.xxhash64(*hashable)
+    probe = left.withColumn("_present", present)
+    for k in keys:
+        probe = probe.withColumn(
+            f"_jk_{k}", F.when(F.col("_present"), F.col(k)).otherwise(spread.cast(left.schema[k].dataType))
+        )
+    build = right.select(
+        *[F.col(k).alias(f"_jk_{k}") for k in keys],
+        F.lit(True).alias("_present"),
+        *[c for c in right.columns if c not in keys],
+    )
+    joined = probe.join(build, [f"_jk_{k}" for k in keys] + ["_present"], "left")
+    return joined.drop("_present", *[f"_jk_{k}" for k in keys])
