@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.common import month_start, with_totals
-from marketlane.session import fixed
+from marketlane.functions.graph import connected_components
 
 
 def order_audit_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -79,56 +79,6 @@ def frequent_items(values: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def _symmetric(pairs: DataFrame) -> DataFrame:
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    return both.filter(F.col("src") != F.col("dst")).distinct()
-
-
-def _star_round(edges: DataFrame) -> DataFrame:
-    """One large-star then one small-star step on a symmetric edge list (src, dst)."""
-    mins = edges.groupBy("src").agg(F.min("dst").alias("_m")).withColumn("_m", F.least("_m", "src"))
-    large = _symmetric(
-        edges.filter(F.col("dst") > F.col("src"))
-        .join(mins, "src")
-        .select(F.col("dst").alias("a"), F.col("_m").alias("b"))
-    )
-    lower = large.filter(F.col("dst") < F.col("src"))
-    low_min = lower.groupBy("src").agg(F.min("dst").alias("_m"))
-    small = lower.join(low_min, "src").select(F.col("dst").alias("a"), F.col("_m").alias("b")).unionByName(
-        low_min.select(F.col("src").alias("a"), F.col("_m").alias("b"))
-    )
-    return _symmetric(small)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)``: component is the smallest node id of the node's component.
-
-    Alternates large-star and small-star steps (Kiveris et al., 2014) until the
-    edges form one star around each component's minimum, which takes
-    O(log^2 n) rounds. Each round is checkpointed to keep the plan short, and
-    work per round is grouped minimums and joins, so a node with very many
-    neighbours is reduced by partial aggregation.
-    """
-    current = fixed(_symmetric(edges.select("a", "b")))
-    signature = None
-    for _ in range(max_rounds):
-        nxt = fixed(_star_round(current))
-        sig = tuple(nxt.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
-        current = nxt
-        if sig == signature:
-            break
-        signature = sig
-    else:
-        raise RuntimeError("connected components did not converge")
-    return (
-        current.groupBy("src")
-        .agg(F.min("dst").alias("_m"))
-        .select(F.col("src").alias("node"), F.least("_m", "src").alias("component"))
-    )
-
-
 def account_wallet_clusters(orders: DataFrame, escrows: DataFrame, events: DataFrame) -> DataFrame:
     """Customer emails and wallet addresses linked through orders and payments.
 
