@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlane.operators.insights import connected_components
+from marketlane.functions.graph import connected_components
 from marketlane.session import fixed
 
 _TEXTS_AT_ONCE = 2048
@@ -227,7 +227,8 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
                     names=["doc_id", "component", "n_shingles", "shingles"],
                 )
 
-    texts = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "text", "component")
+    # The groups grow with the corpus, so they are never broadcast.
+    texts = rows.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select("doc_id", "text", "component")
     measured = fixed(texts.mapInArrow(measure, "doc_id long, component long, n_shingles long, shingles binary"))
 
     # Equal sets are linked at once; one document of each goes on to the search.
