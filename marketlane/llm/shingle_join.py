@@ -176,6 +176,10 @@ def search_links(sets: list[np.ndarray], groups: np.ndarray, threshold: float) -
         merged = np.concatenate([postings[starts[t] : starts[t + 1]] for t in short.tolist()])
         merged = merged[part[merged] != part[x]]
         candidates, overlap = np.unique(merged, return_counts=True)
+        # Even if all long lists held a candidate, the short ones must make up the rest of the overlap.
+        required = threshold / (1 + threshold) * (size + sizes[candidates])
+        likely = overlap + len(long) >= required - 1e-9
+        candidates, overlap = candidates[likely], overlap[likely]
         for y, common in zip(candidates.tolist(), overlap.tolist(), strict=True):
             other = sets[y]
             if part[y] == part[x] or min(size, len(other)) < threshold * max(size, len(other)) - 1e-9:
