@@ -7,20 +7,23 @@ a missing key (SQL NULL), a JSON ``null`` (VOID), a string ``"1"``, a number
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_body(text: Column) -> Column:
     """VARIANT of a JSON text, or NULL when the text is not exactly one JSON value.
 
-    The text is parsed inside brackets so trailing content after the first
-    value, or an empty text, makes it invalid instead of being ignored.
+    The parser ignores what follows the first value. So the text is parsed as
+    the first of two array elements, the second being its own digest, which no
+    text can hold: if the digest is not read back there, the text ended the
+    array early, held several values or none. Of repeated keys the last counts.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
+    if session := SparkSession.getActiveSession():
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.sha2(text, 256)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, F.variant_get(sealed, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

@@ -18,7 +18,7 @@ FLOAT_LITERAL = (
 EMAIL_PATTERN = r"^\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,7}\b"
 
 # A wallet address: optional 0x, then 40 hexadecimal digits, any case.
-ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}\z"
 ZERO_ADDRESS = "0x" + "0" * 40
 
 

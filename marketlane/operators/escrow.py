@@ -16,12 +16,18 @@ COURIER_PERCENT = 20
 OWNER_PERCENT = 80
 
 
+def _percent(amount: Column, percent: int) -> Column:
+    """``floor(amount * percent / 100)`` in whole numbers that cannot overflow."""
+    hundreds, rest = F.call_function("div", amount, F.lit(100)), amount % 100
+    return hundreds * percent + F.call_function("div", rest * percent, F.lit(100))
+
+
 def courier_share(amount: Column) -> Column:
-    return F.floor(amount * COURIER_PERCENT / 100).cast("long")
+    return _percent(amount, COURIER_PERCENT)
 
 
 def owner_share(amount: Column) -> Column:
-    return F.floor((amount - courier_share(amount)) * OWNER_PERCENT / 100).cast("long")
+    return _percent(amount - courier_share(amount), OWNER_PERCENT)
 
 
 def payout_settlement(escrows: DataFrame, orders: DataFrame) -> DataFrame:

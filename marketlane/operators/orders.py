@@ -24,8 +24,8 @@ REQUESTS_MISSING = "Field requests is missing."
 ADDRESS_MISSING = "Field address is missing."
 ADDRESS_INVALID = "Invalid address."
 
-# Exact money: a stored price as DECIMAL(24,15), a quantity as DECIMAL(19,0).
-PRICE_TYPE = "decimal(24,15)"
+# Exact money: a stored price with 15 decimals, a quantity as DECIMAL(19,0).
+PRICE_TYPE = "decimal(38,15)"
 QUANTITY_TYPE = "decimal(19,0)"
 
 
@@ -192,12 +192,20 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
     judged = fixed(judged)
     accepted = judged.filter(F.col("error").isNull())
 
-    prices = products.select(F.col("id").alias("product_id"), F.col("price").cast(PRICE_TYPE).alias("_unit"))
+    prices = products.select(F.col("id").alias("product_id"), F.col("price").try_cast(PRICE_TYPE).alias("_unit"))
     good_items = items.join(accepted.select("seq"), "seq", "left_semi")
+    # Whole and fractional parts are multiplied apart, so that no product loses
+    # digits, and rounded once. A total that is too large or has an unusable
+    # price stays NULL; only an order without items is free.
+    quantity, whole = F.col("quantity").cast(QUANTITY_TYPE), F.floor("_unit")
     priced = good_items.join(prices, "product_id").select(
-        "seq", F.try_multiply(F.col("quantity").cast(QUANTITY_TYPE), F.col("_unit")).alias("_amount")
+        "seq",
+        F.try_multiply(quantity, whole.try_cast("decimal(19,0)")).alias("_whole"),
+        F.try_multiply(quantity, (F.col("_unit") - whole).try_cast("decimal(16,15)")).alias("_part"),
     )
-    totals = priced.groupBy("seq").agg(F.try_sum("_amount").alias("_total"))
+    complete = F.count(F.lit(1)) == F.count_if(F.col("_whole").isNotNull() & F.col("_part").isNotNull())
+    total = F.try_sum("_whole").try_cast("decimal(30,0)") + F.round(F.try_sum("_part"), 6).try_cast("decimal(29,6)")
+    totals = priced.groupBy("seq").agg(F.when(complete, total).alias("_total"), F.lit(True).alias("_priced"))
     base = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     numbered = number_rows(
         with_totals(accepted.select("seq", "ts", "email", "address"), base),
@@ -205,11 +213,10 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
         "order_id",
         F.col("_base") + 1,
     )
-    price = F.round(F.coalesce(F.col("_total"), F.lit(0)), 6).cast("decimal(38,6)")
+    price = F.when(F.col("_priced"), F.col("_total")).otherwise(F.lit(0)).cast("decimal(38,6)")
     new = numbered.join(totals, "seq", "left").select(
         "seq", "ts", "email", "address", "order_id", price.alias("price")
-    ).withColumn("amount_due", F.ceil("price").cast("long"))
-
+    ).withColumn("amount_due", F.ceil("price").try_cast("long"))
 
     result = judged.join(new.select("seq", "order_id", "price", "amount_due"), "seq", "left").select(
         "seq",
@@ -236,7 +243,7 @@ def intake_orders(requests: DataFrame, products: DataFrame, orders: DataFrame) -
         normalize_address(F.col("address")).alias("customer"),
         F.lit(None).cast("string").alias("courier"),
         "amount_due",
-        (F.col("amount_due") == 0).alias("paid"),
+        F.coalesce(F.col("amount_due") == 0, F.lit(False)).alias("paid"),
         F.lit(False).alias("closed"),
         F.col("ts").alias("opened_at"),
     )
