@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 1_200_000
 _TEXTS_AT_ONCE = 4096
 
 
