@@ -61,6 +61,6 @@ def write_store(before: dict[str, DataFrame], after: dict[str, DataFrame], out_d
     if all(n in before and n in after for n in names):
         added = new_breaches(store_integrity_check(before), store_integrity_check(after))
         if not added.isEmpty():
-            rules = [f"{r.table_name}:{r.rule}" for r in added.limit(20).collect()]
+            rules = [f"{r.table_name}:{r.rule}" for r in added.select("table_name", "rule").distinct().collect()]
             raise IntegrityBreach("new breaches: " + ", ".join(rules))
     return {name: write_version(df, f"{out_dir}/{name}") for name, df in after.items()}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from marketlane.sources.schemas import SCHEMAS
 
@@ -129,15 +130,20 @@ class Store:
 DATABASE_TABLES: dict[str, tuple[str, dict[str, str]]] = {
     "products": ("products", {"id": "id", "name": "name", "price": "price"}),
     "categories": ("categories", {"id": "id", "name": "name"}),
-    "category_product": ("productcategory", {"id": "id", "product_id": "productId", "category_id": "categoryId"}),
+    "category_product": ("category_product", {"id": "id", "product_id": "product", "category_id": "category"}),
     "shop_orders": (
         "orders",
-        {"id": "id", "status": "status", "price": "price", "time": "timestamp", "email": "email", "contract": "contract"},
+        {"id": "id", "status": "status", "price": "price", "time": "time", "email": "email", "contract": "contract"},
     ),
     "order_product": (
-        "productorder",
+        "order_product",
         {"id": "id", "quantity": "quantity", "product_id": "productId", "order_id": "orderId"},
     ),
+    # Passwords are hashed as they are read, see ``from_database``.
+    "accounts": (
+        "user",
+        {"id": "id", "email": "email", "password_digest": "password", "forename": "forename", "surname": "surname", "user_type": "user_type"},
+    ),
 }
 
 
@@ -150,7 +156,7 @@ def read_store_jdbc(
     executor reads one range in parallel; columns are renamed and cast to the
     declared schema.
     """
-    table, columns = DATABASE_TABLES[name]
+    table, _ = DATABASE_TABLES[name]
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=properties
     ).first()
@@ -159,5 +165,15 @@ def read_store_jdbc(
         url, table, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
         numPartitions=partitions, properties=properties,
     )
-    declared = SCHEMAS[name]
-    return raw.select(*[F.col(columns[f.name]).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return from_database(raw, name)
+
+
+def from_database(raw: DataFrame, name: str) -> DataFrame:
+    """Rows of a database table under our column names and types; a password becomes its SHA-256 digest."""
+    _, columns = DATABASE_TABLES[name]
+
+    def value(f: StructField) -> Column:
+        column = F.col(columns[f.name])
+        return F.sha2(column, 256) if f.name == "password_digest" else column.cast(f.dataType)
+
+    return raw.select(*[value(f).alias(f.name) for f in SCHEMAS[name].fields])

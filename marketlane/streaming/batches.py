@@ -8,6 +8,7 @@ know (the last key seen, the last id assigned).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,15 @@ def write_batch(df: DataFrame, output_path: str, table: str, batch_id: int) -> N
 
 
 def read_table(spark: SparkSession, output_path: str, table: str, before: int | None = None) -> DataFrame | None:
-    """All batches of one output table (only those before ``before`` if given), or None."""
+    """All batches of one output table (only those before ``before`` if given), or None if none was written.
+
+    Any other failure to read stops the batch, so that numbering never starts anew by mistake.
+    """
     try:
         df = spark.read.option("basePath", f"{output_path}/{table}").parquet(f"{output_path}/{table}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
+            raise
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < before)

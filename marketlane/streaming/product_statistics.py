@@ -10,6 +10,7 @@ sums.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,7 +76,9 @@ def current_report(
     base = product_statistics(products, orders, lines)
     try:
         updates = spark.read.parquet(output_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or an empty one
+            raise
         return base
     latest = updates.groupBy("name").agg(
         F.max_by(F.struct("d_sold", "d_waiting"), "batch_id").alias("_d")

@@ -1,5 +1,6 @@
 """Declared-schema reads and raw request logs."""
 
+import hashlib
 import json
 import os
 import tempfile
@@ -7,7 +8,8 @@ import tempfile
 import pytest
 
 from marketlane.sources.files import read_request_log
-from marketlane.sources.tables import SchemaMismatch, read_table
+from marketlane.sources.tables import SchemaMismatch, from_database, read_table
+from marketlane.streaming.batches import last_progress
 
 
 def test_schema_mismatch_fails_early(spark):
@@ -38,3 +40,20 @@ def test_request_log_keeps_raw_bodies(spark):
     assert json.loads(got[2].body) == [1, 2]
     assert got[3].body is None
     assert got[2].ts.microsecond == 250000
+
+
+def test_database_accounts_never_carry_passwords(spark):
+    # A made-up account.
+    raw = spark.createDataFrame([(1, "a@x.example", "secret", "A", "B", "customer")], "id int, email string, password string, forename string, surname string, user_type string")
+    row = from_database(raw, "accounts").first()
+    assert row.password_digest == hashlib.sha256(b"secret").hexdigest() and "password" not in row.asDict()
+
+
+def test_only_a_missing_folder_means_no_progress(spark):
+    folder = tempfile.mkdtemp(prefix="progress-")
+    assert last_progress(spark, f"{folder}/none", 5) is None
+    os.makedirs(f"{folder}/progress/batch_id=0")
+    with open(f"{folder}/progress/batch_id=0/part-0.parquet", "w") as f:
+        f.write("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        last_progress(spark, folder, 5)
