@@ -9,18 +9,14 @@ task, and add small per-range offsets that have one row per partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from marketlane.session import fixed
 
 _PART, _POS = "_range_part", "_range_pos"
-_NAT = np.datetime64("NaT").view("int64")
 
 
 def _range_count(df: DataFrame) -> int:
@@ -66,67 +62,69 @@ def number_rows(
     )
 
 
-def within_key_rank(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` dealt into ranges of ``order`` for ``running``, and checkpointed so that the ranges stay as they are."""
+    ranged = df.repartitionByRange(_range_count(df), *order)
+    return fixed(ranged.withColumn(_PART, F.spark_partition_id()))
+
+
+def running(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: dict[str, Column] | None = None,
+    maxima: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each key in the given order.
+    """Add, under each given name, the sum (or maximum) of a column over all earlier rows of the same key.
 
-    Equivalent to ``row_number()`` over a window partitioned by ``keys``, but
-    computed from one global numbering over (keys, order) minus each key's
-    first position, so a key holding a large share of the rows is split
-    across ranges instead of sorted in one task.
+    ``ranged`` comes from ``in_ranges(df, [*keys, *order])``; ``order`` must be
+    unique within a key. Windows run inside each range, so a key with many rows
+    is spread over its ranges. What a key brings along from the ranges before
+    is one row for each border that it crosses, fewer than there are ranges,
+    and is broadcast. Without an earlier row a sum is 0 and a maximum NULL.
     """
-    numbered = number_rows(df, [*keys, *order], "_global")
-    first = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
-    return (
-        numbered.join(first, list(keys))
-        .withColumn(name, F.col("_global") - F.col("_first") + 1)
-        .drop("_global", "_first")
+    sums, maxima = sums or {}, maxima or {}
+    columns = [(name, F.sum, column) for name, column in sums.items()]
+    columns += [(name, F.max, column) for name, column in maxima.items()]
+    data = ranged.select("*", *[column.alias(f"_in_{name}") for name, _, column in columns])
+    rows_before = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = data.groupBy(_PART, *keys).agg(*[total(f"_in_{name}").alias(name) for name, total, _ in columns])
+    carried = totals.select(
+        F.col(_PART).alias("_to"),
+        *[F.col(k).alias(f"_to_{k}") for k in keys],
+        *[total(name).over(ranges_before).alias(f"_from_{name}") for name, total, _ in columns],
+        F.count(F.lit(1)).over(ranges_before).alias("_borders"),
+    ).filter("_borders > 0")
+    same = F.col(_PART) == F.col("_to")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_to_{k}"))
+    within = data.select("*", *[total(f"_in_{name}").over(rows_before).alias(f"_own_{name}") for name, total, _ in columns])
+    joined = within.join(F.broadcast(carried), same, "left")
+    none = F.lit(0)
+    return joined.select(
+        *ranged.columns,
+        *[(F.coalesce(f"_own_{n}", none) + F.coalesce(f"_from_{n}", none)).alias(n) for n in sums],
+        *[F.greatest(f"_own_{n}", f"_from_{n}").alias(n) for n in maxima],
     )
 
 
+def unranged(df: DataFrame) -> DataFrame:
+    """``df`` without the range that ``in_ranges`` added."""
+    return df.drop(_PART)
+
+
+def within_key_rank(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each key in the given order, as ``row_number()`` would, for keys of any size."""
+    before = running(in_ranges(df, [*keys, *order]), keys, order, sums={name: F.lit(1)})
+    return unranged(before).withColumn(name, F.col(name) + 1)
+
+
 def previous_max(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name`` = max of ``value_col`` (a timestamp or a long) over all rows earlier in ``order_col``.
+    """Add ``name`` = max of ``value_col`` over all rows earlier in ``order_col``.
 
     NULL when no earlier row has a value. ``order_col`` must be unique (for example ``seq``).
     """
-    is_time = isinstance(df.schema[value_col].dataType, TimestampNTZType)
-    staged = _staged(df, [order_col])
-    part_max = staged.groupBy(_PART).agg(F.max(value_col).alias("_pmax"))
-    prefix = part_max.select(
-        _PART,
-        F.max("_pmax")
-        .over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"),
-    )
-    joined = staged.join(F.broadcast(prefix), _PART, "left")
-    schema = StructType(
-        list(joined.schema.fields) + [StructField(name, df.schema[value_col].dataType, True)]
-    )
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True).sort_values(order_col, kind="stable")
-        # Values as int64 (timestamps in microseconds) with NULL as the smallest
-        # int64, which never wins a max.
-        def as_int(series: pd.Series) -> np.ndarray:
-            if is_time:
-                return series.to_numpy("datetime64[us]").view("int64")
-            floats = series.to_numpy(dtype="float64", na_value=np.nan)
-            return np.where(np.isnan(floats), _NAT, floats).astype("int64")
-
-        values, before = as_int(part[value_col]), as_int(part["_before"])
-        within = np.empty_like(values)
-        within[0] = _NAT
-        if len(values) > 1:
-            within[1:] = np.maximum.accumulate(values)[:-1]
-        best = np.maximum(within, before)
-        if is_time:
-            part[name] = best.view("datetime64[us]")
-        else:
-            part[name] = pd.array(np.where(best == _NAT, None, best), dtype="Int64")
-        yield part
-
-    return joined.mapInPandas(scan, schema).drop(_PART, _POS, "_before")
+    return unranged(running(in_ranges(df, [order_col]), [], [order_col], maxima={name: F.col(value_col)}))

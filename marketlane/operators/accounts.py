@@ -7,19 +7,21 @@ queue is empty, and a deletion removes the front. With ``k`` stored accounts
 the first ``k`` deletions always succeed; afterwards at most one account is
 live and the state before a request is set by the request just before it
 (a registration leaves one account, a deletion none). That makes every verdict
-a function of a running delete count and the previous request. Both come from
-positions in global orders (range-partitioned numbering), never from a whole
-email's history in one task.
+a function of a running delete count and the previous request. Both are carried
+from one range of the log to the next, so an email with a long history is spread
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.common import epoch_micros, left_join_present, with_totals
 from marketlane.functions.jsonbody import parse_body, string_field
-from marketlane.functions.ordering import number_rows, previous_max, within_key_rank
+from marketlane.functions.ordering import in_ranges, number_rows, running, within_key_rank
 from marketlane.functions.text import EMAIL_PATTERN, sha256_hex, strip_space
 from marketlane.session import fixed
 
@@ -81,10 +83,6 @@ def deletion_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-# Above this many live requests for one email, the replay avoids per-email windows.
-HOT_KEY_ROWS = 1_000_000
-
-
 def _accepted(kind: Column, deletes_before: Column, stored: Column, previous_kind: Column) -> Column:
     draining = deletes_before < stored
     return F.when(
@@ -92,88 +90,54 @@ def _accepted(kind: Column, deletes_before: Column, stored: Column, previous_kin
     ).otherwise(draining | F.coalesce(previous_kind == "register", F.lit(False)))
 
 
-def _judge_by_windows(live: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Verdict inputs from windows ordered by seq within each email."""
-    w = Window.partitionBy("key").orderBy("seq")
-    is_delete = (F.col("kind") == "delete").cast("long")
-    judged = live.withColumn("_prev", F.lag("kind").over(w)).withColumn(
-        "_d", F.coalesce(F.sum(is_delete).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    judged = fixed(judged.withColumn("_ok", _accepted(F.col("kind"), F.col("_d"), F.col("k"), F.col("_prev"))))
-    same_kind = Window.partitionBy("key", "kind").orderBy("seq")
-    counted = judged.filter(F.col("_ok")).withColumn("_n", F.row_number().over(same_kind))
-    return counted, judged
+def _judged(live: DataFrame) -> DataFrame:
+    """Verdicts on requests without an error of their own (``seq, kind, key, k`` stored accounts of the email).
 
+    An accepted request also gets its place: a registration in the email's
+    queue of accounts, a deletion among the email's deletions.
+    """
+    kind = F.col("kind")
+    seen = running(
+        in_ranges(live, ["key", "seq"]), ["key"], ["seq"],
+        sums={"_deletes": (kind == "delete").cast("long")}, maxima={"_previous": F.struct("seq", "kind")},
+    )
+    judged = seen.withColumn("_ok", _accepted(kind, F.col("_deletes"), F.col("k"), F.col("_previous.kind")))
+    registered, deleted = F.col("_ok") & (kind == "register"), F.col("_ok") & (kind == "delete")
+    counted = running(
+        judged, ["key"], ["seq"], sums={"_registered": registered.cast("long"), "_deleted": deleted.cast("long")}
+    )
+    return counted.select(
+        "seq", "kind", "key",
+        F.when(~F.col("_ok"), F.when(kind == "register", "Email already exists.").otherwise("Unknown user.")).alias("error"),
+        F.when(registered, F.col("k") + F.col("_registered") + 1).alias("queue_rank"),
+        F.when(deleted, F.col("_deleted") + 1).alias("delete_rank"),
+    )
 
-def _judge_by_positions(live: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Verdict inputs from positions in global orders, for emails too busy for one task.
 
-    ``_g`` ranks requests within their email and ``_s`` within email and kind;
-    deletes before a request follow from the two, and the previous request is
-    the one ranked just before it.
-    """
-    live = within_key_rank(live, ["key"], ["seq"], "_g")
-    live = fixed(within_key_rank(live, ["kind", "key"], ["seq"], "_s"))
-    deletes_before = F.when(F.col("kind") == "delete", F.col("_s") - 1).otherwise(F.col("_g") - F.col("_s"))
-    previous = live.select((F.col("_g") + 1).alias("_g"), "key", F.col("kind").alias("_prev"))
-    judged = live.join(previous, ["key", "_g"], "left").withColumn("_d", deletes_before)
-    judged = fixed(judged.withColumn("_ok", _accepted(F.col("kind"), F.col("_d"), F.col("k"), F.col("_prev"))))
-    counted = within_key_rank(judged.filter(F.col("_ok")), ["kind", "key"], ["seq"], "_n")
-    return counted, judged
+def _stored_queue(accounts: DataFrame) -> DataFrame:
+    """Stored accounts (``id, key``) with their place in the email's queue."""
+    return within_key_rank(accounts.select("id", F.lower("email").alias("key")), ["key"], ["id"], "queue_rank")
 
 
-def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accounts: DataFrame):
+def _replay(registrations: DataFrame | None, deletions: DataFrame | None, accounts: DataFrame) -> DataFrame:
     """Judge registrations and deletions together, per lower-cased email, in seq order.
 
-    Returns (verdicts, queue) where verdicts has ``seq, kind, error, new_rank,
-    delete_rank, key`` and queue has the stored accounts with their rank.
+    Returns ``seq, kind, key, error, queue_rank, delete_rank`` for every request.
     """
-    parts = []
-    if registrations is not None:
-        parts.append(
-            registrations.select(
-                "seq", F.lit("register").alias("kind"), F.lower("email").alias("key"), "error"
-            )
-        )
-    if deletions is not None:
-        parts.append(
-            deletions.select("seq", F.lit("delete").alias("kind"), F.lower("email").alias("key"), "error")
-        )
-    requests = parts[0]
-    for p in parts[1:]:
-        requests = requests.unionByName(p)
-
-    stored = accounts.select("id", F.lower("email").alias("key"))
-    stored_counts = stored.groupBy("key").agg(F.count(F.lit(1)).alias("k"))
-    live = fixed(requests.filter(F.col("error").isNull()).join(stored_counts, "key", "left").fillna(0, ["k"]))
-
-    heavy = live.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if heavy > HOT_KEY_ROWS:
-        counted, judged = _judge_by_positions(live)
-    else:
-        counted, judged = _judge_by_windows(live)
-    state_error = F.when(
-        ~F.col("_ok"), F.when(F.col("kind") == "register", "Email already exists.").otherwise("Unknown user.")
-    )
-    ranks = counted.select(
-        "seq",
-        F.when(F.col("kind") == "register", F.col("k") + F.col("_n")).alias("queue_rank"),
-        F.when(F.col("kind") == "delete", F.col("_n")).alias("delete_rank"),
+    kinds = {"register": registrations, "delete": deletions}
+    requests = reduce(
+        DataFrame.unionByName,
+        [
+            df.select("seq", F.lit(kind).alias("kind"), F.lower("email").alias("key"), "error")
+            for kind, df in kinds.items()
+            if df is not None
+        ],
     )
-    verdicts = (
-        requests.join(judged.select("seq", state_error.alias("_state_error")), "seq", "left")
-        .join(ranks, "seq", "left")
-        .select(
-            "seq", "kind", "key", F.coalesce("error", "_state_error").alias("error"), "queue_rank", "delete_rank"
-        )
-    )
-    busiest_stored = stored_counts.agg(F.max("k")).first()[0] or 0
-    if busiest_stored > HOT_KEY_ROWS:
-        queue = within_key_rank(stored, ["key"], ["id"], "queue_rank")
-    else:
-        queue = stored.withColumn("queue_rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    stored = accounts.groupBy(F.lower("email").alias("key")).agg(F.count(F.lit(1)).alias("k"))
+    live = requests.filter(F.col("error").isNull()).drop("error").join(stored, "key", "left").fillna(0, ["k"])
+    failed = requests.filter(F.col("error").isNotNull())
     # Verdicts feed both the numbering of new accounts and the outputs.
-    return fixed(verdicts), queue
+    return fixed(_judged(live).unionByName(failed, allowMissingColumns=True))
 
 
 def _numbered_registrations(verdicts: DataFrame, registrations: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -189,7 +153,7 @@ def _numbered_registrations(verdicts: DataFrame, registrations: DataFrame, accou
 def account_registration(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Verdict per registration; accepted ones get new account ids in seq order."""
     regs = registration_requests(requests)
-    verdicts, _ = _replay(regs, None, accounts)
+    verdicts = _replay(regs, None, accounts)
     numbered = _numbered_registrations(verdicts, regs, accounts).select("seq", "account_id")
     return (
         verdicts.join(regs.select("seq", "role"), "seq")
@@ -201,7 +165,7 @@ def account_registration(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 def registered_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The accounts table with accepted registrations appended (digests, never passwords)."""
     regs = registration_requests(requests)
-    verdicts, _ = _replay(regs, None, accounts)
+    verdicts = _replay(regs, None, accounts)
     new = _numbered_registrations(verdicts, regs, accounts).select(
         F.col("account_id").alias("id"),
         "email",
@@ -216,12 +180,9 @@ def registered_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_deletion(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Verdict per deletion; an accepted one removes the lowest-id live account of the email."""
     dels = deletion_requests(requests)
-    verdicts, queue = _replay(None, dels, accounts)
-    return verdicts.join(
-        queue.select("key", F.col("queue_rank").alias("delete_rank"), F.col("id").alias("deleted_id")),
-        ["key", "delete_rank"],
-        "left",
-    ).select("seq", "error", "deleted_id")
+    verdicts = _replay(None, dels, accounts)
+    queue = _stored_queue(accounts).select("key", F.col("queue_rank").alias("delete_rank"), F.col("id").alias("deleted_id"))
+    return left_join_present(verdicts, queue, ["key", "delete_rank"]).select("seq", "error", "deleted_id")
 
 
 def remaining_accounts_after_deletion(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -234,7 +195,7 @@ def account_log_replay(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts after all registrations and deletions, applied together in seq order."""
     regs = registration_requests(requests.filter(F.col("action").isin(*REGISTER_ACTIONS)))
     dels = deletion_requests(requests.filter(F.col("action") == "delete"))
-    verdicts, queue = _replay(regs, dels, accounts)
+    verdicts = _replay(regs, dels, accounts)
     new = _numbered_registrations(verdicts, regs, accounts).select(
         F.col("account_id").alias("id"),
         "key",
@@ -248,7 +209,7 @@ def account_log_replay(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     deletes = verdicts.filter(F.col("delete_rank").isNotNull()).groupBy("key").agg(
         F.max("delete_rank").alias("_popped")
     )
-    stored = accounts.join(queue, "id").select(
+    stored = accounts.join(_stored_queue(accounts).drop("key"), "id").withColumn("key", F.lower("email")).select(
         "id", "key", "queue_rank", "email", "password_digest", "forename", "surname", "user_type"
     )
     everyone = stored.unionByName(new)
@@ -308,53 +269,29 @@ def failure_bursts(failures: DataFrame, window_seconds: int = 600, threshold: in
     """Failures that complete ``threshold`` failures of one email within the window.
 
     The window is (ts - window, ts], so failures at the same instant count
-    together. Counts come from positions in one global (email, ts) order
-    rather than from a window per email, so one email under a flood of
-    failed logins is still spread over many tasks:
-
-    - ``pos``: each failure's position, numbered over range partitions;
-    - failures of the email with ts <= t: the last position at ts t, minus
-      the email's first position, plus one;
-    - failures with ts <= t - window: an as-of lookup, the last failure
-      position before a probe placed at (email, t - window) in the same order,
-      found by a running maximum over range partitions.
+    together. Each failure looks up how many failures of its email there were
+    up to its own time and up to the start of its window; the difference is its
+    count. The look-ups are rows of their own, sorted in among the failures
+    just after those of the same instant, so that one running count answers
+    all of them, however many failures an email has.
     """
     micros = epoch_micros(F.col("ts"))
-    data = failures.select("seq", "email_key", "ts", micros.alias("_t"), F.lit(0).alias("_kind"))
-    numbered = fixed(number_rows(data, ["email_key", "_t", "seq"], "_pos"))
-    first = numbered.groupBy("email_key").agg(F.min("_pos").alias("_first"))
-    last_at = numbered.groupBy("email_key", "_t").agg(F.max("_pos").alias("_last"))
-    probes = failures.select(
-        "seq", "email_key", (micros - F.lit(window_seconds * 1_000_000)).alias("_t"), F.lit(1).alias("_kind")
-    )
-    merged = numbered.select("seq", "email_key", "_t", "_kind", "_pos").unionByName(
-        probes.withColumn("_pos", F.lit(None).cast("long"))
-    )
-    # Data rows sort before probes at the same instant: ts <= t - window is excluded.
-    ordered = number_rows(merged, ["email_key", "_t", "_kind", "seq"], "_order")
-    scanned = previous_max(ordered, "_order", "_pos", "_pos_before")
-    old = (
-        scanned.filter(F.col("_kind") == 1)
-        .join(first, "email_key")
-        .select(
-            "seq",
-            F.when(F.col("_pos_before") >= F.col("_first"), F.col("_pos_before") - F.col("_first") + 1)
-            .otherwise(F.lit(0))
-            .alias("_old"),
-        )
-    )
-    counted = (
-        numbered.join(first, "email_key")
-        .join(last_at, ["email_key", "_t"])
-        .join(old, "seq")
-        .select(
-            "seq",
-            "email_key",
-            "ts",
-            (F.col("_last") - F.col("_first") + 1 - F.col("_old")).cast("long").alias("failures_in_window"),
-        )
+    rows = failures.select(
+        "seq", "email_key", "ts",
+        F.explode(
+            F.array(
+                F.struct(micros.alias("at"), F.lit(0).alias("sign")),
+                F.struct(micros.alias("at"), F.lit(1).alias("sign")),
+                F.struct((micros - F.lit(window_seconds * 1_000_000)).alias("at"), F.lit(-1).alias("sign")),
+            )
+        ).alias("_row"),
+    ).select("seq", "email_key", "ts", "_row.at", "_row.sign", (F.col("_row.sign") != 0).alias("look_up"))
+    order = ["at", "look_up", "seq", "sign"]
+    counted = running(
+        in_ranges(rows, ["email_key", *order]), ["email_key"], order, sums={"_before": (~F.col("look_up")).cast("long")}
     )
-    return counted.filter(F.col("failures_in_window") >= threshold)
+    in_window = F.sum(F.col("sign") * F.col("_before")).alias("failures_in_window")
+    return counted.groupBy("seq", "email_key", "ts").agg(in_window).filter(F.col("failures_in_window") >= threshold)
 
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:

@@ -335,17 +335,14 @@ def unpaid_order_aging(orders: DataFrame, escrows: DataFrame, as_of: str = "2027
 
 
 def product_co_purchase(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, min_orders: int = 5, max_basket: int = 200
+    orders: DataFrame, lines: DataFrame, products: DataFrame, min_orders: int = 5, block: int = 256
 ) -> DataFrame:
     """Pairs of products bought together on at least ``min_orders`` orders.
 
     Only products on at least ``min_orders`` orders can be in such a pair, so
-    baskets are first cut down to those. Pairs are then enumerated inside
-    orders with at most ``max_basket`` such products. Larger orders are not
-    expanded into pairs: their contribution to every pair already found is
-    counted by membership joins, and a pair seen only in large orders needs
-    both products on at least ``min_orders`` large orders, so pairs are formed
-    there among those products alone. The result is exact.
+    baskets are first cut down to those. Every basket is then dealt into blocks
+    of about ``block`` products, and each two blocks meet in a group of their
+    own, so the pairs of a very large order are formed by many tasks.
     """
     basket = (
         lines.select("order_id", "product_id")
@@ -355,44 +352,18 @@ def product_co_purchase(
     )
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
     pruned = basket.join(frequent.select("product_id"), "product_id", "left_semi")
-    sizes = pruned.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    sized = fixed(pruned.join(sizes, "order_id"))
-    small = sized.filter(F.col("_m") <= max_basket).select("order_id", "product_id")
-    large = sized.filter(F.col("_m") > max_basket).select("order_id", "product_id")
-
-    def pairs_within(b: DataFrame) -> DataFrame:
-        left = b.select("order_id", F.col("product_id").alias("product_a"))
-        right = b.select("order_id", F.col("product_id").alias("product_b"))
-        return left.join(right, "order_id").filter(F.col("product_a") < F.col("product_b"))
-
-    small_counts = pairs_within(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
-    in_large_a = large.select("order_id", F.col("product_id").alias("product_a"))
-    in_large_b = large.select("order_id", F.col("product_id").alias("product_b"))
-    large_for_found = (
-        small_counts.select("product_a", "product_b")
-        .join(in_large_a, "product_a")
-        .join(in_large_b, ["order_id", "product_b"])
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    large_frequent = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_k")).filter(
-        F.col("_k") >= min_orders
-    )
-    large_only = (
-        pairs_within(large.join(large_frequent.select("product_id"), "product_id", "left_semi"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large_only"))
-    )
-    keys = ["product_a", "product_b"]
-    total = (
-        small_counts.join(large_for_found, keys, "left")
-        .join(large_only, keys, "full")
-        .select(
-            *keys,
-            (
-                F.coalesce("_small", F.lit(0))
-                + F.coalesce("_large", "_large_only", F.lit(0))
-            ).cast("long").alias("orders"),
-        )
-    )
-    return total.filter(F.col("orders") >= min_orders)
+    blocks = pruned.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
+    own = F.pmod(F.xxhash64("product_id"), F.col("_blocks"))
+    dealt = pruned.join(blocks, "order_id").select(
+        "order_id", "product_id", own.alias("_own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_other")
+    )
+    members = fixed(
+        dealt.select("order_id", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"), "_own", "product_id")
+    )
+    group = ["order_id", "_low", "_high"]
+    left = members.select(*group, F.col("_own").alias("_own_a"), F.col("product_id").alias("product_a"))
+    right = members.select(*group, F.col("_own").alias("_own_b"), F.col("product_id").alias("product_b"))
+    # Products of one block meet in every group of that block; they pair up only where it meets itself.
+    once = (F.col("_own_a") != F.col("_own_b")) | (F.col("_low") == F.col("_high"))
+    pairs = left.join(right, group).filter((F.col("product_a") < F.col("product_b")) & once)
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)

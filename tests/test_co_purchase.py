@@ -5,7 +5,7 @@ from itertools import combinations
 from marketlane.operators.reports import product_co_purchase
 
 
-def test_large_orders_counted_without_their_pairs(spark):
+def test_pairs_of_large_orders_are_counted_once(spark):
     # Made-up orders: many small baskets, and six large ones over the same products.
     lines = []
     line_id = 0
@@ -26,7 +26,7 @@ def test_large_orders_counted_without_their_pairs(spark):
     products_df = spark.createDataFrame([(p,) for p in range(1, 200)], "id long")
     lines_df = spark.createDataFrame(lines, "id long, quantity long, product_id long, order_id long")
     got = {(r.product_a, r.product_b): r.orders
-           for r in product_co_purchase(order_df, lines_df, products_df, 5, max_basket=10).collect()}
+           for r in product_co_purchase(order_df, lines_df, products_df, 5, block=4).collect()}
     counts = {}
     for items in baskets.values():
         for a, b in combinations(sorted(set(items)), 2):
