@@ -26,7 +26,9 @@ from marketlane.session import fixed
 
 _TEXTS_AT_ONCE = 2048
 #: Shingles that one search task holds; larger groups are cut into blocks that meet in pairs.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 21
+#: Groups of several blocks are listed to every task up to this many, and joined by a shuffle beyond.
+_LISTED_GROUPS = 100_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -160,11 +162,11 @@ def search_links(sets: list[np.ndarray], groups: np.ndarray, threshold: float) -
     sizes = np.array([len(s) for s in sets])
     ends = np.concatenate([[0], np.cumsum(sizes)])
     _, token, count = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-    rank = np.empty(len(count), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    rank = np.empty(len(count), np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count), dtype=np.int32)
     token = rank[token]  # rare shingles first: a set's short lists are its first ones
     sets = [np.sort(token[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    postings = np.repeat(np.arange(len(sets)), sizes)[np.argsort(token, kind="stable")]
+    postings = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(token, kind="stable")]
     starts = np.concatenate([[0], np.cumsum(np.sort(count, kind="stable"))])
     part = np.arange(len(sets))
     members = {i: [i] for i in range(len(sets))}
@@ -243,11 +245,15 @@ def link_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> D
     copies = grouped.select("component", F.sha2("shingles", 256).alias("same"), F.col("doc_id").alias("a")).join(
         distinct.select("component", "same", F.col("doc_id").alias("b")), ["component", "same"]
     ).select("a", "b").filter("a != b")
-    blocks = distinct.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks"))
+    sizes = grouped.select("component", F.sha2("shingles", 256).alias("same"), "n_shingles").distinct()
+    blocks = F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks")
+    large = fixed(sizes.groupBy("component").agg(blocks).filter("blocks > 1"))
+    if large.count() <= _LISTED_GROUPS:
+        large = F.broadcast(large)  # so the shingles are not shuffled for the few groups that it holds
     total = grouped.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * total // _BLOCK + 1)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = distinct.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    placed = distinct.join(large, "component", "left").fillna(1, ["blocks"]).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     key = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(
         F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
     )

@@ -21,8 +21,10 @@ def test_links_match_all_pairs(spark, words, threshold):
     assert len(found) == len(rows) and {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
-def test_groups_cut_into_blocks_keep_their_links(spark, monkeypatch):
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_groups_cut_into_blocks_keep_their_links(spark, monkeypatch, listed):
     monkeypatch.setattr(shingle_join, "_BLOCK", 300)
+    monkeypatch.setattr(shingle_join, "_LISTED_GROUPS", listed)
     words = corpus.prose("en", 100, 3).split()
     rows = [(i, " ".join(words[:i] + ["other"] + words[i + 1 :])) for i in range(30)]
     found = shingle_join.link_documents(corpus.documents(spark, rows), 3, 0.9).collect()
