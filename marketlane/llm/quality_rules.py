@@ -104,11 +104,11 @@ aggregate(sequence(1, {rounds}), {start}, (p, _) -> element_at(transform(array(
 ), s -> struct(
     ln(least(0.95D, greatest(0.5D, s.good / s.rows)) / (1 - least(0.95D, greatest(0.5D, s.good / s.rows)))) as prior,
     transform(transform(s.each, e -> struct(
-        least(0.999D, greatest(0.995D, coalesce(try_divide(e.yes, e.yes_of), 0.995D))) as good,
-        least(0.7D, greatest(0.2D, coalesce(try_divide(e.no, e.no_of), 0.2D))) as bad
+        least(0.9999D, greatest(0.999D, coalesce(try_divide(e.yes, e.yes_of), 0.999D))) as good,
+        least(0.35D, greatest(0.2D, coalesce(try_divide(e.no, e.no_of), 0.2D))) as bad
     )), r -> struct(ln(r.good / (1 - r.bad)) as good, ln((1 - r.good) / r.bad) as bad)) as weights)), 1))
 """
-_START = VoteModel(math.log(9), tuple((math.log(0.995 / 0.7), math.log(0.005 / 0.3)) for _ in RULES))
+_START = VoteModel(math.log(9), tuple((math.log(0.999 / 0.7), math.log(0.001 / 0.3)) for _ in RULES))
 
 
 def fit(measured: DataFrame, m: str, rounds: int = 12) -> VoteModel:
@@ -116,10 +116,11 @@ def fit(measured: DataFrame, m: str, rounds: int = 12) -> VoteModel:
 
     Rows are first counted by their votes, of which there are at most
     ``3 ** len(RULES)`` = 729 combinations; those counts then fit one row. A
-    rule calls good for 99.5 to 99.9 % of the good texts that it votes on, as
-    only extreme values count as bad, and bad for 20 to 70 % of the bad ones,
-    as a bad text breaks few rules. These limits also keep the two kinds of
-    texts from changing places.
+    rule calls good for 99.9 to 99.99 % of the good texts that it votes on, as
+    only extreme values count as bad, and bad for 20 to 35 % of the bad ones,
+    as a bad text breaks few rules. Within these limits one bad vote outweighs
+    the highest prior and good votes of all other rules, so a text is rejected
+    for the same fault however rare or common that fault is in the corpus.
     """
     counts = measured.groupBy(F.array(*votes(m)).alias("v")).agg(F.count(F.lit(1)).cast("double").alias("n"))
     weights = ", ".join(f"struct({good}D as good, {bad}D as bad)" for good, bad in _START.weights)

@@ -41,6 +41,14 @@ def test_measures_match_a_plain_count_and_bad_texts_go(spark):
     assert all(r.kept == (r.doc_id < 200) for r in found if r.doc_id >= 100)
 
 
+@pytest.mark.parametrize("share", [0.001, 0.01, 0.044, 0.1])
+def test_texts_full_of_symbols_go_however_rare_they_are(spark, share):
+    symbols, ids = corpus.prose("en", 60, 1).replace(" ", " # "), F.col("id")
+    text = F.when(ids < 4000 * share, symbols).when(ids >= 3800, "THE SAME LINE AGAIN\n" * 20).otherwise(corpus.prose("en", 60, 2))
+    found = quality_rules.quality_verdicts(spark.range(4000).select(ids.alias("doc_id"), text.alias("text")))
+    assert [r.doc_id for r in found.filter("kept").select("doc_id").orderBy("doc_id").collect()] == list(range(int(4000 * share), 3800))
+
+
 def test_raking_reaches_reachable_targets():
     tokens = np.random.default_rng(0).integers(500, 900, (3, 2)).astype(float)
     targets = [np.array([0.4, 0.3, 0.3]), np.array([0.6, 0.4])]
