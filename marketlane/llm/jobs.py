@@ -12,7 +12,7 @@ from marketlane.session import fixed, scratch_path
 
 #: Top-level and site rules for crawled pages.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: The largest source down to a quarter; English half, the other languages alike.
+#: The largest source down to a quarter; of these four languages English half, the others alike. Further languages keep their share.
 MIXTURE = mixing.Targets(source={"src0": 0.25}, lang={"en": 0.49, "de": 0.17, "fr": 0.17, "es": 0.17})
 
 

@@ -42,6 +42,8 @@ def topic_centres(texts: Sequence[str], topics: int, rounds: int = 10) -> np.nda
 class Targets:
     """Shares of the tokens by value of each column; values that are not named share what remains.
 
+    Where the named shares leave nothing, they are proportions among the named
+    values, and all others, null included, keep their present share of the tokens.
     ``keep`` is the share of all tokens to keep. ``topics`` is the number of
     topics; their targets are the roots of their present shares, scaled to one,
     so that small topics gain and large ones lose.
@@ -122,11 +124,18 @@ def keep_chances(measured: DataFrame, targets: Targets) -> DataFrame:
     for place, cell in zip(at, cells, strict=True):
         tokens[place] = cell["n"]
 
-    def shares(given: Mapping[str, float]) -> np.ndarray:
-        return np.array([*given.values(), max(0.0, 1 - sum(given.values()))])
+    def shares(given: Mapping[str, float], present: np.ndarray) -> np.ndarray:
+        named = np.array(list(given.values()), float)
+        rest = 1 - named.sum()
+        if rest < 1e-9:
+            rest = present[-1] / max(present.sum(), 1)
+            named *= (1 - rest) / named.sum()
+        return np.array([*named, rest])
 
     topics = np.sqrt(tokens.sum(axis=(0, 1)))
-    by_axis = [shares(targets.source), shares(targets.lang), topics / max(topics.sum(), 1)]
+    by_axis = [
+        shares(targets.source, tokens.sum(axis=(1, 2))), shares(targets.lang, tokens.sum(axis=(0, 2))), topics / max(topics.sum(), 1)
+    ]
     kept = rake(tokens, by_axis, targets.keep)
     chance = np.divide(kept, tokens, out=np.full_like(kept, targets.keep), where=tokens > 0)
     rows = [(*cell[:3], float(chance[place])) for place, cell in zip(at, cells, strict=True)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlane.llm import language_id, mixing, quality_knn, quality_rules
+from marketlane.llm.jobs import MIXTURE
 from tests.llm import corpus
 
 
@@ -67,6 +68,16 @@ def test_mixture_decides_every_document_once(spark):
     assert all(r._tokens == len(corpus.words_of(r.text)) for r in found)
 
 
+def test_unnamed_and_missing_languages_keep_a_chance(spark):
+    langs = ["en", "de", "fr", "es", "it", None]
+    rows = [(i, corpus.prose("en", 50, i), langs[i % 6], f"src{i % 4}") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("n_chars", F.length("text"))
+    measured = mixing.described(docs, MIXTURE, ["doc_id", "lang"])
+    found = mixing.with_choice(measured, mixing.keep_chances(measured, MIXTURE)).collect()
+    assert len(found) == len(rows) and all(r.chance > 0 for r in found)
+    assert {r.lang for r in found if r.chosen} == set(langs)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = corpus.documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
