@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 _CACHED_WORDS = 1_200_000
 _TEXTS_AT_ONCE = 4096
+#: Special tokens begin so. They are matched before the tokenizer lowers the case, so only their exact spelling counts.
+_SPECIAL = "<|"
 
 
 class WordIds:
@@ -30,7 +32,7 @@ class WordIds:
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new lower-case words. A stop or comma after a letter is a token of its own, so the word before it is kept once."""
+        """Encode new words. A stop or comma after a letter is a token of its own, so the word before it is kept once."""
         known = self._known
         ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
         new = list({w for w in [*words, ".", ","] if w not in known}.difference(ended).union(w[:-1] for w in ended if w[:-1] not in known))
@@ -42,8 +44,12 @@ class WordIds:
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; null reads as empty."""
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(at, _TEXTS_AT_ONCE).fill_null("")))
-            words = split.flatten().dictionary_encode()
+            part = texts.slice(at, _TEXTS_AT_ONCE).fill_null("")
+            split = pc.ascii_split_whitespace(part)
+            words = pc.ascii_lower(split.flatten())
+            if pc.any(pc.match_substring(part, _SPECIAL)).as_py():
+                words = pc.if_else(pc.match_substring(words, _SPECIAL), split.flatten(), words)
+            words = words.dictionary_encode()
             distinct = words.dictionary.to_pylist()
             if len(self._known) > _CACHED_WORDS:
                 self._known = {"": b""}

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlane.llm import packing, token_blocks, token_files
-from marketlane.llm.tokens import default_vocabulary
+from marketlane.llm.tokens import default_vocabulary, word_ids
 from marketlane.session import scratch_path
 from tests.llm import corpus
 
@@ -30,6 +31,13 @@ def _ids(text, end):
     return np.array([*whole, end], "<u4").tobytes()
 
 
+def test_special_tokens_count_only_in_their_exact_spelling():
+    # Made up for the test.
+    texts = ["A <|EndOfText|> B", "A <|endoftext|> B", "x<|ENDOFTEXT|>,Word <|StartOfText|>.", "Word<|endoftext|>WORD. <|", None, "Plain Words."]
+    found = list(word_ids(default_vocabulary()).encode(pa.array(texts)))
+    assert [ids + (2).to_bytes(4, "little") for ids in found] == [_ids(text, 2) for text in texts]
+
+
 def test_files_hold_whole_texts_in_order(spark):
     rows = corpus.odd_texts()
     path = scratch_path(spark, "test-files")
