@@ -2,8 +2,10 @@
 
 1. Every text becomes a set of shingle hashes. The hashes are dealt into
    segments, more of them than a linked text can differ in (up to a chance below
-   one in a million), so linked texts have an equal segment. Texts that share
-   one are grouped, without comparing anything.
+   one in a million), so linked texts have an equal segment. Small sets would
+   leave too many segments empty for that; of these, the smallest hashes are
+   taken, as many as it needs for linked texts to have one in common. Texts that
+   share a segment or such a hash are grouped, without comparing anything.
 2. Within groups, an inverted index finds the texts that reach the required
    overlap: short lists are merged, long ones probed (DivideSkip).
 """
@@ -29,6 +31,8 @@ _TEXTS_AT_ONCE = 2048
 _BLOCK = 1 << 21
 #: Groups of several blocks are listed to every task up to this many, and joined by a shuffle beyond.
 _LISTED_GROUPS = 100_000
+#: Sets up to this size, and those that can link with them, are grouped by their smallest hashes.
+_SMALL = 32
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -85,14 +89,22 @@ def _classes(threshold: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_hashes(sets: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(owner, hash) of every non-empty segment of every set, dealt for its own size class and the one below."""
+    """(owner, hash) of what groups the sets, which are sorted: linked sets have a hash in common.
+
+    Large sets give every non-empty segment, dealt for their own size class and
+    the one below. A small set must share ``threshold`` of its shingles with a
+    linked one, so the smallest that both have is among its first ones.
+    """
     lows, segments = _classes(threshold)
     sizes = np.diff(offsets)
     own = np.searchsorted(lows, sizes, side="right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    found = []
+    large = int(np.searchsorted(lows, _SMALL, side="right"))
+    firsts = np.where(own <= large, sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1, 0)
+    taken = np.arange(len(sets)) - offsets[owner] < firsts[owner]
+    found = [(owner[taken], _mixed(sets[taken] ^ _A))]
     for level in (own, own - 1):
-        count = np.where((level >= 0) & (sizes > 0), segments[np.maximum(level, 0)], 0)
+        count = np.where(level >= large, segments[np.maximum(level, 0)], 0)
         first = np.cumsum(count) - count
         usable = count[owner] > 0
         which = owner[usable]
@@ -198,6 +210,10 @@ def search_links(sets: list[np.ndarray], groups: np.ndarray, threshold: float) -
         if sizes[x] and len(members[part[x]]) == 1:
             searched[x] = True
             search(x)
+    groups = groups.copy()
+    for x in range(len(sets)):
+        if groups[x] != groups[part[x]]:  # a link between two groups makes them one
+            groups[groups == groups[x]] = groups[part[x]]
     largest: dict[int, int] = {}
     for p, own in members.items():
         group = groups[p]

@@ -21,6 +21,24 @@ def test_links_match_all_pairs(spark, words, threshold):
     assert len(found) == len(rows) and {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+@pytest.mark.parametrize(("common", "only_a", "only_b"), [(5, 0, 1), (9, 1, 1), (12, 0, 3), (32, 4, 4)])
+def test_small_linked_sets_always_meet(common, only_a, only_b):
+    rng = np.random.default_rng(0)
+    pairs = rng.integers(0, 2**64, (20_000, common + only_a + only_b), np.uint64)
+    sets = [np.sort(s) for p in pairs for s in (p[: common + only_a], np.concatenate([p[:common], p[common + only_a :]]))]
+    owner, hashes = shingle_join.segment_hashes(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), 0.8)
+    found = np.unique(np.stack([hashes, owner.astype(np.uint64)]), axis=1)
+    met = (found[0, 1:] == found[0, :-1]) & (found[1, 1:] // 2 == found[1, :-1] // 2)
+    assert len(np.unique(found[1, 1:][met] // 2)) == len(pairs)
+
+
+def test_links_between_groups_join_them():
+    base = np.arange(40, dtype=np.uint64)
+    sets = [base, base[1:], base[:-1], base + np.uint64(100), base[1:] + np.uint64(100)]
+    part = shingle_join.search_links(sets, np.array([7, 7, 8, 9, 9]), 0.8)
+    assert part[0] == part[1] == part[2] != part[3] == part[4]
+
+
 @pytest.mark.parametrize("listed", [0, 1000])
 def test_groups_cut_into_blocks_keep_their_links(spark, monkeypatch, listed):
     monkeypatch.setattr(shingle_join, "_BLOCK", 300)
