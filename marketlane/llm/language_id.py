@@ -21,6 +21,9 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[48:58] = 48
 _FOLD[9:14] = 32
+_LETTERS = np.isin(np.arange(256), [32, *range(97, 123), *range(128, 256)])
+#: A text with a smaller share of common letter sequences than this is in none of the languages learned.
+LEAST_FAMILIAR = 0.6
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,21 +44,52 @@ def _cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return rows
 
 
+def _triples(rows: np.ndarray) -> np.ndarray:
+    """Each three neighbouring bytes of a row as one number."""
+    rows = rows.astype(np.int32)
+    return rows[:, :-2] << 16 | rows[:, 1:-1] << 8 | rows[:, 2:]
+
+
+def _common_triples(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Byte triples that occur in a fiftieth or more of the texts; ``owner`` is the text of each window."""
+    in_text = np.unique(_triples(rows) + (owner[:, None].astype(np.int64) << 24))
+    triples, texts = np.unique(in_text & 0xFFFFFF, return_counts=True)
+    return triples[50 * texts >= len(np.unique(owner))]
+
+
 @dataclass
 class ByteNetwork:
     """One filter bank per width over one-hot bytes, max pooling over the window, then softmax.
 
     ``banks[i][j]`` holds what byte b at offset j adds to each filter of width
-    ``WIDTHS[i]``, so a convolution is a sum of table rows.
+    ``WIDTHS[i]``, so a convolution is a sum of table rows. The network always
+    names one of its labels; ``common``, the byte triples usual in any of the
+    languages, tells the texts that are in none of them.
     """
 
     labels: list[str]
     banks: list[np.ndarray]
     dense: np.ndarray
     bias: np.ndarray
+    common: np.ndarray
 
     def __post_init__(self) -> None:
-        self._pairs = None
+        self._pairs = self._kinds = None
+
+    def familiar(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Share of each text's triples of letters and spaces that are common; 0 without any."""
+        if self._kinds is None:  # 0 for triples that do not count, 1 for rare and 2 for common ones
+            self._kinds = (_LETTERS[:, None, None] & _LETTERS[:, None] & _LETTERS).astype(np.uint8).ravel()
+            self._kinds[self.common] *= 2
+        starts, lengths, owner = _windows(data, offsets)
+        counted, common = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+        for at in range(0, len(starts), _CHUNK):
+            part = slice(at, at + _CHUNK)
+            kinds = self._kinds.take(_triples(_cut(data, starts[part], lengths[part])))
+            kinds[np.arange(WINDOW - 2) >= lengths[part, None]] = 0
+            np.add.at(counted, owner[part], (kinds > 0).sum(1))
+            np.add.at(common, owner[part], (kinds == 2).sum(1))
+        return common / np.maximum(counted, 1)
 
     def _pooled(self, rows: np.ndarray) -> np.ndarray:
         """Filter maxima of each window; neighbouring bytes share one look-up in a table of byte pairs."""
@@ -136,7 +170,8 @@ def train(examples: Sequence[tuple[str, str]], filters: int = 8, steps: int = 90
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
             weight -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    return ByteNetwork(labels, banks, dense, bias)
+    common = np.unique(np.concatenate([_common_triples(rows[of], owner[of]) for of in of_label]))
+    return ByteNetwork(labels, banks, dense, bias, common)
 
 
 def fit(docs: DataFrame, learn_from: Column, per_language: int = 500, excerpt: int = 2048) -> ByteNetwork | None:
@@ -148,9 +183,9 @@ def fit(docs: DataFrame, learn_from: Column, per_language: int = 500, excerpt: i
 def identify(docs: DataFrame, model: ByteNetwork | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score`` for every row of ``docs``.
 
-    Whole texts are read, in windows. A text that is null or has no letter,
-    and every text when there was nothing to learn from, gets ``und`` with
-    score 0. Repeated rows are answered each; other columns are ignored.
+    Whole texts are read, in windows. A text that is null, has no letter or is
+    in none of the languages learned, and every text when there was nothing to
+    learn from, gets ``und`` with score 0. Repeated rows are answered each; other columns are ignored.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(*keep, F.when(has_letter, F.col("text")).alias("_letters_text"))
@@ -164,6 +199,7 @@ def identify(docs: DataFrame, model: ByteNetwork | None, keep: Sequence[str] = (
                 names, scores = np.full(len(texts), UNKNOWN), np.zeros(len(texts))
             else:
                 chances = model.probabilities(*text_bytes(texts))
+                known &= model.familiar(*text_bytes(texts)) >= LEAST_FAMILIAR
                 names = np.where(known, np.array(model.labels)[chances.argmax(1)], UNKNOWN)
                 scores = np.where(known, chances.max(1).clip(0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(

@@ -1,5 +1,7 @@
 """Language ID, quality scores and rules, mixing: against plain versions, held-out rows and odd rows."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,15 @@ def test_network_names_the_language_of_unseen_texts(spark):
     assert next(r.lang_pred for r in found if r.doc_id == 6) == "de"
 
 
+def test_texts_in_no_known_language_stay_unnamed(spark):
+    model = language_id.train([(corpus.prose(lang, 60, i), lang) for lang in ("en", "de", "fr") for i in range(40)], steps=150)
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Все люди рождаются свободными и равными.", "人人生而自由,在尊严和权利上一律平等。"]
+    foreign.append(hashlib.sha512(b"made up for the test").hexdigest())
+    rows = [*enumerate(foreign), *((20 + i, corpus.prose(["en", "de", "fr"][i % 3], 60, 500 + i)) for i in range(30))]
+    found = language_id.identify(corpus.documents(spark, rows), model).collect()
+    assert all((r.lang_pred, r.score) == ("und", 0) if r.doc_id < 20 else r.lang_pred == ["en", "de", "fr"][(r.doc_id - 20) % 3] for r in found)
+
+
 def test_neighbours_tell_symbols_from_prose(spark):
     good = [(corpus.prose("en", 80, i), 1) for i in range(60)]
     bad = [(corpus.prose("en", 80, i).replace(" ", "$$ %% "), 0) for i in range(60, 90)]
