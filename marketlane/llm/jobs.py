@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm import language_id, mixing, packing, quality_knn, quality_rules, shingle_join, token_files, url_filter, vector_search
+from marketlane.llm import hard_negatives, language_id, mixing, packing, quality_knn, quality_rules, shingle_join, token_counts, token_files, url_filter, vector_search, whitening
 from marketlane.llm.textbatch import held_out
-from marketlane.llm.tokens import default_vocabulary
+from marketlane.llm.tokens import default_vocabulary, vocabulary
 from marketlane.session import fixed, scratch_path
 
 #: Top-level and site rules for crawled pages.
@@ -80,3 +80,39 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
     return shingle_join.link_documents(_table(spark, tables_dir, "documents"), words=3, threshold=0.9)
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, in steps of 1/64, with how well the whole result is whitened.
+
+    A row whose steps do not fit in 64 bits is left out; a ``deviation`` that does not fit is null.
+    """
+    table = _table(spark, tables_dir, "embeddings").filter(whitening.is_usable("embedding"))
+    steps = table.select("vec_id", F.transform("embedding", lambda c: F.try_add(F.floor(64 * c.cast("double")), F.lit(1_000_000))).alias("steps"))
+    model = whitening.fit(steps, "steps", most=32)
+    sums = F.array(*[F.lit(total) for total in model.sums]).cast("array<bigint>")
+    away = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(F.lit(model.rows), x), total))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    white = whitening.whiten(steps.withColumn("deviation", deviation), "steps", model, ["vec_id", "deviation"])
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("_place", "whitened")).select(
+        "vec_id", (F.col("_place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("_place")).alias("explained"), F.lit(whitening.identity_error(steps, "steps", model)).alias("identity_error"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of another label that lie close to every fiftieth vector, in steps of 1/256.
+
+    Every seventh vector gets the next label, as if it were labelled wrongly.
+    """
+    table = _table(spark, tables_dir, "embeddings").filter(whitening.is_usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return hard_negatives.mine(table.select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector")), F.col("id") % 50 == 0)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it has more than 512 tokens."""
+    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

@@ -73,6 +73,11 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def vocabulary(name: str) -> str:
+    """The vocabulary file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary() -> str:
-    """``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return vocabulary("word_bpe_49k.json")
