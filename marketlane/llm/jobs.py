@@ -44,7 +44,7 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its cell, words, chance to be kept and whether it is, for the target mixture."""
     docs = _table(spark, tables_dir, "documents")
-    measured = fixed(mixing.described(docs, MIXTURE, ["doc_id"]))
+    measured = mixing.with_topics(fixed(mixing.described(docs, MIXTURE, ["doc_id"])), MIXTURE)
     return mixing.with_choice(measured, mixing.keep_chances(measured, MIXTURE)).select(
         "doc_id", F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"),
         F.col("_tokens").alias("n_words"), "chance", "chosen",
@@ -62,7 +62,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from those not held out."""
     docs = _table(spark, tables_dir, "documents")
     model = language_id.fit(docs, ~held_out(F.col("doc_id")))
-    return language_id.identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return language_id.identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "familiar")
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

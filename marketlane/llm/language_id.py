@@ -174,37 +174,37 @@ def train(examples: Sequence[tuple[str, str]], filters: int = 8, steps: int = 90
     return ByteNetwork(labels, banks, dense, bias, common)
 
 
-def fit(docs: DataFrame, learn_from: Column, per_language: int = 500, excerpt: int = 2048) -> ByteNetwork | None:
-    """Train on at most ``2 * per_language`` documents of each language among the rows where ``learn_from`` holds."""
-    rows = docs.filter(learn_from).select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("label"))
-    return train(labelled_sample(rows, per_language, excerpt))
+def fit(docs: DataFrame, learn_from: Column, per_language: int = 500) -> ByteNetwork | None:
+    """Train on the whole texts of at most ``2 * per_language`` documents a language among the rows where ``learn_from`` holds."""
+    rows = docs.filter(learn_from & F.col("text").isNotNull()).select(F.col("doc_id").alias("key"), F.col("lang").alias("label"), "text")
+    return train([(row["text"], row["label"]) for row in labelled_sample(rows, per_language).collect()])
 
 
 def identify(docs: DataFrame, model: ByteNetwork | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` with ``lang_pred`` and ``score`` for every row of ``docs``.
+    """The columns ``keep`` with ``lang_pred``, ``score`` and ``familiar`` for every row of ``docs``.
 
-    Whole texts are read, in windows. A text that is null, has no letter or is
-    in none of the languages learned, and every text when there was nothing to
-    learn from, gets ``und`` with score 0. Repeated rows are answered each; other columns are ignored.
+    Whole texts are read, in windows. A text that is null or has no letter, and
+    every text when there was nothing to learn from, gets ``und`` with score 0.
+    ``familiar`` is the share of a text's letter sequences that are common in
+    the languages learned: below ``LEAST_FAMILIAR`` it is probably in none of
+    them. Repeated rows are answered each; other columns are ignored.
     """
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*keep, F.when(has_letter, F.col("text")).alias("_letters_text"))
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
+    sent = list(dict.fromkeys([*keep, "text"]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep))
-            known = ~np.asarray(texts.is_null()) & (model is not None)
+            texts, known = batch.column(sent.index("text")), batch.column(len(sent)).to_numpy(zero_copy_only=False)
             if model is None or not len(texts):
-                names, scores = np.full(len(texts), UNKNOWN), np.zeros(len(texts))
+                names, scores, familiar = np.full(len(texts), UNKNOWN), np.zeros(len(texts)), np.zeros(len(texts))
             else:
-                chances = model.probabilities(*text_bytes(texts))
-                known &= model.familiar(*text_bytes(texts)) >= LEAST_FAMILIAR
+                chances, familiar = model.probabilities(*text_bytes(texts)), model.familiar(*text_bytes(texts))
                 names = np.where(known, np.array(model.labels)[chances.argmax(1)], UNKNOWN)
                 scores = np.where(known, chances.max(1).clip(0, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(keep)], pa.array(names.tolist(), pa.string()), pa.array(scores)],
-                names=[*keep, "lang_pred", "score"],
+                [*batch.columns[: len(keep)], pa.array(names.tolist(), pa.string()), pa.array(scores), pa.array(familiar)],
+                names=[*keep, "lang_pred", "score", "familiar"],
             )
 
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return docs.select(*sent, has_letter).mapInArrow(predict, f"{schema}, lang_pred string, score double, familiar double")

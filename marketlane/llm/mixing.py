@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.llm.textbatch import labelled_sample, text_bytes
+from marketlane.llm.textbatch import SUMS, line_sums, matrix, text_bytes
 
 OTHER = "other"
-_TERMS = 4096
+_TERMS = 128
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -27,17 +27,6 @@ def _term_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(out / np.maximum(out.sum(1, keepdims=True), 1))
 
 
-def topic_centres(texts: Sequence[str], topics: int, rounds: int = 10) -> np.ndarray:
-    """Centres of ``topics`` groups of alike texts, by k-means; fewer if there are fewer texts."""
-    rows = _term_shares(*text_bytes(pa.array(texts, pa.string())))
-    centres = rows[: min(topics, len(rows))]
-    for _ in range(rounds if len(rows) else 0):
-        nearest = (rows @ centres.T).argmax(1)
-        centres = np.stack([rows[nearest == k].mean(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return centres
-
-
 @dataclass(frozen=True)
 class Targets:
     """Shares of the tokens by value of each column; values that are not named share what remains.
@@ -56,20 +45,15 @@ class Targets:
 
 
 def described(docs: DataFrame, targets: Targets, extra: Sequence[str] = ()) -> DataFrame:
-    """``extra`` columns of ``docs`` with the cell of each document, its words (``_tokens``) and its place in [0, 1).
+    """``extra`` columns of ``docs`` with each document's source and language, words (``_tokens``), byte pairs and place in [0, 1).
 
-    Topics come from k-means over about 2,000 texts; every document gets the
-    nearest centre of its whole text. Documents without text have topic 0 and no tokens.
+    Whole texts count; documents without text have no tokens. ``with_topics``
+    and later steps read the result several times, so it should be stored.
     """
-    sample = labelled_sample(docs.select(F.xxhash64("doc_id", "n_chars").alias("key"), "text", F.lit(0).alias("label")), 2000, 4096)
-    centres = topic_centres([text for text, _ in sample], targets.topics)
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("_text"))
-            topics = np.zeros(len(batch), np.int32)
-            for at in range(0, len(topics) if len(centres) else 0, 512):
-                topics[at : at + 512] = (_term_shares(data, offsets[at : at + 513]) @ centres.T).argmax(1)
+            terms = pa.array(list(_term_shares(data, offsets)), pa.list_(pa.float32()))
             space = _SPACES[data]
             starts = ~space
             starts[1:] &= space[:-1]
@@ -77,8 +61,8 @@ def described(docs: DataFrame, targets: Targets, extra: Sequence[str] = ()) -> D
             words = np.concatenate([[0], np.cumsum(starts)])
             kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "_text"]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(topics), pa.array(words[offsets[1:]] - words[offsets[:-1]])],
-                names=[*(n for n in batch.schema.names if n != "_text"), "_topic", "_tokens"],
+                [*kept, terms, pa.array(words[offsets[1:]] - words[offsets[:-1]])],
+                names=[*(n for n in batch.schema.names if n != "_text"), "_terms", "_tokens"],
             )
 
     def named(column: str, shares: Mapping[str, float]) -> Column:
@@ -91,7 +75,42 @@ def described(docs: DataFrame, targets: Targets, extra: Sequence[str] = ()) -> D
         F.col("text").alias("_text"),
     )
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    return rows.mapInArrow(measure, f"{schema}, _topic int, _tokens long")
+    return rows.mapInArrow(measure, f"{schema}, _terms array<float>, _tokens long")
+
+
+def topic_centres(measured: DataFrame, topics: int, rounds: int = 10) -> np.ndarray:
+    """Centres of ``topics`` groups of alike texts, by k-means over all rows of ``measured``; fewer if there are fewer texts.
+
+    The texts with the lowest places are the first centres. In each round every
+    task adds up its own texts by centre.
+    """
+    texts = measured.filter("_tokens > 0").select("_terms")
+    first = measured.filter("_tokens > 0").groupBy("_terms").agg(F.min("_place").alias("place")).orderBy("place", "_terms").limit(topics)
+    centres = np.array([row["_terms"] for row in first.collect()])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(centres)
+        for batch in batches:
+            rows = matrix(batch.column(0))
+            np.add.at(total, (rows @ centres.T).argmax(1), rows)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total))], names=["line", "sums"])
+
+    for _ in range(rounds if len(centres) else 0):
+        sums = line_sums(texts.mapInArrow(add_up, SUMS))
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-9), centres)
+    return centres
+
+
+def with_topics(measured: DataFrame, targets: Targets) -> DataFrame:
+    """Add ``_topic``, the nearest of the corpus's topic centres; 0 for documents without text."""
+    centres = topic_centres(measured, targets.topics)
+    if not len(centres):
+        return measured.withColumn("_topic", F.lit(0))
+    nearness = lambda centre: F.aggregate(F.zip_with("_terms", centre, lambda x, c: x * c), F.lit(0.0), lambda total, x: total + x)
+    given = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in centres])
+    best = F.array_max(F.transform(given, lambda centre, i: F.struct(nearness(centre).alias("near"), (-i).alias("place"))))
+    return measured.withColumn("_topic", F.when(F.col("_tokens") > 0, -best["place"]).otherwise(0))
 
 
 def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], keep: float, rounds: int = 50) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,12 +66,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def train(examples: Sequence[tuple[str, int]], dimensions: int = 48, neighbours: int = 9) -> NeighbourVote | None:
-    """Latent-semantic vectors of (text, 1 or 0) pairs; None without examples."""
-    if not examples:
+def train(terms: np.ndarray, good: np.ndarray, dimensions: int = 48, neighbours: int = 9) -> NeighbourVote | None:
+    """Latent-semantic vectors of texts with the term weights ``terms``; ``good`` is 1 or 0 for each. None without texts."""
+    if not len(terms):
         return None
-    terms = term_weights(*text_bytes(pa.array([text for text, _ in examples])))
-    good = np.array([float(label) for _, label in examples])
     # Singular vectors of the weights, from the smaller of the two Gram matrices.
     values, left = np.linalg.eigh(terms @ terms.T)
     order = np.argsort(-values)[:dimensions]
@@ -82,11 +80,30 @@ def train(examples: Sequence[tuple[str, int]], dimensions: int = 48, neighbours:
     return NeighbourVote(projection, _unit(terms @ projection), good, float(good.mean()), neighbours)
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1200, excerpt: int = 4096) -> NeighbourVote | None:
-    """Learn from at most ``2 * per_label`` documents of each ``labels.quality`` where ``learn_from`` holds."""
+def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1200) -> NeighbourVote | None:
+    """Learn from the whole texts of at most ``2 * per_label`` documents of each ``labels.quality`` where ``learn_from`` holds.
+
+    The documents are chosen from the labels alone; only their texts are then
+    looked up, and only their term weights leave the tasks.
+    """
     known = labels.filter(learn_from & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "key")
-    return train(labelled_sample(rows, per_label, excerpt))
+    chosen = labelled_sample(known.withColumnRenamed("doc_id", "key"), per_label)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch.column(0)), _BLOCK):
+                terms = term_weights(*text_bytes(batch.column(2).slice(at, _BLOCK)))
+                used = [np.flatnonzero(row) for row in terms]
+                columns = [pa.array(used), pa.array([row[u] for row, u in zip(terms, used, strict=True)])]
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, _BLOCK) for c in batch.columns[:2]), *columns], names=["key", "label", "used", "weights"])
+
+    texts = docs.select(F.col("doc_id").alias("key"), "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "key")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    rows = texts.select("key", "label", "text").mapInArrow(weigh, f"key {key}, label int, used array<long>, weights array<float>").collect()
+    terms = np.zeros((len(rows), _TERMS), np.float32)
+    for row, weights in zip(sorted(rows), terms, strict=True):
+        weights[row["used"]] = row["weights"]
+    return train(terms, np.array([float(row["label"]) for row in sorted(rows)]))
 
 
 def score(docs: DataFrame, model: NeighbourVote | None) -> DataFrame:

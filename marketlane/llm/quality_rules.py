@@ -40,15 +40,20 @@ element_at(transform(array(struct(
 )), 1)
 """
 
-#: Rule, measure, votes good up to, votes bad from; between the two it abstains.
+def _share(m: str, part: str, whole: str) -> Column:
+    return F.try_divide(F.col(f"{m}.{part}"), F.col(f"{m}.{whole}"))
+
+
+#: Rule, its measure, votes good up to, mildly bad from and severely bad from; between the first two it abstains.
 RULES = (
-    ("few_symbols", "n_symbols / n_words", 0.02, 0.2),
-    ("few_capitals", "n_capitals / word_chars", 0.15, 0.5),
-    ("few_repeated_lines", "greatest(n_dup_lines - 2, 0) / n_lines", 0.05, 0.3),
-    ("few_repeated_words", "n_repeat_words / n_words", 0.05, 0.3),
-    ("usual_word_length", "abs(word_chars / n_words - 6)", 2.5, 5.0),
-    ("enough_words", "10 / n_words", 0.5, 1.05),
+    ("few_symbols", lambda m: _share(m, "n_symbols", "n_words"), 0.02, 0.05, 0.2),
+    ("few_capitals", lambda m: _share(m, "n_capitals", "word_chars"), 0.15, 0.25, 0.5),
+    ("few_repeated_lines", lambda m: F.greatest(_share(m, "n_dup_lines", "n_lines") - F.try_divide(F.lit(2), F.col(f"{m}.n_lines")), F.lit(0)), 0.05, 0.1, 0.3),
+    ("few_repeated_words", lambda m: _share(m, "n_repeat_words", "n_words"), 0.05, 0.1, 0.3),
+    ("usual_word_length", lambda m: F.abs(_share(m, "word_chars", "n_words") - 6), 2.5, 3.5, 5.0),
+    ("enough_words", lambda m: F.try_divide(F.lit(10), F.col(f"{m}.n_words")), 0.5, 0.8, 1.05),
 )
+GOOD, MILD, SEVERE = 1, -1, -2
 
 
 def measures(text: str = "text") -> Column:
@@ -62,21 +67,20 @@ def base_failed(m: str) -> Column:
 
 
 def votes(m: str) -> list[Column]:
-    """1 (good), -1 (bad) or 0 (abstains) for each rule; a text without words gets only abstentions."""
-    out = []
-    for _, ratio, good, bad in RULES:
-        value = ratio
-        for name in ("n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words", "n_lines", "n_words", "word_chars"):
-            value = value.replace(name, f"{m}.{name}")
-        value = value.replace(f"/ {m}.n_words", f"/ nullif({m}.n_words, 0)").replace(
-            f"/ {m}.word_chars", f"/ nullif({m}.word_chars, 0)").replace(f"/ {m}.n_lines", f"/ nullif({m}.n_lines, 0)")
-        out.append(F.expr(f"case when {value} <= {good} then 1 when {value} >= {bad} then -1 else 0 end"))
-    return out
+    """``GOOD``, ``MILD``, ``SEVERE`` or 0 (abstains) for each rule; a text without words gets only abstentions."""
+    return [
+        F.when(measure(m) <= good, GOOD).when(measure(m) >= severe, SEVERE).when(measure(m) >= mild, MILD).otherwise(0)
+        for _, measure, good, mild, severe in RULES
+    ]
+
+
+#: What a severe vote adds to the log odds: more than the highest prior and the good votes of all other rules can.
+_SEVERE_WEIGHT = -20.0
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Log odds of a good text before any vote, and what each rule's good and bad vote add to them."""
+    """Log odds of a good text before any vote, and what each rule's good and mildly bad vote add to them."""
 
     prior: float
     weights: tuple[tuple[float, float], ...]
@@ -84,50 +88,54 @@ class VoteModel:
     def posterior(self, cast: list[Column]) -> Column:
         """Probability that a text with these votes is good."""
         odds = F.lit(self.prior)
-        for vote, (good, bad) in zip(cast, self.weights, strict=True):
-            odds = odds + F.when(vote == 1, good).when(vote == -1, bad).otherwise(0.0)
+        for vote, (good, mild) in zip(cast, self.weights, strict=True):
+            odds = odds + F.when(vote == GOOD, good).when(vote == MILD, mild).when(vote == SEVERE, _SEVERE_WEIGHT).otherwise(0.0)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-odds))
 
 
-#: Expectation-maximisation over ``seen``, an array of (v: votes, n: rows that cast them), all in one row.
-#: ``p`` holds the model. A round adds up, per rule, the rows with a right vote and with any vote, weighted by
-#: the probability ``g`` that they are good (``yes``, ``yes_of``) or bad (``no``, ``no_of``).
-_ROUNDS = """
-aggregate(sequence(1, {rounds}), {start}, (p, _) -> element_at(transform(array(
-    aggregate(
-        transform(seen, c -> struct(c.v as v, c.n as n, 1 / (1 + exp(-p.prior - aggregate(
-            zip_with(c.v, p.weights, (x, w) -> case x when 1 then w.good when -1 then w.bad else 0D end), 0D, (a, b) -> a + b))) as g)),
-        struct(0D as good, 0D as rows, array_repeat(struct(0D as yes, 0D as yes_of, 0D as no, 0D as no_of), {rules}) as each),
-        (s, c) -> struct(s.good + c.n * c.g as good, s.rows + c.n as rows, zip_with(s.each, c.v, (e, x) -> struct(
-            e.yes + if(x = 1, c.n * c.g, 0D) as yes, e.yes_of + if(x = 0, 0D, c.n * c.g) as yes_of,
-            e.no + if(x = -1, c.n * (1 - c.g), 0D) as no, e.no_of + if(x = 0, 0D, c.n * (1 - c.g)) as no_of)) as each))
-), s -> struct(
+#: Expectation: ``g``, the probability that the rows with votes ``c.v`` are good under the model ``p``.
+_CHANCE = f"""
+1 / (1 + exp(-p.prior - aggregate(zip_with(c.v, p.weights, (x, w) ->
+    case x when {GOOD} then w.good when {MILD} then w.mild when {SEVERE} then {_SEVERE_WEIGHT}D else 0D end), 0D, (a, b) -> a + b)))
+"""
+#: Rows with a good and with a mild vote on each rule, weighted by their chance to be good texts or bad ones.
+_COUNTS = f"""
+aggregate(
+    transform(seen, c -> struct(c.v as v, c.n as n, {_CHANCE} as g)),
+    struct(0D as good, 0D as rows, array_repeat(struct(0D as yes, 0D as mild, 0D as bad_yes, 0D as bad_mild), {len(RULES)}) as each),
+    (s, c) -> struct(s.good + c.n * c.g as good, s.rows + c.n as rows, zip_with(s.each, c.v, (e, x) -> struct(
+        e.yes + if(x = {GOOD}, c.n * c.g, 0D) as yes, e.mild + if(x = {MILD}, c.n * c.g, 0D) as mild,
+        e.bad_yes + if(x = {GOOD}, c.n * (1 - c.g), 0D) as bad_yes, e.bad_mild + if(x = {MILD}, c.n * (1 - c.g), 0D) as bad_mild)) as each))
+"""
+#: Maximisation: the share of good texts, and how much likelier each vote is on a good text than on a bad one.
+#: Ten imagined texts of each kind keep a rule that hardly votes near its first weights. A good vote always speaks for a
+#: text, as bad texts break more rules than others do; otherwise flawless texts could pass for either kind.
+_LEAST_GOOD = 0.3
+_MODEL = f"""
+struct(
     ln(least(0.95D, greatest(0.5D, s.good / s.rows)) / (1 - least(0.95D, greatest(0.5D, s.good / s.rows)))) as prior,
-    transform(transform(s.each, e -> struct(
-        least(0.9999D, greatest(0.999D, coalesce(try_divide(e.yes, e.yes_of), 0.999D))) as good,
-        least(0.35D, greatest(0.2D, coalesce(try_divide(e.no, e.no_of), 0.2D))) as bad
-    )), r -> struct(ln(r.good / (1 - r.bad)) as good, ln((1 - r.good) / r.bad) as bad)) as weights)), 1))
+    transform(s.each, e -> struct(
+        greatest({_LEAST_GOOD}D, ln((e.yes + 9.5D) / (e.yes + e.mild + 10) / ((e.bad_yes + 7) / (e.bad_yes + e.bad_mild + 10)))) as good,
+        ln((e.mild + 0.5D) / (e.yes + e.mild + 10) / ((e.bad_mild + 3) / (e.bad_yes + e.bad_mild + 10))) as mild)) as weights)
 """
-_START = VoteModel(math.log(9), tuple((math.log(0.999 / 0.7), math.log(0.001 / 0.3)) for _ in RULES))
+_START = VoteModel(math.log(9), tuple((math.log(0.95 / 0.7), math.log(0.05 / 0.3)) for _ in RULES))
 
 
 def fit(measured: DataFrame, m: str, rounds: int = 12) -> VoteModel:
-    """Estimate each rule's accuracy on good and on bad texts by expectation-maximisation over all rows.
+    """Estimate how far each rule's votes can be trusted by expectation-maximisation over all rows.
 
     Rows are first counted by their votes, of which there are at most
-    ``3 ** len(RULES)`` = 729 combinations; those counts then fit one row. A
-    rule calls good for 99.9 to 99.99 % of the good texts that it votes on, as
-    only extreme values count as bad, and bad for 20 to 35 % of the bad ones,
-    as a bad text breaks few rules. Within these limits one bad vote outweighs
-    the highest prior and good votes of all other rules, so a text is rejected
-    for the same fault however rare or common that fault is in the corpus.
+    ``4 ** len(RULES)`` = 4,096 combinations; those counts then fit one row. A
+    severe vote always rejects a text, however rare or common such texts are,
+    and so shows which texts are bad. What a mild vote weighs follows from how
+    often it falls on those and on the others.
     """
     counts = measured.groupBy(F.array(*votes(m)).alias("v")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    weights = ", ".join(f"struct({good}D as good, {bad}D as bad)" for good, bad in _START.weights)
+    weights = ", ".join(f"struct({good}D as good, {mild}D as mild)" for good, mild in _START.weights)
     start = f"struct({_START.prior}D as prior, array({weights}) as weights)"
-    fitted = F.expr(_ROUNDS.format(rounds=rounds, start=start, rules=len(RULES)))
+    fitted = F.expr(f"aggregate(sequence(1, {rounds}), {start}, (p, _) -> element_at(transform(array({_COUNTS}), s -> {_MODEL}), 1))")
     found = counts.agg(F.collect_list(F.struct("v", "n")).alias("seen")).filter("size(seen) > 0").select(fitted.alias("p")).first()
-    return VoteModel(found["p"]["prior"], tuple((w["good"], w["bad"]) for w in found["p"]["weights"])) if found else _START
+    return VoteModel(found["p"]["prior"], tuple((w["good"], w["mild"]) for w in found["p"]["weights"])) if found else _START
 
 
 def judge(measured: DataFrame, m: str, model: VoteModel) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,31 +30,44 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(rows: DataFrame, per_label: int, excerpt: int) -> list[tuple[str, object]]:
-    """About ``per_label`` (text, label) pairs of every label, as a list.
+def labelled_sample(rows: DataFrame, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of every label, at most twice as many for all labels together.
 
-    ``rows`` has ``key``, ``text`` and ``label``. Rows are chosen by a hash of
-    the key, so a run repeats. Of a text longer than ``excerpt`` characters
-    one stretch of that length, from a place that the hash chooses, is taken.
-    The list holds at most ``2 * per_label`` pairs a label, whatever the size
-    of the table; at most 1,000 labels, the most frequent ones, are learned.
+    ``rows`` has ``key`` and ``label``. Rows are chosen by a hash of the key, so
+    a run repeats; those without a label are never chosen.
     """
-    rows = rows.filter(F.col("label").isNotNull() & F.col("text").isNotNull())
-    counts = rows.groupBy("label").count().orderBy(F.col("count").desc(), "label").limit(1000).collect()
-    if not counts:
-        return []
+    rows = rows.filter(F.col("label").isNotNull())
+    counts = rows.groupBy("label").count().collect()
     place = F.pmod(F.xxhash64("key"), F.lit(1 << 30))
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("label") == row["label"], F.lit(per_label / row["count"])).otherwise(share)
-    start = place % F.greatest(F.lit(1), F.char_length("text") - excerpt + 1) + 1
-    chosen = (
-        rows.filter(place < share * (1 << 30))
-        .select(place.alias("place"), F.col("text").substr(start.cast("int"), F.lit(excerpt)).alias("text"), "label")
-        .orderBy("place", "text", "label")
-        .limit(2 * per_label * len(counts))
-    )
-    return [(row["text"], row["label"]) for row in chosen.collect()]
+    return rows.filter(place < share * (1 << 30)).orderBy(place, "key", "label").limit(2 * per_label * len(counts))
+
+
+SUMS = "line long, sums array<double>"
+
+
+def line_sums(parts: DataFrame) -> np.ndarray:
+    """Rows of the task results ``parts`` (see ``SUMS``) added up by ``line``, as a matrix in the order of the lines.
+
+    Each line is added up in one place, one summand in memory at a time.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for line, row in zip(batch.column(0).to_pylist(), matrix(batch.column(1)), strict=True):
+                totals[line] = totals[line] + row
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array(list(totals.values()))], names=["line", "sums"])
+
+    return np.array([row["sums"] for row in sorted(parts.repartition("line").mapInArrow(add_up, SUMS).collect())])
+
+
+def matrix(arrays: pa.Array) -> np.ndarray:
+    """Arrays of one length as the rows of a matrix."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

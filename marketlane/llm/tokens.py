@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_200_000
+_CACHED_WORDS = 700_000
 _TEXTS_AT_ONCE = 4096
 #: Special tokens begin so. They are matched before the tokenizer lowers the case, so only their exact spelling counts.
 _SPECIAL = "<|"
@@ -32,9 +32,12 @@ class WordIds:
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. A stop or comma after a letter is a token of its own, so the word before it is kept once."""
+        """Encode new words. A stop or comma after a letter is a token of its own, so the word before it is kept once.
+
+        The tokenizer sees lower-case words, and a few capitals become a letter and a mark.
+        """
         known = self._known
-        ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        ended = [w for w in words if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha()]
         new = list({w for w in [*words, ".", ","] if w not in known}.difference(ended).union(w[:-1] for w in ended if w[:-1] not in known))
         for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[word] = array("I", coded.ids).tobytes()

@@ -101,7 +101,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    indexed = usable.withColumn("_n", F.row_number().over(same)).filter(F.col("_n") <= k + 1).drop("_n")
+    indexed = usable.withColumn("_n", F.dense_rank().over(same)).filter(F.col("_n") <= k + 1).select("vec_id", "embedding").distinct()
     queries = usable.filter(is_query).dropDuplicates(["vec_id"])
     rows, asked = usable.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     # Small tables are cut further, down to a few thousand vectors, so that every core has a block.

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.llm.textbatch import SUMS, line_sums, matrix
+
 #: Longest vectors that can be whitened: the driver holds a square matrix of this side.
 MOST_DIMENSIONS = 4096
 _EPSILON = float(np.finfo(float).eps)
@@ -43,11 +45,6 @@ def is_usable(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(F.col(vector).cast("array<double>"), finite), F.lit(False))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Arrays of one length as the rows of a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def _sums(vectors: DataFrame, column: str) -> tuple[int, list]:
     """Number of vectors of the most common length (the longer on a tie) and their sum in each dimension."""
 
@@ -56,7 +53,7 @@ def _sums(vectors: DataFrame, column: str) -> tuple[int, list]:
         for batch in batches:
             lengths = batch.column(0).value_lengths().to_numpy()
             for length in np.unique(lengths).tolist():
-                rows = _matrix(batch.column(0).filter(pa.array(lengths == length)))
+                rows = matrix(batch.column(0).filter(pa.array(lengths == length)))
                 counts[length] += len(rows)
                 totals[length] = totals[length] + rows.sum(0)
         for length, total in totals.items():
@@ -77,52 +74,38 @@ def _sums(vectors: DataFrame, column: str) -> tuple[int, list]:
 
 
 def _scatter(vectors: DataFrame, column: str, length: int, prepare: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Centred scatter matrix of the prepared vectors, which should lie about zero.
-
-    Every task adds up its own rows. The tasks' matrices meet row by row: each
-    row is added up in one place, one summand in memory at a time.
-    """
+    """Centred scatter matrix of the prepared vectors, which should lie about zero; every task adds up its own rows first."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             rows = batch.column(0).filter(pa.array(batch.column(0).value_lengths().to_numpy() == length))
             if len(rows):
-                ready = prepare(_matrix(rows))
+                ready = prepare(matrix(rows))
                 ready = np.hstack([np.ones((len(ready), 1)), ready])  # the first row then holds count and sums
                 total = ready.T @ ready + (0 if total is None else total)
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total))], names=["line", "products"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(list(total))], names=["line", "sums"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in batches:
-            for line, row in zip(batch.column(0).to_pylist(), _matrix(batch.column(1)), strict=True):
-                totals[line] = totals[line] + row
-        if totals:
-            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array(list(totals.values()))], names=["line", "products"])
-
-    schema = "line long, products array<double>"
-    lines = vectors.select(column).mapInArrow(products, schema).repartition("line").mapInArrow(add_up, schema)
-    total = np.array([row["products"] for row in sorted(lines.collect())])
+    total = line_sums(vectors.select(column).mapInArrow(products, SUMS))
     return total[1:, 1:] - np.outer(total[0, 1:], total[0, 1:]) / total[0, 0]
 
 
-def pivoted_cholesky(matrix: np.ndarray) -> np.ndarray:
+def pivoted_cholesky(scatter: np.ndarray) -> np.ndarray:
     """L with ``L @ L.T`` equal to a symmetric matrix without negative eigenvalues, one column per independent dimension.
 
     The dimension with the most variance left comes first. Rows stay in the
     matrix's order, so L is triangular up to that choice.
     """
-    size = len(matrix)
-    left, open_rows = matrix.diagonal().copy(), np.ones(size, bool)
+    size = len(scatter)
+    left, open_rows = scatter.diagonal().copy(), np.ones(size, bool)
     factor, least = np.zeros((size, size)), size * _EPSILON * max(left.max(initial=0), 0)
     for k in range(size):
         pivot = int(np.argmax(np.where(open_rows, left, -1)))
         if left[pivot] <= least:
             return factor[:, :k]
         open_rows[pivot] = False
-        column = (matrix[:, pivot] - factor[:, :k] @ factor[pivot, :k]) / np.sqrt(left[pivot])
+        column = (scatter[:, pivot] - factor[:, :k] @ factor[pivot, :k]) / np.sqrt(left[pivot])
         factor[:, k] = np.where(open_rows, column, 0)
         factor[pivot, k] = np.sqrt(left[pivot])
         left -= factor[:, k] ** 2
@@ -189,7 +172,7 @@ def whiten(vectors: DataFrame, column: str, model: Whitening, keep: Sequence[str
         for batch in batches:
             given = batch.column(len(keep))
             known = (given.value_lengths().fill_null(0).to_numpy() == length) & (length > 0)
-            values = model.apply(_matrix(given.filter(pa.array(known)))) if known.any() else np.zeros((0, 0))
+            values = model.apply(matrix(given.filter(pa.array(known)))) if known.any() else np.zeros((0, 0))
             found = iter(values)
             out = pa.array([next(found) if k else None for k in known], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], out], names=[*keep, name])

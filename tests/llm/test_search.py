@@ -72,6 +72,12 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert len(found) == 80 and hits >= 72
 
 
+def test_repeated_rows_take_no_neighbour_away(spark):
+    rows = [(i, [1.0, 2.0, 0.5]) for i in range(8)] * 7 + [(100 + i, [0.1 * i, 1.0, 2.0]) for i in range(20)]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 3, 7).collect()
+    assert sorted(r.vec_id for r in found) == [0, 1, 2, 4, 5, 6, 7]
+
+
 def test_empty_tables_give_empty_results(spark):
     assert shingle_join.link_documents(corpus.documents(spark, [])).count() == 0
     assert vector_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0

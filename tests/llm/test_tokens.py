@@ -33,7 +33,7 @@ def _ids(text, end):
 
 def test_special_tokens_count_only_in_their_exact_spelling():
     # Made up for the test.
-    texts = ["A <|EndOfText|> B", "A <|endoftext|> B", "x<|ENDOFTEXT|>,Word <|StartOfText|>.", "Word<|endoftext|>WORD. <|", None, "Plain Words."]
+    texts = ["A <|EndOfText|> B", "A <|endoftext|> B", "x<|ENDOFTEXT|>,Word <|StartOfText|>.", "Word<|endoftext|>WORD. <|", None, "Plain Words.", "BİRLİĞİ, İ. Ünİ, ẞ. ok,"]
     found = list(word_ids(default_vocabulary()).encode(pa.array(texts)))
     assert [ids + (2).to_bytes(4, "little") for ids in found] == [_ids(text, 2) for text in texts]
 
