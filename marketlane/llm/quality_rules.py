@@ -40,18 +40,18 @@ element_at(transform(array(struct(
 )), 1)
 """
 
-def _share(m: str, part: str, whole: str) -> Column:
-    return F.try_divide(F.col(f"{m}.{part}"), F.col(f"{m}.{whole}"))
+def _share(m: Column, part: str, whole: str) -> Column:
+    return F.try_divide(m[part], m[whole])
 
 
 #: Rule, its measure, votes good up to, mildly bad from and severely bad from; between the first two it abstains.
 RULES = (
     ("few_symbols", lambda m: _share(m, "n_symbols", "n_words"), 0.02, 0.05, 0.2),
     ("few_capitals", lambda m: _share(m, "n_capitals", "word_chars"), 0.15, 0.25, 0.5),
-    ("few_repeated_lines", lambda m: F.greatest(_share(m, "n_dup_lines", "n_lines") - F.try_divide(F.lit(2), F.col(f"{m}.n_lines")), F.lit(0)), 0.05, 0.1, 0.3),
+    ("few_repeated_lines", lambda m: F.greatest(_share(m, "n_dup_lines", "n_lines") - F.try_divide(F.lit(2), m["n_lines"]), F.lit(0)), 0.05, 0.1, 0.3),
     ("few_repeated_words", lambda m: _share(m, "n_repeat_words", "n_words"), 0.05, 0.1, 0.3),
     ("usual_word_length", lambda m: F.abs(_share(m, "word_chars", "n_words") - 6), 2.5, 3.5, 5.0),
-    ("enough_words", lambda m: F.try_divide(F.lit(10), F.col(f"{m}.n_words")), 0.5, 0.8, 1.05),
+    ("enough_words", lambda m: F.try_divide(F.lit(10), m["n_words"]), 0.5, 0.8, 1.05),
 )
 GOOD, MILD, SEVERE = 1, -1, -2
 
@@ -61,12 +61,12 @@ def measures(text: str = "text") -> Column:
     return F.expr(_MEASURES.format(text=f"`{text}`"))
 
 
-def base_failed(m: str) -> Column:
+def base_failed(m: Column) -> Column:
     """Under ten words, or more than a fifth of the words in repeated five-word windows; ``m`` is the measures' struct."""
-    return F.expr(f"{m}.n_words < 10 or 100 * {m}.n_repeat_words > 20 * {m}.n_words")
+    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def votes(m: str) -> list[Column]:
+def votes(m: Column) -> list[Column]:
     """``GOOD``, ``MILD``, ``SEVERE`` or 0 (abstains) for each rule; a text without words gets only abstentions."""
     return [
         F.when(measure(m) <= good, GOOD).when(measure(m) >= severe, SEVERE).when(measure(m) >= mild, MILD).otherwise(0)
@@ -130,7 +130,7 @@ def fit(measured: DataFrame, m: str, rounds: int = 12) -> VoteModel:
     and so shows which texts are bad. What a mild vote weighs follows from how
     often it falls on those and on the others.
     """
-    counts = measured.groupBy(F.array(*votes(m)).alias("v")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    counts = measured.groupBy(F.array(*votes(F.col(m))).alias("v")).agg(F.count(F.lit(1)).cast("double").alias("n"))
     weights = ", ".join(f"struct({good}D as good, {mild}D as mild)" for good, mild in _START.weights)
     start = f"struct({_START.prior}D as prior, array({weights}) as weights)"
     fitted = F.expr(f"aggregate(sequence(1, {rounds}), {start}, (p, _) -> element_at(transform(array({_COUNTS}), s -> {_MODEL}), 1))")
@@ -138,12 +138,9 @@ def fit(measured: DataFrame, m: str, rounds: int = 12) -> VoteModel:
     return VoteModel(found["p"]["prior"], tuple((w["good"], w["mild"]) for w in found["p"]["weights"])) if found else _START
 
 
-def judge(measured: DataFrame, m: str, model: VoteModel) -> DataFrame:
-    """Add ``base_failed``, ``posterior`` and ``kept`` (posterior of a half or more and base not failed)."""
-    posterior = model.posterior(votes(m))
-    return measured.withColumns(
-        {"base_failed": base_failed(m), "posterior": posterior, "kept": ~base_failed(m) & (posterior >= 0.5)}
-    )
+def is_kept(m: Column, model: VoteModel) -> Column:
+    """Whether a text with the measures ``m`` passes the base rules and is more likely good than bad."""
+    return ~base_failed(m) & (model.posterior(votes(m)) >= 0.5)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -154,6 +151,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     checkpointed, and both the model and the verdicts come from those.
     """
     measured = fixed(docs.select("doc_id", measures().alias("_m")))
-    return judge(measured, "_m", fit(measured, "_m")).select(
-        "doc_id", "_m.n_words", "_m.word_chars", "_m.n_symbols", "_m.n_dup_lines", "_m.n_repeat_words", "base_failed", "kept", "posterior"
-    )
+    m, model = F.col("_m"), fit(measured, "_m")
+    verdicts = base_failed(m).alias("base_failed"), is_kept(m, model).alias("kept"), model.posterior(votes(m)).alias("posterior")
+    return measured.select("doc_id", "_m.n_words", "_m.word_chars", "_m.n_symbols", "_m.n_dup_lines", "_m.n_repeat_words", *verdicts)
+
+
+def good_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns.
+
+    Texts are measured twice, for the model and for the verdict, so that no copy of them is written in between.
+    """
+    model = fit(fixed(docs.select(measures().alias("_m"))), "_m")
+    return docs.filter(F.exists(F.array(measures()), lambda m: is_kept(m, model)))

@@ -79,7 +79,7 @@ def test_a_mild_fault_counts_with_what_else_is_known(spark):
 def test_votes_weigh_as_a_plain_estimate_gives(spark):
     rows = [(i, corpus.prose("en", 60, i) + " #" * (i % 9) + (" WORDS" * 30 if i % 5 == 0 else "")) for i in range(200)]
     measured = corpus.documents(spark, rows).select("doc_id", quality_rules.measures().alias("m"))
-    cast = [r.v for r in measured.select(F.array(*quality_rules.votes("m")).alias("v")).collect()]
+    cast = [r.v for r in measured.select(F.array(*quality_rules.votes(F.col("m"))).alias("v")).collect()]
     prior, weights = np.log(9), [(np.log(0.95 / 0.7), np.log(0.05 / 0.3))] * len(quality_rules.RULES)
     for _ in range(12):
         odds = [prior + sum({1: w[0], -1: w[1], -2: -20, 0: 0}[x] for x, w in zip(v, weights)) for v in cast]
