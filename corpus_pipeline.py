@@ -52,8 +52,7 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts under ten words go, null ones included. Repeated rows are judged each; an empty table stays empty.
     """
-    measured = stored(docs.withColumn("_m", quality_rules.measures()), "quality")
-    return quality_rules.judge(measured, "_m", quality_rules.fit(measured, "_m")).filter("kept")
+    return quality_rules.good_texts(docs)
 
 
 @whole_rows
