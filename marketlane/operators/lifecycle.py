@@ -50,26 +50,12 @@ def _courier_ok(courier: Column) -> Column:
     return courier.isNotNull() & (normalize_address(courier) != ZERO_ADDRESS)
 
 
-def event_checks(events: DataFrame, state: DataFrame) -> DataFrame:
-    """Events with their order's starting state and every order-independent flag."""
+def request_checks(events: DataFrame) -> DataFrame:
+    """Events with their order id and the flaws that are known without their order."""
     role_needed = F.element_at(
         F.create_map(*[F.lit(x) for kv in ACTION_ROLE.items() for x in kv]), F.col("action")
     )
-    ev = events.select(
-        "seq",
-        "ts",
-        "action",
-        "role",
-        "order_ref",
-        "address",
-        "has_keys",
-        "has_passphrase",
-        F.lower("sender").alias("sender"),
-        "amount",
-        integer_ref(F.col("order_ref")).alias("order_id"),
-        F.coalesce(F.col("role") == role_needed, F.lit(False)).alias("_role_ok"),
-    )
-    joined = left_join_present(ev, state, ["order_id"])
+    role_ok = F.coalesce(F.col("role") == role_needed, F.lit(False))
     keys_error = (
         F.when(F.col("has_keys") == F.lit(False), "Missing keys.")
         .when(F.col("has_passphrase") == F.lit(False), "Missing passphrase.")
@@ -79,17 +65,26 @@ def event_checks(events: DataFrame, state: DataFrame) -> DataFrame:
     address_error = F.when(address.isNull() | (address == ""), "Missing address.").when(
         ~is_valid_address(address), "Invalid address."
     )
-    usable = F.col("status0").isNotNull() & F.col("has_escrow").isNotNull()
-    return joined.select(
-        "*",
-        F.when(~F.col("_role_ok"), F.lit(MISSING_AUTH))
-        .when(F.col("order_ref").isNull(), "Missing order id.")
-        .when(~F.coalesce(usable, F.lit(False)), "Invalid order id.")
-        .alias("_pre_error"),
+    return events.select(
+        *[c for c in events.columns if c not in ("sender", "email")],
+        F.lower("sender").alias("sender"),
+        integer_ref(F.col("order_ref")).alias("order_id"),
+        F.when(~role_ok, F.lit(MISSING_AUTH)).when(F.col("order_ref").isNull(), "Missing order id.").alias("_pre_error"),
         keys_error.alias("_keys_error"),
         address_error.alias("_address_error"),
-        (F.col("sender") == F.col("customer")).alias("_sender_ok"),
-        (F.coalesce(F.col("amount"), F.col("due")) == F.col("due")).alias("_amount_ok"),
+    )
+
+
+def event_checks(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Events with their order's starting state and every flag that the order's later state cannot change."""
+    joined = left_join_present(request_checks(events), state, ["order_id"])
+    usable = F.col("status0").isNotNull() & F.col("has_escrow").isNotNull()
+    return joined.withColumns(
+        {
+            "_pre_error": F.coalesce("_pre_error", F.when(~F.coalesce(usable, F.lit(False)), "Invalid order id.")),
+            "_sender_ok": F.col("sender") == F.col("customer"),
+            "_amount_ok": F.coalesce(F.col("amount"), F.col("due")) == F.col("due"),
+        }
     )
 
 

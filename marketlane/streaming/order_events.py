@@ -22,18 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlane.functions.text import ZERO_ADDRESS, normalize_address
+from marketlane.functions.text import normalize_address
 from marketlane.operators.lifecycle import event_checks, order_state
+from marketlane.streaming.escrow_state import apply_request
 
 OUTPUT_SCHEMA = (
     "kind string, seq long, order_id long, action string, error string, "
     "status string, paid boolean, courier string, closed boolean, previous_status string"
 )
 STATE_SCHEMA = (
-    "status string, paid boolean, courier string, courier_ok boolean, closed boolean, "
+    "status string, paid boolean, courier string, closed boolean, "
     "last_seq long, judged boolean"
 )
-_STATE_FIELDS = ["status", "paid", "courier", "courier_ok", "closed", "last_seq", "judged"]
+_STATE_FIELDS = ["status", "paid", "courier", "closed", "last_seq", "judged"]
 
 
 def _judge_group_fn():
@@ -50,7 +51,7 @@ def _judge_group_fn():
             # Judged without state; the marker only remembers that this seq was answered.
             if state.exists:
                 return
-            state.update((None, None, None, None, None, int(events["seq"].iloc[0]), True))
+            state.update((None, None, None, None, int(events["seq"].iloc[0]), True))
             out = events[["seq", "order_id", "action", "pre_error"]].rename(columns={"pre_error": "error"})
             out.insert(0, "kind", "verdict")
             out["order_id"] = out["order_id"].astype("Int64")
@@ -67,7 +68,6 @@ def _judge_group_fn():
                 "status": first["status0"],
                 "paid": bool(first["paid0"]),
                 "courier": first["courier0"],
-                "courier_ok": bool(first["courier0_ok"]),
                 "closed": bool(first["closed0"]),
                 "last_seq": -1,
                 "judged": False,
@@ -77,36 +77,10 @@ def _judge_group_fn():
         for ev in events.itertuples(index=False):
             if ev.seq <= cur["last_seq"]:
                 continue
-            error = None
-            if ev.action == "pay":
-                if isinstance(ev.keys_error, str):
-                    error = ev.keys_error
-                elif cur["closed"] or not ev.sender_ok or not ev.amount_ok:
-                    error = "Insufficient funds."
-                elif cur["paid"]:
-                    error = "Transfer already complete."
-                else:
-                    cur["paid"] = True
-            elif ev.action == "pick_up_order":
-                if cur["status"] != "CREATED":
-                    error = "Invalid order id."
-                elif isinstance(ev.address_error, str):
-                    error = ev.address_error
-                elif not cur["paid"]:
-                    error = "Transfer not complete."
-                else:
-                    cur["status"], cur["courier"], cur["courier_ok"] = "PENDING", ev.address_norm, bool(ev.address_ok)
-            else:
-                if cur["status"] != "PENDING":
-                    error = "Invalid order id."
-                elif isinstance(ev.keys_error, str):
-                    error = ev.keys_error
-                elif not ev.sender_ok:
-                    error = "Invalid customer account."
-                elif not cur["courier_ok"]:
-                    error = "Delivery not complete."
-                else:
-                    cur["status"], cur["closed"] = "COMPLETE", True
+            text = lambda value: value if isinstance(value, str) else None
+            error = apply_request(
+                cur, ev.action, text(ev.keys_error), text(ev.address_error), bool(ev.sender_ok), bool(ev.amount_ok), text(ev.address_norm)
+            )
             cur["last_seq"] = int(ev.seq)
             verdicts.append(("verdict", int(ev.seq), int(ev.order_id), ev.action, error, None, None, None, None, None))
         state.update(tuple(cur[f] for f in state_fields))
@@ -131,8 +105,6 @@ def judged_events(events_stream: DataFrame, orders: DataFrame, escrows: DataFram
     and the order's status, paid, courier and closed after the micro-batch).
     """
     checked = event_checks(events_stream, order_state(orders, escrows))
-    address_ok = normalize_address(F.col("address")) != ZERO_ADDRESS
-    courier0_ok = F.col("courier0").isNotNull() & (normalize_address(F.col("courier0")) != ZERO_ADDRESS)
     keyed = checked.select(
         F.when(
             F.col("_pre_error").isNull(), F.concat(F.lit("o:"), F.col("order_id").cast("string"))
@@ -146,11 +118,9 @@ def judged_events(events_stream: DataFrame, orders: DataFrame, escrows: DataFram
         F.coalesce("_sender_ok", F.lit(False)).alias("sender_ok"),
         F.coalesce("_amount_ok", F.lit(False)).alias("amount_ok"),
         normalize_address(F.col("address")).alias("address_norm"),
-        F.coalesce(address_ok, F.lit(False)).alias("address_ok"),
         "status0",
         "paid0",
         "courier0",
-        F.coalesce(courier0_ok, F.lit(False)).alias("courier0_ok"),
         "closed0",
     )
     return keyed.groupBy("_key").applyInPandasWithState(
