@@ -27,6 +27,7 @@ from marketlane.session import fixed
 
 MISSING_AUTH = "Missing Authorization Header"
 REGISTER_ACTIONS = {"register_customer": "customer", "register_courier": "courier"}
+ACCOUNT_ACTIONS = (*REGISTER_ACTIONS, "delete")
 REGISTRATION_FIELDS = ("forename", "surname", "email", "password")
 
 # Python's re treats \b and \w as Unicode-aware; (?U) makes Java's regex do the same.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.functions.common import with_totals
 from marketlane.sources.schemas import KEYS
 
 # Declared maximum lengths (characters) of bounded text columns.
@@ -70,16 +71,24 @@ def store_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-class IntegrityBreach(RuntimeError):
-    """A write was refused because the new tables break a rule the old ones kept."""
+def updated_integrity_check(stored: dict[str, DataFrame], updated: dict[str, DataFrame]) -> DataFrame:
+    """``store_integrity_check`` of updated tables whose new rows have ids above the stored ones.
+
+    A stored reference to a missing row stays a breach even if a new row takes
+    that id, so old rows are held against the stored tables only.
+    """
+    parts = [_table_rules(name, updated[name]) for name in CHECKED_TABLES]
+    for (table, col), parent in FOREIGN_KEYS.items():
+        last = stored[table].agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+        rows = with_totals(updated[table].select("id", col), last)
+        old = _foreign_key(table, col, rows.filter("id <= _last"), stored[parent])
+        new = _foreign_key(table, col, rows.filter("id > _last"), updated[parent])
+        parts.append(old.unionByName(new).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations")))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def new_breaches(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rules with more violations after a change than before it."""
-    b = before.withColumnRenamed("violations", "_before")
-    return after.join(b, ["table_name", "rule"], "left").filter(
-        F.col("violations") > F.coalesce("_before", F.lit(0))
-    )
+class IntegrityBreach(RuntimeError):
+    """A write was refused because the new tables break a rule the old ones kept."""
 
 
 def snapshot_load(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:

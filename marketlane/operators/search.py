@@ -14,13 +14,13 @@ from marketlane.functions.text import like_contains
 from marketlane.session import fixed
 
 
-def product_catalog(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every product with the sorted distinct names of its existing categories."""
+def linked_catalog(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product with the sorted distinct names of its existing categories and the number of its links to them."""
     names = (
         links.select("product_id", "category_id")
         .join(categories.select(F.col("id").alias("category_id"), "name"), "category_id")
         .groupBy("product_id")
-        .agg(F.array_sort(F.collect_set("name")).alias("categories"))
+        .agg(F.array_sort(F.collect_set("name")).alias("categories"), F.count(F.lit(1)).alias("links"))
     )
     return (
         products.select("id", "name", "price")
@@ -30,10 +30,16 @@ def product_catalog(products: DataFrame, links: DataFrame, categories: DataFrame
             "name",
             "price",
             F.coalesce("categories", F.array().cast("array<string>")).alias("categories"),
+            F.coalesce("links", F.lit(0)).alias("links"),
         )
     )
 
 
+def product_catalog(products: DataFrame, links: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product with the sorted distinct names of its existing categories."""
+    return linked_catalog(products, links, categories).drop("links")
+
+
 def _products_in_matching_categories(
     links: DataFrame, categories: DataFrame, category: str
 ) -> DataFrame:

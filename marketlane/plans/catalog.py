@@ -86,22 +86,6 @@ def courier_queue(spark: SparkSession, root: str) -> DataFrame:
     return search.courier_queue(Store(spark, root).shop_orders)
 
 
-def apply_catalog_uploads(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Load all uploads and write products, categories and links as new versions.
-
-    Nothing is written when the new tables would break a store rule the
-    stored ones kept.
-    """
-    from marketlane.sources.sinks import write_store
-
-    s = Store(spark, root)
-    load = catalog.load_uploads(s.catalog_lines, s.products, s.categories, s.category_product)
-    stored = {t: s.table(t) for t in ("products", "categories", "category_product", "shop_orders", "order_product", "accounts")}
-    updated = dict(stored, products=load.products, categories=load.categories, category_product=load.links)
-    written = write_store(stored, updated, out_dir)
-    return {t: written[t] for t in ("products", "categories", "category_product")}
-
-
 def search_request_hits(spark: SparkSession, root: str) -> DataFrame:
     """How many products and categories every logged search returns."""
     from marketlane.operators import search_hits

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlane.operators import integrity
-from marketlane.sources.schemas import STORED_TABLES
 from marketlane.sources.tables import Store
 
 
@@ -13,10 +12,3 @@ def store_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Breaches of the key, unique, reference, not-null and length rules per table."""
     s = Store(spark, root)
     return integrity.store_integrity_check({t: s.table(t) for t in integrity.CHECKED_TABLES})
-
-
-def store_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, rows kept after removing repeated export rows, and conflicting keys."""
-    s = Store(spark, root)
-    counts, _ = integrity.snapshot_load({t: s.table(t) for t in STORED_TABLES})
-    return counts

@@ -23,31 +23,11 @@ def order_lifecycle_replay(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.order_lifecycle_replay(replay(spark, root))
 
 
-def order_status_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The orders table with statuses refreshed from the replay."""
-    s = Store(spark, root)
-    return lifecycle.merge_statuses(s.shop_orders, lifecycle.replay_events(s.events(), s.shop_orders, s.escrows))
-
-
 def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """When each order delivered in the log was paid, picked up and delivered."""
     return lifecycle.delivery_lead_times(replay(spark, root))
 
 
-def apply_lifecycle(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Replay the event log and write verdicts, escrows, refreshed orders and payouts."""
-    from marketlane.sources.sinks import write_version
-
-    s = Store(spark, root)
-    r = lifecycle.replay_events(s.events(), s.shop_orders, s.escrows)
-    return {
-        "verdicts": write_version(lifecycle.order_event_verdicts(r), f"{out_dir}/order_event_verdicts"),
-        "escrows": write_version(lifecycle.replayed_escrows(s.escrows, r), f"{out_dir}/escrows"),
-        "shop_orders": write_version(lifecycle.merge_statuses(s.shop_orders, r), f"{out_dir}/shop_orders"),
-        "payouts": write_version(lifecycle.new_payouts(r), f"{out_dir}/payouts"),
-    }
-
-
 def escrows_after_replay(spark: SparkSession, root: str) -> DataFrame:
     """The escrow table after the event log is replayed (paid, courier and closed updated)."""
     s = Store(spark, root)

@@ -39,25 +39,3 @@ def escrow_opening(spark: SparkSession, root: str) -> DataFrame:
     return _intake(spark, root).escrows.select(
         "order_id", "customer", "amount_due", "paid", "courier", "closed"
     )
-
-
-def apply_order_intake(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Judge order requests and write orders, order lines and escrows with the new rows."""
-    from pyspark.sql import functions as F
-
-    from marketlane.sources.sinks import write_version
-
-    s = Store(spark, root)
-    intake = orders.intake_orders(s.requests("order"), s.products, s.shop_orders)
-    lines = orders.order_lines_table(intake, s.order_product)
-    escrows = intake.escrows.select(
-        "contract", "customer", "courier", "amount_due", "paid", "closed", "opened_at"
-    )
-    return {
-        "verdicts": write_version(intake.verdicts, f"{out_dir}/order_intake"),
-        "shop_orders": write_version(s.shop_orders.unionByName(intake.orders), f"{out_dir}/shop_orders"),
-        "order_product": write_version(
-            s.order_product.unionByName(lines.select(*s.order_product.columns)), f"{out_dir}/order_product"
-        ),
-        "escrows": write_version(s.escrows.unionByName(escrows.select(*s.escrows.columns)), f"{out_dir}/escrows"),
-    }

@@ -1,21 +1,10 @@
-"""Writers: reports as JSON, and new versions of store tables.
-
-Tables are written from the executors (never collected). A new version of a
-table goes to a fresh folder and becomes current only when a small pointer is
-written after it, so readers never see half a table. Updated store tables are
-checked against the integrity rules first; a write that would add breaches
-is refused.
-"""
+"""Writers of results as JSON, from the executors (never collected)."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.operators.integrity import IntegrityBreach, new_breaches, store_integrity_check
-
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """A result as JSON lines, one file per partition."""
@@ -34,33 +23,3 @@ def write_report(df: DataFrame, path: str, item: Column, order: list[Column] | N
         F.transform(F.array_sort(F.collect_list(F.struct("_o", "_item"))), lambda x: x["_item"]).alias(key)
     )
     document.select(F.to_json(F.struct(key)).alias("value")).coalesce(1).write.mode("overwrite").text(path)
-
-
-def write_version(df: DataFrame, base_path: str) -> str:
-    """Write ``df`` as a new version under ``base_path`` and then point ``_current`` at it."""
-    version = f"{base_path}/version={uuid.uuid4().hex}"
-    df.write.parquet(version)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{base_path}/_current"
-    )
-    return version
-
-
-def read_current(spark: SparkSession, base_path: str) -> DataFrame:
-    """The version of a table that ``_current`` points at."""
-    return spark.read.parquet(spark.read.text(f"{base_path}/_current").first().value)
-
-
-def write_store(before: dict[str, DataFrame], after: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write updated store tables, refusing if they break a rule the old tables kept.
-
-    Returns the folder written for each table.
-    """
-    names = ("products", "categories", "category_product", "shop_orders", "order_product", "accounts")
-    if all(n in before and n in after for n in names):
-        added = new_breaches(store_integrity_check(before), store_integrity_check(after))
-        if not added.isEmpty():
-            rules = [f"{r.table_name}:{r.rule}" for r in added.select("table_name", "rule").distinct().collect()]
-            raise IntegrityBreach("new breaches: " + ", ".join(rules))
-    return {name: write_version(df, f"{out_dir}/{name}") for name, df in after.items()}

@@ -1,4 +1,4 @@
-"""Reports and new table versions written by the jobs."""
+"""Reports written by the jobs."""
 
 import json
 import os
@@ -6,8 +6,7 @@ import tempfile
 
 import pytest
 
-from marketlane.plans import accounts, catalog, lifecycle, orders, reports
-from marketlane.sources.sinks import read_current
+from marketlane.plans import reports
 
 
 @pytest.fixture()
@@ -39,28 +38,3 @@ def test_product_report_document(spark, root, out):
     rows = {r.name: {"name": r.name, "sold": r.sold, "waiting": r.waiting}
             for r in reports.product_statistics_report(spark, root).collect()}
     assert sorted(doc["statistics"], key=lambda x: x["name"]) == [rows[k] for k in sorted(rows)]
-
-
-def test_catalog_load_writes_three_tables(spark, root, out):
-    written = catalog.apply_catalog_uploads(spark, root, out)
-    assert set(written) == {"products", "categories", "category_product"}
-    products = read_current(spark, f"{out}/products")
-    assert products.count() == catalog.catalog_products_after_uploads(spark, root).count()
-
-
-def test_intake_and_lifecycle_versions(spark, root, out):
-    orders.apply_order_intake(spark, root, out)
-    new_orders = read_current(spark, f"{out}/shop_orders")
-    accepted = orders.order_intake(spark, root).filter("accepted").count()
-    stored = spark.read.parquet(f"{root}/shop_orders.parquet").count()
-    assert new_orders.count() == stored + accepted
-    lifecycle.apply_lifecycle(spark, root, out)
-    merged = read_current(spark, f"{out}/shop_orders")
-    assert merged.count() == stored
-
-
-def test_account_log_never_writes_passwords(spark, root, out):
-    accounts.apply_account_log(spark, root, out)
-    written = read_current(spark, f"{out}/accounts")
-    assert "password" not in written.columns
-    assert set(written.columns) == {"id", "email", "password_digest", "forename", "surname", "user_type"}
