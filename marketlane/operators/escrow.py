@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.common import COMPLETE, CREATED, PENDING, month_start
+from marketlane.functions.common import COMPLETE, CREATED, PENDING, month_start, with_totals
+from marketlane.functions.ordering import in_ranges, running, unranged
 
 COURIER_PERCENT = 20
 OWNER_PERCENT = 80
@@ -136,3 +137,32 @@ def escrow_reconciliation(orders: DataFrame, escrows: DataFrame) -> DataFrame:
         "order_status",
         "escrow_status",
     )
+
+
+def escrow_ledger(verdicts: DataFrame, orders: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Every accepted payment and delivery in ``seq`` order, with the money held by all escrows after it.
+
+    ``verdicts`` has (seq, order_id, action, error). A delivery pays out only if
+    its escrow was paid and open just before. What a split leaves over stays held.
+    """
+    due = F.col("amount_due")
+    left_over = due - courier_share(due) - owner_share(due)
+    held = F.when(~F.col("paid"), 0).when(~F.col("closed"), due).otherwise(left_over).cast("decimal(38,0)")
+    opening = escrows.agg(F.coalesce(F.sum(held), F.lit(0)).cast("decimal(38,0)").alias("_opening"))
+    state = orders.select(F.col("id").alias("order_id"), "contract").join(escrows.select("contract", "amount_due", "paid", "closed"), "contract")
+    moves = verdicts.filter(F.col("error").isNull() & F.col("action").isin("pay", "delivered")).join(state, "order_id")
+    # An order is paid at most once and delivered at most once, so a payment in the log tells whether a delivery found money.
+    paid_at = moves.filter(F.col("action") == "pay").select("order_id", F.col("seq").alias("_paid_at"))
+    moves = moves.join(paid_at, "order_id", "left")
+    was_paid = F.col("paid") | F.coalesce(F.col("_paid_at") < F.col("seq"), F.lit(False))
+    pays_out = (F.col("action") == "delivered") & was_paid & ~F.col("closed")
+    money = moves.select(
+        "seq", "order_id", "action",
+        F.when(F.col("action") == "pay", due).otherwise(0).alias("received"),
+        F.when(pays_out, courier_share(due)).otherwise(0).alias("courier_share"),
+        F.when(pays_out, owner_share(due)).otherwise(0).alias("owner_share"),
+    )
+    change = (F.col("received").cast("decimal(38,0)") - F.col("courier_share") - F.col("owner_share")).cast("decimal(38,0)")
+    before = unranged(running(in_ranges(money, ["seq"]), [], ["seq"], sums={"_before": change}))
+    balance = (F.col("_opening") + F.col("_before") + change).cast("decimal(38,0)")
+    return with_totals(before, opening).withColumn("balance", balance).drop("_before", "_opening")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlane.functions.common import CREATED, left_join_present, with_totals
 from marketlane.functions.jsonbody import as_integer, field, json_kind, parse_body
+from marketlane.functions.jsontext import item_texts
 from marketlane.functions.ordering import number_rows
 from marketlane.functions.text import is_valid_address, normalize_address
 from marketlane.session import fixed
@@ -29,26 +30,11 @@ PRICE_TYPE = "decimal(38,15)"
 QUANTITY_TYPE = "decimal(19,0)"
 
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
-
-
-def _json_text(v: Column, raw: Column) -> Column:
-    """Compact JSON text of a value: its VARIANT re-serialised, except numbers.
-
-    A VARIANT normalises numbers (``1.0`` becomes the decimal ``1``), so a
-    number's text comes from ``raw``, the JSON reader's own re-serialisation.
-    """
-    schema = F.schema_of_variant(v)
-    is_number = schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL")
-    return F.when(is_number, raw).otherwise(F.to_json(v))
-
-
 def order_bodies(requests: DataFrame) -> DataFrame:
     """``(seq, ts, email, role, body, basket, address)``: the parsed body, its
     requests array (NULL unless it is an array) and its address value."""
     body = F.col("_v")
     basket = field(body, "requests")
-    texts = F.from_json(F.col("body"), "struct<requests: array<string>>").getField("requests")
     return requests.withColumn("_v", parse_body(F.col("body"))).select(
         "seq",
         "ts",
@@ -58,35 +44,27 @@ def order_bodies(requests: DataFrame) -> DataFrame:
         F.when(json_kind(basket) == "array", F.variant_get(basket, "$", "array<variant>")).alias(
             "basket"
         ),
-        texts.alias("_basket_texts"),
         field(body, "address").alias("_address"),
     )
 
 
 def request_items(bodies: DataFrame) -> DataFrame:
-    """One row per basket element: ``(seq, pos, id_v, quantity_v)`` as VARIANTs, plus
-    ``raw``, the element's values as JSON texts keyed by name."""
-    zipped = F.arrays_zip(F.col("basket").alias("v"), F.col("_basket_texts").alias("t"))
-    items = bodies.filter(F.col("basket").isNotNull()).select(
-        "seq", F.posexplode(zipped).alias("pos", "item")
-    )
+    """One row per basket element: ``(seq, pos, id_v, quantity_v)``, the last two as VARIANTs."""
+    items = bodies.filter(F.col("basket").isNotNull()).select("seq", F.posexplode("basket").alias("pos", "item"))
     return items.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
-        field(F.col("item.v"), "id").alias("id_v"),
-        field(F.col("item.v"), "quantity").alias("quantity_v"),
-        F.from_json(F.col("item.t"), "map<string,string>").alias("raw"),
+        field(F.col("item"), "id").alias("id_v"),
+        field(F.col("item"), "quantity").alias("quantity_v"),
     )
 
 
 def order_request_items(requests: DataFrame) -> DataFrame:
-    """Every basket element with its raw id and quantity as compact JSON text."""
-    items = request_items(order_bodies(requests))
-    return items.select(
-        "seq",
-        "pos",
-        _json_text(F.col("id_v"), F.col("raw")["id"]).alias("id_json"),
-        _json_text(F.col("quantity_v"), F.col("raw")["quantity"]).alias("quantity_json"),
+    """Every basket element with its id and quantity as compact JSON text; numbers keep the characters sent."""
+    valid = F.when(parse_body(F.col("body")).isNotNull(), F.col("body"))
+    baskets = requests.select("seq", valid.alias("_body")).select("seq", item_texts(F.col("_body"), "requests", ("id", "quantity")).alias("_items"))
+    return baskets.select("seq", F.posexplode("_items").alias("pos", "_item")).select(
+        "seq", "pos", F.col("_item.id").alias("id_json"), F.col("_item.quantity").alias("quantity_json")
     )
 
 

@@ -367,3 +367,13 @@ def product_co_purchase(
     once = (F.col("_own_a") != F.col("_own_b")) | (F.col("_low") == F.col("_high"))
     pairs = left.join(right, group).filter((F.col("product_a") < F.col("product_b")) & once)
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: how many of those customers ordered again, and their share."""
+    months = orders.select(F.lower("email").alias("customer"), month_start("time").alias("month")).distinct()
+    firsts = months.groupBy("customer").agg(F.min("month").alias("cohort"))
+    since = F.months_between("month", "cohort").cast("int")
+    active = months.join(firsts, "customer").groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort").select("cohort", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlane.operators import escrow
+from marketlane.operators import escrow, lifecycle
 from marketlane.sources.tables import Store
 
 
@@ -33,3 +33,10 @@ def escrow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every disagreement between the orders table and the escrow state."""
     s = Store(spark, root)
     return escrow.escrow_reconciliation(s.shop_orders, s.escrows)
+
+
+def escrow_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment into and payout from escrow in order, with the money held by all escrows after each."""
+    s = Store(spark, root)
+    replay = lifecycle.replay_events(s.events(), s.shop_orders, s.escrows)
+    return escrow.escrow_ledger(lifecycle.order_event_verdicts(replay), s.shop_orders, s.escrows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlane.operators import orders
+from marketlane.operators import conversion, orders
 from marketlane.sources.tables import Store
 
 
@@ -39,3 +39,9 @@ def escrow_opening(spark: SparkSession, root: str) -> DataFrame:
     return _intake(spark, root).escrows.select(
         "order_id", "customer", "amount_due", "paid", "courier", "closed"
     )
+
+
+def search_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per search term, how often the customer's next order contains a product that the search had found."""
+    s = Store(spark, root)
+    return conversion.search_conversion(s.requests("search"), _intake(spark, root), s.products, s.category_product, s.categories)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlane.functions.jsontext import ascii_string
 from marketlane.operators import reports
+from marketlane.session import fixed, scratch_path
+from marketlane.sources.sinks import document_entries, document_head, write_document
 from marketlane.sources.tables import Store
 
 
@@ -114,3 +118,17 @@ def product_co_purchase(spark: SparkSession, root: str, min_orders: int = 5) ->
     """Pairs of products bought together on at least ``min_orders`` orders."""
     s = Store(spark, root)
     return reports.product_co_purchase(s.shop_orders, s.order_product, s.products, min_orders)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first order, how many of its customers order again in each later month."""
+    return reports.customer_cohort_retention(Store(spark, root).shop_orders)
+
+
+def product_statistics_document(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the product sales report as one JSON document of any size, ordered by name; the place of every entry in it."""
+    name = ascii_string(F.col("name"))
+    entry = F.concat(F.lit('{"name": '), name, F.lit(', "sold": '), F.col("sold"), F.lit(', "waiting": '), F.col("waiting"), F.lit("}"))
+    report = product_statistics_report(spark, root).select("name", entry.alias("entry"))
+    entries = fixed(document_entries(report, "name", document_head("statistics")))
+    return write_document(entries, path or scratch_path(spark, "product-statistics"))

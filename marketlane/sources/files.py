@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlane.functions.jsonbody import parse_body
+from marketlane.functions.jsontext import member_text
 from marketlane.functions.ordering import number_rows
 
 
@@ -29,10 +32,14 @@ def read_catalog_files(spark: SparkSession, path: str, first_upload_id: int = 1)
 def read_request_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """API requests from JSON lines ``{seq, ts, action, email, role, body}``.
 
-    ``body`` is kept as its raw JSON text whatever its shape, so the jobs can
-    type every value themselves (see ``functions.jsonbody``).
+    ``body`` is kept as its raw JSON text whatever its shape (a string keeps its
+    quotes), so the jobs can type every value themselves (see ``functions.jsonbody``).
     """
     from marketlane.sources.schemas import SCHEMAS
 
+    typed = [f for f in SCHEMAS["api_requests"] if f.name != "body"]
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(SCHEMAS["api_requests"]).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    lines = reader.text(path).filter(F.trim("value") != "")
+    row = F.from_json("value", StructType(typed), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})
+    valid = F.when(parse_body(F.col("value")).isNotNull(), F.col("value"))
+    return lines.select(row.alias("_row"), member_text(valid, "body").alias("body")).select("_row.*", "body")
