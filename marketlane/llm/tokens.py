@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 700_000
-_TEXTS_AT_ONCE = 4096
+_CACHED_WORDS = 250_000
+_TEXTS_AT_ONCE = 1024
 #: Special tokens begin so. They are matched before the tokenizer lowers the case, so only their exact spelling counts.
 _SPECIAL = "<|"
 
@@ -23,13 +23,15 @@ class WordIds:
 
     The vocabulary drops white space and never joins across it, so a text's ids
     are those of its words in order. Each distinct word is encoded once and
-    kept, up to ``_CACHED_WORDS`` words in a process.
+    kept: the last ``_CACHED_WORDS`` or so and, until these are as many again,
+    those before them.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. A stop or comma after a letter is a token of its own, so the word before it is kept once.
@@ -55,8 +57,10 @@ class WordIds:
             words = words.dictionary_encode()
             distinct = words.dictionary.to_pylist()
             if len(self._known) > _CACHED_WORDS:
-                self._known = {"": b""}
-            if new := [word for word in distinct if word not in self._known]:
+                self._known, self._older = {"": b""}, self._known
+            new = [word for word in distinct if word not in self._known]
+            self._known.update((word, self._older[word]) for word in new if word in self._older)
+            if new := [word for word in new if word not in self._known]:
                 self._learn(new)
             coded = [self._known[word] for word in distinct]
             table = np.frombuffer(b"".join(coded), "<u4")

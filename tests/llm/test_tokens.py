@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlane.llm import packing, token_blocks, token_files
+from marketlane.llm import packing, token_blocks, token_files, tokens
 from marketlane.llm.tokens import default_vocabulary, word_ids
 from marketlane.session import scratch_path
 from tests.llm import corpus
@@ -80,3 +80,11 @@ def test_empty_tables_give_empty_results(spark):
     token_files.write_token_files(none, path, default_vocabulary())
     assert token_files.document_checksums(token_files.read_token_files(spark, path)).count() == 0
     assert packing.pack(none, default_vocabulary()).agg(F.count(F.lit(1))).first()[0] == 0
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 40)
+    monkeypatch.setattr(tokens, "_TEXTS_AT_ONCE", 2)
+    encoder = tokens.WordIds(default_vocabulary())
+    texts = [corpus.prose("en", 30, i % 7) for i in range(40)]
+    assert [ids + (2).to_bytes(4, "little") for ids in encoder.encode(pa.array(texts))] == [_ids(text, 2) for text in texts]
