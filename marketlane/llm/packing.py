@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.llm.tokens import word_ids
+from marketlane.llm.tokens import CACHED_WORDS, word_ids
 
 #: Length classes that a window is divided into.
 CLASSES = 64
@@ -92,7 +92,7 @@ def plan(lengths: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     return sequences + open_windows
 
 
-def pack(docs: DataFrame, vocabulary: str, window: int = 4096, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, window: int = 4096, end_id: int = 2, remembered: int = CACHED_WORDS) -> DataFrame:
     """Pieces of all documents of ``docs`` (doc_id, text), packed into sequences of at most ``window`` tokens.
 
     Returns (doc_id, start, length, ids, doc_tokens, sequence_id, offset):
@@ -101,13 +101,14 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 4096, end_id: int = 2)
     Each document ends with ``end_id``; null texts count as empty, repeated rows
     are packed each, other columns are ignored. Each batch of documents is
     packed for itself where it is read, so nothing is shuffled or gathered.
-    ``window`` is a power of two, ``CLASSES`` or more.
+    ``window`` is a power of two, ``CLASSES`` or more. ``remembered`` is the number of words whose ids a
+    process keeps; fewer take less memory and more time.
     """
     end = end_id.to_bytes(4, "little")
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, next_id = word_ids(vocabulary), TaskContext.get().partitionId() << 33
+        ids_of, next_id = word_ids(vocabulary, remembered), TaskContext.get().partitionId() << 33
         for batch in batches:
             if not len(batch.column(0)):
                 continue

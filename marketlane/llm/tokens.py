@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 250_000
+#: Words that a process remembers; twice as many at most.
+CACHED_WORDS = 600_000
 _TEXTS_AT_ONCE = 1024
 #: Special tokens begin so. They are matched before the tokenizer lowers the case, so only their exact spelling counts.
 _SPECIAL = "<|"
@@ -23,11 +24,12 @@ class WordIds:
 
     The vocabulary drops white space and never joins across it, so a text's ids
     are those of its words in order. Each distinct word is encoded once and
-    kept: the last ``_CACHED_WORDS`` or so and, until these are as many again,
+    kept: the last ``remembered`` or so and, until these are as many again,
     those before them.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = CACHED_WORDS) -> None:
+        self._remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {"": b""}
@@ -56,7 +58,7 @@ class WordIds:
                 words = pc.if_else(pc.match_substring(words, _SPECIAL), split.flatten(), words)
             words = words.dictionary_encode()
             distinct = words.dictionary.to_pylist()
-            if len(self._known) > _CACHED_WORDS:
+            if len(self._known) > self._remembered:
                 self._known, self._older = {"": b""}, self._known
             new = [word for word in distinct if word not in self._known]
             self._known.update((word, self._older[word]) for word in new if word in self._older)
@@ -75,9 +77,9 @@ class WordIds:
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, remembered: int = CACHED_WORDS) -> WordIds:
     """The process's encoder for the vocabulary file ``path``."""
-    return WordIds(path)
+    return WordIds(path, remembered)
 
 
 def vocabulary(name: str) -> str:

@@ -83,8 +83,7 @@ def test_empty_tables_give_empty_results(spark):
 
 
 def test_forgotten_words_are_encoded_again(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 40)
     monkeypatch.setattr(tokens, "_TEXTS_AT_ONCE", 2)
-    encoder = tokens.WordIds(default_vocabulary())
+    encoder = tokens.WordIds(default_vocabulary(), 40)
     texts = [corpus.prose("en", 30, i % 7) for i in range(40)]
     assert [ids + (2).to_bytes(4, "little") for ids in encoder.encode(pa.array(texts))] == [_ids(text, 2) for text in texts]
