@@ -77,7 +77,7 @@ def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences; a null text has only its end token."""
-    return packing.pack(docs, default_vocabulary())
+    return packing.pack(docs, default_vocabulary(), remembered=250_000)  # earlier stages left their own data in the workers
 
 
 STAGES = [
