@@ -167,6 +167,37 @@ def daily_category_sales(
     )
 
 
+def category_sales_alerts(daily: DataFrame, days: int = 28, min_days: int = 7, deviations: int = 3) -> DataFrame:
+    """Days on which a category sold far more or far less than in the ``days`` before.
+
+    ``daily`` has (day, category_id, quantity); days without a row count as 0. A
+    day is judged if that many days lie before it and the category sold on
+    ``min_days`` of them. Far means over ``deviations`` population standard
+    deviations from the mean, compared in whole numbers. Each category's window
+    holds one row per day of the calendar, whatever the number of orders.
+    """
+    daily = fixed(daily.select("day", "category_id", F.col("quantity").cast("decimal(19,0)").alias("quantity")))
+    span = daily.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = with_totals(daily.select("category_id").distinct(), span).select(
+        "category_id", F.explode(F.sequence("_first", "_last")).alias("day")
+    )
+    before = Window.partitionBy("category_id").orderBy("day").rowsBetween(-days, -1)
+    quantity = F.col("quantity")
+    judged = calendar.join(daily, ["day", "category_id"], "left").fillna(0, ["quantity"]).select(
+        "day", "category_id", "quantity",
+        F.count(F.lit(1)).over(before).alias("_days"),
+        F.count_if(quantity > 0).over(before).alias("_sold_days"),
+        F.sum(quantity).over(before).alias("_total"),
+        F.sum(quantity * quantity).over(before).alias("_squares"),
+    )
+    total = F.col("_total")
+    gap = quantity * days - total
+    far = gap * gap > (F.col("_squares") * days - total * total) * deviations**2
+    return judged.filter((F.col("_days") == days) & (F.col("_sold_days") >= min_days) & far).select(
+        "day", "category_id", quantity.cast("long").alias("quantity"), (total.cast("double") / days).alias("expected")
+    )
+
+
 def category_revenue_share(
     orders: DataFrame,
     lines: DataFrame,

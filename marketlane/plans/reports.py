@@ -40,6 +40,11 @@ def daily_category_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_sales_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a category sold far more or far less than in the four weeks before."""
+    return reports.category_sales_alerts(daily_category_sales(spark, root))
+
+
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each category's completed revenue and its share of all category revenue."""
     s = Store(spark, root)
