@@ -285,3 +285,22 @@ def load_uploads(
         )
     )
     return CatalogLoad(uploads, good, tokens, first_seen, products, categories, links)
+
+
+def export_lines(catalog: DataFrame) -> DataFrame:
+    """``(id, line, reason)`` for every product of ``catalog`` (see ``search.product_catalog``): its upload line, or why it has none.
+
+    An upload line cannot hold a separator in a name, and no upload takes a
+    product without a positive price or a name twice: the lowest id keeps it.
+    """
+    name, names = F.col("name"), F.col("categories")
+    reason = (
+        F.when(F.size(names) == 0, "No category.")
+        .when(name.rlike("[,\n]"), "Separator in the name.")
+        .when(F.exists(names, lambda c: c.rlike("[,|\n]")), "Separator in a category.")
+        .when(F.col("price") <= 0, "Price not positive.")
+    )
+    judged = catalog.select("id", "name", F.concat_ws(",", F.concat_ws("|", names), name, F.col("price").cast("string")).alias("line"), reason.alias("reason"))
+    repeated = judged.filter(F.col("reason").isNull()).groupBy("name").agg(F.min("id").alias("_kept"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    reason = F.coalesce("reason", F.when(F.col("id") > F.col("_kept"), "Name taken by an earlier product."))
+    return judged.join(repeated, "name", "left").select("id", F.when(reason.isNull(), F.col("line")).alias("line"), reason.alias("reason"))

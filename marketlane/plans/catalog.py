@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlane.operators import catalog, search
+from marketlane.session import fixed, scratch_path
+from marketlane.sources.files import read_joined_lines
+from marketlane.sources.sinks import write_joined_lines
 from marketlane.sources.tables import Store
 
 
@@ -45,6 +49,21 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return search.product_catalog(s.products, s.category_product, s.categories)
 
 
+def catalog_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the stored catalog as one upload file that another shop can load, and return its lines as read back.
+
+    The parts under ``path/upload``, joined in order of their paths, are the
+    file; ``path/held_back`` lists the products that no upload could carry, each with its reason.
+    """
+    path = path or scratch_path(spark, "catalog-export")
+    lines = fixed(catalog.export_lines(product_catalog(spark, root)))
+    lines.filter("reason IS NOT NULL").select("id", "reason").write.parquet(f"{path}/held_back")
+    kept = lines.filter("reason IS NULL")
+    written = write_joined_lines(kept, "id", f"{path}/upload")
+    back = read_joined_lines(spark, f"{path}/upload") if written else kept.select(F.col("id").alias("line_no"), "line")
+    return catalog.parse_catalog(back.withColumn("upload_id", F.lit(1))).select("line_no", "categories", "name", "price")
+
+
 def search_products(
     spark: SparkSession, root: str, name: str | None = None, category: str | None = None
 ) -> DataFrame:

@@ -54,3 +54,19 @@ def write_document(entries: DataFrame, path: str, key: str = "statistics") -> Da
 
 def document_head(key: str) -> str:
     return f'{{"{key}": ['
+
+
+def write_joined_lines(lines: DataFrame, order: str, path: str) -> bool:
+    """Write the non-empty texts ``line`` by the unique column ``order``, as parts that joined in path order are one file.
+
+    A line feed stands between lines and none after the last. Spark ends every
+    line that it writes, so the last one goes into a folder of its own and is
+    ended by its own last character. Without a line nothing is written; returns whether there was one.
+    """
+    last = lines.orderBy(F.desc(order)).select(order, F.right("line", F.lit(1)).alias("end")).first()
+    if last is None:
+        return False
+    lines.filter(F.col(order) < last[order]).orderBy(order).select("line").write.option("lineSep", "\n").text(f"{path}/1-lines")
+    final = lines.filter(F.col(order) == last[order]).select(F.expr("left(line, char_length(line) - 1)").alias("line"))
+    final.write.option("lineSep", last["end"]).text(f"{path}/2-last-line")
+    return True
