@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.common import left_join_present, with_totals
-from marketlane.functions.ordering import number_rows
+from marketlane.functions.ordering import in_ranges, number_rows, running, unranged
 from marketlane.functions.text import float_literal
 from marketlane.sources.tables import one_per_key
 from marketlane.session import fixed
@@ -23,6 +24,9 @@ BAD_FIELD_COUNT = "Incorrect number of values on line %d."
 BAD_PRICE = "Incorrect price on line %d."
 NAME_TAKEN = "Product %s already exists."
 
+#: Names shared between uploads that one task settles in upload order.
+SLICE_NAMES = 100_000
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no); repeated export rows are copies."""
@@ -161,6 +165,35 @@ class CatalogLoad:
         return self._links.select("id", "product_id", "category_id").unionByName(self.new_links)
 
 
+def _settle(names: pd.DataFrame) -> pd.DataFrame:
+    """``(upload_id, verdict)`` of a slice's uploads, taken in order: A (accepted), R (rejected) or U (undecided).
+
+    ``names`` has one row per upload and name: ``taken`` by an earlier accepted
+    upload, or ``waits`` for an earlier undecided one outside the slice.
+    """
+    accepted: set[str] = set()
+    undecided: set[str] = set()
+    out = []
+    for upload, own in names.groupby("upload_id"):
+        if own["taken"].any() or not accepted.isdisjoint(own["name"]):
+            out.append((upload, "R"))
+        elif own["waits"].any() or not undecided.isdisjoint(own["name"]):
+            undecided.update(own["name"])
+            out.append((upload, "U"))
+        else:
+            accepted.update(own["name"])
+            out.append((upload, "A"))
+    return pd.DataFrame(out, columns=["upload_id", "verdict"])
+
+
+def _slices(names: DataFrame, undecided: DataFrame) -> DataFrame:
+    """``(upload_id, slice)``: runs of undecided uploads with about ``SLICE_NAMES`` names; uploads with more stand alone."""
+    sizes = names.join(undecided, "upload_id", "left_semi").groupBy("upload_id").agg(F.count(F.lit(1)).alias("_n"))
+    small = in_ranges(sizes.filter(F.col("_n") <= SLICE_NAMES), ["upload_id"])
+    before = unranged(running(small, [], ["upload_id"], sums={"_before": F.col("_n")}))
+    return before.select("upload_id", F.floor(F.col("_before") / SLICE_NAMES).alias("slice"))
+
+
 def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
     """``(upload_id)`` of uploads accepted when applied in upload_id order.
 
@@ -168,40 +201,46 @@ def _accepted_uploads(parsed: DataFrame, intrinsic: DataFrame) -> DataFrame:
     was added by an earlier accepted upload. The earliest undecided upload is
     always decidable, so repeating the rule below until nothing is undecided
     terminates; each round needs only per-name minimums, never pairs of uploads.
-    Usually the first round decides everything.
+    Usually the first round decides everything. Where uploads hang together in
+    long chains, each further round settles whole slices of them in order, so
+    the number of rounds follows the number of slices and not the length of a chain.
     """
     clean = intrinsic.filter(F.col("error").isNull()).select("upload_id")
-    names = parsed.join(clean, "upload_id", "left_semi").select("upload_id", "name").distinct()
-    names = fixed(names)
-    state = clean.withColumn("state", F.lit("U"))
+    names = fixed(parsed.join(clean, "upload_id", "left_semi").select("upload_id", "name").distinct())
+    state = clean.select("upload_id", F.lit("U").alias("state"), F.lit(None).cast("long").alias("slice"))
+    upload, own_slice, undecided = F.col("upload_id"), F.col("slice"), F.col("state") == "U"
+    sliced = False
     while True:
         live = names.join(state, "upload_id")
         per_name = live.groupBy("name").agg(
-            F.min(F.when(F.col("state") == "A", F.col("upload_id"))).alias("first_accepted"),
-            F.min("upload_id").alias("first_live"),
+            F.min(F.when(F.col("state") == "A", upload)).alias("first_accepted"),
+            F.min(F.when(undecided, upload)).alias("first_undecided"),
+            F.min(F.when(undecided & own_slice.isNull(), upload)).alias("first_alone"),
+            F.min(F.when(undecided, own_slice)).alias("first_slice"),
         )
-        flags = (
-            live.filter(F.col("state") == "U")
-            .join(per_name, "name")
-            .groupBy("upload_id")
-            .agg(
-                F.bool_or(F.coalesce(F.col("first_accepted") < F.col("upload_id"), F.lit(False))).alias(
-                    "blocked"
-                ),
-                F.bool_and(F.col("first_live") == F.col("upload_id")).alias("clear"),
-            )
+        outside = F.coalesce(F.col("first_alone") < upload, F.lit(False)) | (F.col("first_slice") < own_slice)
+        judged = live.filter(undecided).join(per_name, "name").select(
+            "upload_id", "name", "slice",
+            F.coalesce(F.col("first_accepted") < upload, F.lit(False)).alias("taken"),
+            F.when(own_slice.isNull(), F.col("first_undecided") < upload).otherwise(outside).alias("waits"),
         )
-        nxt = state.join(flags, "upload_id", "left").select(
-            "upload_id",
-            F.when(F.col("state") == "A", "A")
-            .when(F.col("blocked"), "R")
-            .when(F.col("clear"), "A")
-            .otherwise("U")
-            .alias("state"),
+        verdicts = judged.filter(own_slice.isNull()).groupBy("upload_id").agg(
+            F.when(F.bool_or("taken"), "R").when(F.bool_or("waits"), "U").otherwise("A").alias("verdict")
         )
-        state = fixed(nxt.filter(F.col("state") != "R"))
-        if state.filter(F.col("state") == "U").isEmpty():
+        if sliced:
+            settled = judged.filter(own_slice.isNotNull()).groupBy("slice").applyInPandas(_settle, "upload_id long, verdict string")
+            verdicts = verdicts.unionByName(settled)
+        # An upload whose names nobody else claims any more has no verdict to wait for.
+        verdict = F.when(undecided, F.coalesce("verdict", F.lit("A"))).otherwise(F.col("state"))
+        state = state.join(verdicts, "upload_id", "left").select("upload_id", verdict.alias("state"), "slice")
+        state = fixed(state.filter(F.col("state") != "R"))
+        if state.filter(undecided).isEmpty():
             return state.select("upload_id")
+        if not sliced:
+            shared = names.join(state, "upload_id").groupBy("name").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+            names = fixed(names.join(shared, "name", "left_semi").join(state, "upload_id", "left_semi"))
+            state = fixed(state.drop("slice").join(_slices(names, state.filter(undecided)), "upload_id", "left"))
+            sliced = True
 
 
 def load_uploads(

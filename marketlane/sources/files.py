@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ def _file_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines_before(window: Window) -> F.Column:
+def _lines_before(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("_lines").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
