@@ -221,6 +221,19 @@ def account_log_replay(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def deleted_addresses(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``(address)``: lower-cased emails whose accounts the log deletes, without any that an account still has after it."""
+    regs = registration_requests(requests.filter(F.col("action").isin(*REGISTER_ACTIONS)))
+    dels = deletion_requests(requests.filter(F.col("action") == "delete"))
+    change = F.when(F.col("kind") == "register", 1).otherwise(-1)
+    changes = _replay(regs, dels, accounts).filter(F.col("error").isNull()).groupBy(F.col("key").alias("address")).agg(
+        F.sum(change).alias("change"), F.count_if(F.col("kind") == "delete").alias("deletions")
+    )
+    stored = accounts.groupBy(F.lower("email").alias("address")).agg(F.count(F.lit(1)).alias("stored"))
+    left = F.coalesce("stored", F.lit(0)) + F.col("change")
+    return changes.filter("deletions > 0").join(stored, "address", "left").filter(left == 0).select("address")
+
+
 def login_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Classify login attempts; a success gets the profile claims, valid for an hour."""
     requests = requests.withColumn("_v", parse_body(F.col("body")))
