@@ -70,8 +70,11 @@ def matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet into the shared folder and read back, for rows with whole texts that several steps read."""
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """``df`` written once as Parquet into the shared folder and read back, for rows with whole texts that several steps read.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -74,6 +74,24 @@ def test_least_squares_solution_is_non_negative_and_close():
     assert (found >= 0).all() and np.linalg.norm(columns @ found - wanted) == pytest.approx(0, abs=0.05 * np.linalg.norm(wanted))
 
 
+@pytest.mark.parametrize("per_task", [200, 1000])
+def test_small_tasks_pack_most_documents_uncut(per_task):
+    sizes = np.maximum(1, np.random.default_rng(3).lognormal(5.5, 1.2, 4000).astype(int))
+    classes = -(-(sizes % 4096) * packing.CLASSES // 4096)
+    rates = packing.repeat_rates({c: int((classes == c).sum()) for c in range(1, packing.CLASSES + 1)})
+    pieces = defaultdict(list)
+    for task in range(0, len(sizes), per_task):
+        packer = packing.Packer(rates, 4096, task)
+        documents = [(i, bytes(4 * int(sizes[i]))) for i in range(task, task + per_task)]
+        for sequence in [*packer.add(documents[:150]), *packer.add(documents[150:]), *packer.finish()]:
+            held = sum(len(ids) // 4 for _, _, ids, _ in sequence)
+            assert held == 4096 or corpus.is_power_of_two(held)
+            for doc, start, ids, _ in sequence:
+                pieces[doc].append((start, len(ids) // 4))
+    assert all(sum(n for _, n in pieces[i]) == size for i, size in enumerate(sizes))
+    assert sum(len(pieces[i]) == 1 for i in range(len(sizes))) > 0.85 * len(sizes)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = corpus.documents(spark, [])
     path = scratch_path(spark, "test-files")
