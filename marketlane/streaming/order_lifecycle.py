@@ -12,7 +12,7 @@ are cut into micro-batches. No stored table is read again in any micro-batch.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +30,15 @@ from marketlane.streaming.batches import last_progress, read_table, write_batch
 from marketlane.streaming.escrow_state import apply_request
 
 #: An order as it enters: its time (NULL: it always existed) and its state then.
-OPENING_SCHEMA = "order_id long, opened_at long, status string, paid boolean, courier string, closed boolean, customer string, amount_due long"
+OPENING_SCHEMA = "order_id long, opened_at long, status string, paid boolean, courier string, closed boolean, customer string, amount_due long, email string"
 DATED_SCHEMA = (
     "seq long, order_id long, action string, clock long, refused string, keys_error string, address_error string, "
     "sender string, amount string, address string, batch_id long"
 )
 CHANGE_SCHEMA = "seq long, order_id long, action string, error string, status string, paid boolean, courier string, closed boolean, amount_due long"
-_ORDER = "status string, paid boolean, courier string, closed boolean, customer string, amount_due long, opened_at long"
+_FOLLOWED_SCHEMA = f"{CHANGE_SCHEMA}, email string"
+#: Not a request: the moment at which an order's state is to be reported, whatever it is.
+REPORT = "report"
 _REQUEST = ["seq", "clock", "action", "keys_error", "address_error", "sender", "amount", "address"]
 
 
@@ -44,26 +46,29 @@ def new_orders(orders: DataFrame, escrows: DataFrame) -> DataFrame:
     """Orders with an escrow as they were when placed: created, without a courier, and paid only if nothing is due."""
     return _openings(orders, escrows).select(
         "order_id", epoch_micros(F.col("time")).alias("opened_at"), F.lit(CREATED).alias("status"), (F.col("amount_due") == 0).alias("paid"),
-        F.lit(None).cast("string").alias("courier"), F.lit(False).alias("closed"), "customer", "amount_due",
+        F.lit(None).cast("string").alias("courier"), F.lit(False).alias("closed"), "customer", "amount_due", "email",
     )
 
 
 def stored_orders(orders: DataFrame, escrows: DataFrame) -> DataFrame:
     """Orders with an escrow in their stored state, to go on from there."""
-    columns = ["status", "paid", "courier", "closed", "customer", "amount_due"]
+    columns = ["status", "paid", "courier", "closed", "customer", "amount_due", "email"]
     return _openings(orders, escrows).select("order_id", F.lit(None).cast("long").alias("opened_at"), *columns)
 
 
 def _openings(orders: DataFrame, escrows: DataFrame) -> DataFrame:
-    return orders.select(F.col("id").alias("order_id"), "status", "time", "contract").join(
+    return orders.select(F.col("id").alias("order_id"), "status", "time", "contract", "email").join(
         escrows.select("contract", F.lower("customer").alias("customer"), "courier", "amount_due", "paid", "closed"), "contract"
     )
 
 
-def start_clock(events_stream: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
+def start_clock(
+    events_stream: DataFrame, output_path: str, checkpoint_path: str, reports: Callable[[DataFrame, int | None], DataFrame] | None = None
+) -> StreamingQuery:
     """Date the requests of ``events_stream``, which come in ``seq`` order, and write them once each to ``requests``.
 
-    Requests that are refused whatever their order's state get their verdict here.
+    Requests that are refused whatever their order's state get their verdict here. ``reports`` may add rows
+    ``(seq, order_id, action, clock)`` with the action ``REPORT`` to a micro-batch, given its dated requests and the clock before it.
     """
     spark = events_stream.sparkSession
 
@@ -80,6 +85,8 @@ def start_clock(events_stream: DataFrame, output_path: str, checkpoint_path: str
             F.col("_keys_error").alias("keys_error"), F.col("_address_error").alias("address_error"), "sender",
             F.col("amount").cast("string").alias("amount"), normalize_address(F.col("address")).alias("address"),
         )
+        if reports:
+            dated = dated.unionByName(reports(dated, last_clock), allowMissingColumns=True)
         write_batch(dated, output_path, "requests", batch_id)
         written = read_table(spark, output_path, "requests").filter(F.col("batch_id") == batch_id)
         progress = written.agg(
@@ -104,11 +111,11 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     out = []
 
     def report(seq: int | None, action: str, error: str | None) -> None:
-        out.append((seq, int(key[0]), action, error, order["status"], order["paid"], order["courier"], order["closed"], order["amount_due"]))
+        out.append((seq, int(key[0]), action, error, order["status"], order["paid"], order["courier"], order["closed"], order["amount_due"], order["email"]))
 
     opening = next((row for row in rows if row["seq"] is None), None)
     if order is None and opening:
-        order = {c: opening[c] for c in ("status", "courier", "customer")} | {c: bool(opening[c]) for c in ("paid", "closed")}
+        order = {c: opening[c] for c in ("status", "courier", "customer", "email")} | {c: bool(opening[c]) for c in ("paid", "closed")}
         order |= {c: None if opening[c] is None else int(opening[c]) for c in ("amount_due", "opened_at")}
         report(None, "open", None)
     new = {row["seq"]: [row[c] for c in _REQUEST] for row in rows if row["seq"] is not None}
@@ -118,6 +125,8 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
             if seq > last_seq:
                 if order["opened_at"] is not None and clock < order["opened_at"]:
                     error = "Invalid order id."
+                elif action == REPORT:
+                    error = None
                 else:
                     amount_ok = amount is None or amount == str(order["amount_due"])
                     error = apply_request(order, action, keys_error, address_error, sender == order["customer"], amount_ok, address)
@@ -126,11 +135,11 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
         waiting = []
     state.update(tuple(json.dumps(x) for x in (order, last_seq, [[int(seq), *request] for seq, request in waiting])))
     if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in CHANGE_SCHEMA.split(", ")]).astype({"seq": "Int64", "amount_due": "Int64"})
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in _FOLLOWED_SCHEMA.split(", ")]).astype({"seq": "Int64", "amount_due": "Int64"})
 
 
-def start_following(openings_stream: DataFrame, requests_stream: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Start the query that keeps every order's state; its rows append to ``changes`` exactly once.
+def follow(openings_stream: DataFrame, requests_stream: DataFrame) -> DataFrame:
+    """The stream of every order's states: one row when it enters and one after each request, with the customer's email.
 
     ``openings_stream`` has the columns of ``OPENING_SCHEMA``, ``requests_stream`` comes from ``dated_requests``.
     """
@@ -139,10 +148,19 @@ def start_following(openings_stream: DataFrame, requests_stream: DataFrame, outp
     as_text = lambda df: df.select(*[F.col(c).cast("string").alias(c) if c in numbers else F.col(c) for c in df.columns])
     judged = requests_stream.filter(F.col("refused").isNull()).select("order_id", *_REQUEST)
     both = as_text(openings_stream).unionByName(as_text(judged), allowMissingColumns=True)
-    followed = both.filter(F.col("order_id").isNotNull()).groupBy("order_id").applyInPandasWithState(
-        _follow_text, CHANGE_SCHEMA, "state string, last_seq string, waiting string", "append", GroupStateTimeout.NoTimeout
+    return both.filter(F.col("order_id").isNotNull()).groupBy("order_id").applyInPandasWithState(
+        _follow_text, _FOLLOWED_SCHEMA, "state string, last_seq string, waiting string", "append", GroupStateTimeout.NoTimeout
     )
-    writer = followed.writeStream.format("parquet").option("path", f"{output_path}/changes").option("checkpointLocation", checkpoint_path)
+
+
+def start_following(openings_stream: DataFrame, requests_stream: DataFrame, output_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Start the query that keeps every order's state (see ``follow``); its rows append to ``changes`` exactly once."""
+    return append_once(follow(openings_stream, requests_stream).drop("email"), f"{output_path}/changes", checkpoint_path)
+
+
+def append_once(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
+    """Write what the stream ``rows`` has to offer now to the Parquet folder ``path``, each row once."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_path)
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
