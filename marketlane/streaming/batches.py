@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def write_batch(df: DataFrame, output_path: str, table: str, batch_id: int) -> None:
@@ -41,3 +42,18 @@ def last_progress(spark: SparkSession, output_path: str, before: int) -> Row | N
     if progress is None:
         return None
     return progress.orderBy(F.col("batch_id").desc()).limit(1).first()
+
+
+def start_compact(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with about two state partitions for each core instead of the session's shuffle partitions.
+
+    In every micro-batch each partition costs a task, often with a Python process of its own, and files of the
+    state store, however few rows it has. A query keeps its first number of partitions for as long as its checkpoint lives.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), max(24, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()  # the query goes on with a copy of the session's settings
+    finally:
+        spark.conf.set(setting, usual)

@@ -1,9 +1,24 @@
-"""What one lifecycle request does to the state of its order."""
+"""What one lifecycle request does to the state of its order, and how streams group orders to keep their states."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+
 from marketlane.functions.text import ZERO_ADDRESS
 
+#: So many consecutive ids share one entry of a stream's state: handing an entry to Python costs far more than judging a request.
+NEIGHBOURS = 256
+
+
+def plain_rows(frames: Iterable[pd.DataFrame]) -> Iterator[dict]:
+    """The rows of ``frames`` as dictionaries of Python values, with None for what is missing."""
+    for frame in frames:
+        columns = [frame[c].astype(object).where(frame[c].notna(), None).tolist() for c in frame.columns]
+        for values in zip(*columns, strict=True):
+            yield dict(zip(frame.columns, values, strict=True))
+
 
 def names_courier(address: str | None) -> bool:
     """Whether a courier's address is given and not the all-zero one."""

@@ -9,7 +9,7 @@ from marketlane.operators import lifecycle
 from marketlane.session import scratch_path
 from marketlane.sources.schemas import SCHEMAS
 from marketlane.sources.tables import Store
-from marketlane.streaming import order_lifecycle as follow
+from marketlane.streaming import order_events, order_lifecycle as follow
 
 A, B, COURIER = "0x" + "a" * 40, "0x" + "B" * 40, "C" * 40
 
@@ -80,3 +80,32 @@ def test_changes_lead_to_the_state_of_the_batch_replay(spark, data_dir, folder):
         last[c.order_id] = (c.status, c.paid, c.courier, c.closed, last.get(c.order_id, (0,) * 5)[4] + 1)
     expected = {r.order_id: tuple(r)[1:] for r in lifecycle.order_lifecycle_replay(replay).collect() if r.accepted_events}
     assert last == expected
+
+
+def state_partitions(spark, checkpoint):
+    """The number of state partitions that a query's checkpoint has settled on."""
+    offsets = "".join(r.value for r in spark.read.text(f"{checkpoint}/offsets/0").collect())
+    return int(offsets.split('"spark.sql.shuffle.partitions":"')[1].split('"')[0])
+
+
+@pytest.fixture
+def many_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    yield max(24, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_repeated_requests_are_judged_once_in_few_state_partitions(spark, many_partitions):
+    orders, escrows, events = made_up_log(spark)
+    path = scratch_path(spark, "test-judging")
+    for part in (events.filter("seq <= 8"), events.filter("seq > 4")):
+        part.coalesce(1).write.mode("append").parquet(f"{path}/events")
+        stream = spark.readStream.schema(SCHEMAS["order_events"]).parquet(f"{path}/events")
+        order_events.start_event_judging(stream, orders, escrows, f"{path}/out", f"{path}/checkpoint").awaitTermination()
+    assert state_partitions(spark, f"{path}/checkpoint") <= many_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(order_events.read_verdicts(spark, f"{path}/out")) == rows(
+        lifecycle.order_event_verdicts(lifecycle.replay_events(events.distinct(), orders, escrows)))
