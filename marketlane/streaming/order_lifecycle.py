@@ -27,7 +27,7 @@ from marketlane.operators.escrow import courier_share, owner_share
 from marketlane.operators.lifecycle import request_checks
 from marketlane.sources.tables import one_per_key
 from marketlane.streaming.batches import last_progress, read_table, write_batch
-from marketlane.streaming.escrow_state import apply_request
+from marketlane.streaming.escrow_state import NEIGHBOURS, apply_request, plain_rows
 
 #: An order as it enters: its time (NULL: it always existed) and its state then.
 OPENING_SCHEMA = "order_id long, opened_at long, status string, paid boolean, courier string, closed boolean, customer string, amount_due long, email string"
@@ -40,6 +40,8 @@ _FOLLOWED_SCHEMA = f"{CHANGE_SCHEMA}, email string"
 #: Not a request: the moment at which an order's state is to be reported, whatever it is.
 REPORT = "report"
 _REQUEST = ["seq", "clock", "action", "keys_error", "address_error", "sender", "amount", "address"]
+_ORDER = ["status", "paid", "courier", "closed", "customer", "amount_due", "email", "opened_at"]
+_NUMBERS = ["opened_at", "amount_due", "seq", "clock"]
 
 
 def new_orders(orders: DataFrame, escrows: DataFrame) -> DataFrame:
@@ -104,19 +106,20 @@ def dated_requests(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.readStream.schema(DATED_SCHEMA).parquet(f"{output_path}/requests")
 
 
-def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge an order's new requests in seq order; a row for the opening and for each request, with the state after it."""
-    rows = [row for frame in frames for row in frame.astype(object).where(frame.notna(), None).to_dict("records")]
-    order, last_seq, waiting = (json.loads(x) for x in state.get) if state.exists else (None, -1, [])
-    out = []
+def _follow_one(order_id: int, rows: list[dict], kept: list, out: list[tuple]) -> list:
+    """Judge an order's new requests in seq order; ``out`` gets a row for the opening and for each request, with the state after it.
+
+    ``kept`` is what the last call for this order returned: its state, the last ``seq`` judged, and requests that wait for its opening.
+    """
+    values, last_seq, waiting = kept
+    order = values and dict(zip(_ORDER, values, strict=True))
 
     def report(seq: int | None, action: str, error: str | None) -> None:
-        out.append((seq, int(key[0]), action, error, order["status"], order["paid"], order["courier"], order["closed"], order["amount_due"], order["email"]))
+        out.append((seq, order_id, action, error, order["status"], order["paid"], order["courier"], order["closed"], order["amount_due"], order["email"]))
 
     opening = next((row for row in rows if row["seq"] is None), None)
     if order is None and opening:
-        order = {c: opening[c] for c in ("status", "courier", "customer", "email")} | {c: bool(opening[c]) for c in ("paid", "closed")}
-        order |= {c: None if opening[c] is None else int(opening[c]) for c in ("amount_due", "opened_at")}
+        order = {c: opening[c] for c in _ORDER}
         report(None, "open", None)
     new = {row["seq"]: [row[c] for c in _REQUEST] for row in rows if row["seq"] is not None}
     waiting = sorted({seq: request for seq, *request in [*waiting, *new.values()]}.items())
@@ -130,12 +133,25 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
                 else:
                     amount_ok = amount is None or amount == str(order["amount_due"])
                     error = apply_request(order, action, keys_error, address_error, sender == order["customer"], amount_ok, address)
-                report(int(seq), action, error)
-                last_seq = int(seq)
+                report(seq, action, error)
+                last_seq = seq
         waiting = []
-    state.update(tuple(json.dumps(x) for x in (order, last_seq, [[int(seq), *request] for seq, request in waiting])))
+    return [order and [order[c] for c in _ORDER], last_seq, [[seq, *request] for seq, request in waiting]]
+
+
+def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Follow the orders of one group, whose states are kept together as one text."""
+    rows: dict[int, list[dict]] = {}
+    for row in plain_rows(frames):
+        row |= {c: None if row[c] is None else int(row[c]) for c in _NUMBERS}
+        rows.setdefault(int(row["order_id"]), []).append(row)
+    orders = json.loads(state.get[0]) if state.exists else {}
+    out: list[tuple] = []
+    for order_id, new in rows.items():
+        orders[str(order_id)] = _follow_one(order_id, new, orders.get(str(order_id), [None, -1, []]), out)
+    state.update((json.dumps(orders, separators=(",", ":")),))
     if out:
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in _FOLLOWED_SCHEMA.split(", ")]).astype({"seq": "Int64", "amount_due": "Int64"})
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in _FOLLOWED_SCHEMA.split(", ")], dtype=object).astype({"seq": "Int64", "amount_due": "Int64"})
 
 
 def follow(openings_stream: DataFrame, requests_stream: DataFrame) -> DataFrame:
@@ -144,12 +160,11 @@ def follow(openings_stream: DataFrame, requests_stream: DataFrame) -> DataFrame:
     ``openings_stream`` has the columns of ``OPENING_SCHEMA``, ``requests_stream`` comes from ``dated_requests``.
     """
     # Numbers that may be missing travel as text: pandas would turn them into fractions.
-    numbers = {"opened_at", "amount_due", "seq", "clock"}
-    as_text = lambda df: df.select(*[F.col(c).cast("string").alias(c) if c in numbers else F.col(c) for c in df.columns])
+    as_text = lambda df: df.select(*[F.col(c).cast("string").alias(c) if c in _NUMBERS else F.col(c) for c in df.columns])
     judged = requests_stream.filter(F.col("refused").isNull()).select("order_id", *_REQUEST)
-    both = as_text(openings_stream).unionByName(as_text(judged), allowMissingColumns=True)
-    return both.filter(F.col("order_id").isNotNull()).groupBy("order_id").applyInPandasWithState(
-        _follow_text, _FOLLOWED_SCHEMA, "state string, last_seq string, waiting string", "append", GroupStateTimeout.NoTimeout
+    both = as_text(openings_stream).unionByName(as_text(judged), allowMissingColumns=True).filter(F.col("order_id").isNotNull())
+    return both.withColumn("_group", F.expr(f"order_id div {NEIGHBOURS}")).groupBy("_group").applyInPandasWithState(
+        _follow, _FOLLOWED_SCHEMA, "orders string", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -164,14 +179,6 @@ def append_once(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQu
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def _follow_text(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    def numbered(frame: pd.DataFrame) -> pd.DataFrame:
-        whole = lambda x: int(x) if isinstance(x, str) else None
-        return frame.assign(**{c: pd.Series([whole(x) for x in frame[c]], frame.index, object) for c in ("seq", "clock", "opened_at", "amount_due")})
-
-    return _follow(key, map(numbered, frames), state)
-
-
 def state_changes(spark: SparkSession, output_path: str) -> DataFrame:
     """One row per accepted request: the order's state right after it."""
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{output_path}/changes")
