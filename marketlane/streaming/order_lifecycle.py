@@ -26,7 +26,7 @@ from marketlane.functions.text import normalize_address
 from marketlane.operators.escrow import courier_share, owner_share
 from marketlane.operators.lifecycle import request_checks
 from marketlane.sources.tables import one_per_key
-from marketlane.streaming.batches import last_progress, read_table, write_batch
+from marketlane.streaming.batches import last_progress, read_table, start_compact, write_batch
 from marketlane.streaming.escrow_state import NEIGHBOURS, apply_request, plain_rows
 
 #: An order as it enters: its time (NULL: it always existed) and its state then.
@@ -176,7 +176,7 @@ def start_following(openings_stream: DataFrame, requests_stream: DataFrame, outp
 def append_once(rows: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
     """Write what the stream ``rows`` has to offer now to the Parquet folder ``path``, each row once."""
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_path)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+    return start_compact(writer.outputMode("append").trigger(availableNow=True), rows.sparkSession)
 
 
 def state_changes(spark: SparkSession, output_path: str) -> DataFrame:
