@@ -98,7 +98,7 @@ def start_clock(
         write_batch(progress, output_path, "progress", batch_id)
 
     writer = events_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
-    return writer.trigger(availableNow=True).start()
+    return start_compact(writer.trigger(availableNow=True), spark)
 
 
 def dated_requests(spark: SparkSession, output_path: str) -> DataFrame:

@@ -109,3 +109,10 @@ def test_repeated_requests_are_judged_once_in_few_state_partitions(spark, many_p
     rows = lambda df: sorted(map(tuple, df.collect()))
     assert rows(order_events.read_verdicts(spark, f"{path}/out")) == rows(
         lifecycle.order_event_verdicts(lifecycle.replay_events(events.distinct(), orders, escrows)))
+
+
+def test_orders_are_followed_in_few_state_partitions(spark, many_partitions):
+    orders, escrows, events = made_up_log(spark)
+    path = scratch_path(spark, "test-lifecycle")
+    run_streams(spark, path, [(follow.new_orders(orders, escrows), events)])
+    assert max(state_partitions(spark, f"{path}/{query}") for query in ("clock", "state")) <= many_partitions
