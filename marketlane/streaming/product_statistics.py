@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlane.functions.common import COMPLETE, CREATED, PENDING
 from marketlane.operators.reports import product_statistics
+from marketlane.streaming.batches import start_compact
 
 
 def _sold(status: Column) -> Column:
@@ -59,14 +60,14 @@ def start_report_updates(
             f"{output_path}/batch_id={batch_id}"
         )
 
-    return (
+    writer = (
         report_moves(state_changes, products, lines)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .start()
     )
+    return start_compact(writer, state_changes.sparkSession)
 
 
 def current_report(
