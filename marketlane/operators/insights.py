@@ -24,13 +24,20 @@ def order_audit_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 7)
 
 
 def approx_distinct_buyers(orders: DataFrame, order_product: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++ sketches merged per product)."""
-    buyers = orders.select(F.col("id").alias("order_id"), F.lower("email").alias("customer"))
+    """Estimated distinct customers per product (HyperLogLog sketches merged per product).
+
+    The sketches list their first customers one by one and take their full size only for products with thousands
+    of them, so that memory follows the number of order lines and not the number of products.
+    """
+    log_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Hashed first: a sketch leaves out empty texts.
+    customer = F.when(F.col("email").isNotNull(), F.xxhash64(F.lower("email")))
+    buyers = orders.select(F.col("id").alias("order_id"), customer.alias("customer"))
     return (
         order_product.select("order_id", "product_id")
         .join(buyers, "order_id")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer", rsd).alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", log_registers)).alias("buyers"))
     )
 
 

@@ -157,3 +157,12 @@ def test_error_summary_counts_every_request(spark, root):
         SELECT seq, action FROM api_requests WHERE action IN ('order', 'register_customer', 'register_courier', 'login', 'delete')
         UNION ALL SELECT seq, action FROM order_events) GROUP BY action""")
     assert {r.action: r["sum(requests)"] for r in got} == dict(zip(want.action, want.n))
+
+
+def test_buyers_with_few_customers_need_no_full_sketch(spark):
+    orders = spark.range(300).selectExpr("id", "if(id % 3 = 0, '', concat('Buyer', id % 100)) as email")
+    lines = orders.selectExpr("id as order_id", "id % 2 as product_id")
+    result = insights.approx_distinct_buyers(orders, lines)
+    assert {r.product_id: r.buyers for r in result.collect()} == {0: 51, 1: 51}
+    # Sketches of one fixed size would be columns of a hash map that holds every product at once.
+    assert "ObjectHashAggregate" in result._jdf.queryExecution().sparkPlan().toString()
