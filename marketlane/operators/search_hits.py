@@ -1,12 +1,12 @@
-"""Answer sizes of logged searches, with LIKE matching driven by an n-gram index.
+"""Answer sizes of logged searches, with LIKE matching driven by the substrings that are searched for.
 
 A term matches text when ``lower(text) LIKE lower('%' || term || '%')`` (``%``
 and ``_`` in the term are wildcards). Matching every distinct term against
 every product would be a cross join. Instead each term is reduced to its
-longest literal run (its *key*); any match contains the key, hence the key's
-rarest 3-gram (or the key itself when shorter). Texts are indexed by their
-distinct 1-, 2- and 3-grams, candidates come from an equi-join on that gram,
-and the exact LIKE test filters them.
+longest literal run (its *key*); any match contains the key. Texts are listed
+under those of their substrings that may be a key, an equi-join on the key
+gives the candidates, and the exact LIKE test filters them. A text is thus met
+only by terms whose whole key it contains, however many terms and texts there are.
 
 A term without any literal character (empty, or only wildcards) matches
 exactly the texts with at least as many characters as it has ``_``. Such
@@ -32,22 +32,44 @@ from marketlane.functions.jsonbody import parse_body, string_field
 from marketlane.functions.text import like_contains_col
 from marketlane.session import fixed
 
-GRAM = 3
+# Keys are cut to this length, so that a text has a bounded number of them per character.
+KEY_LENGTH = 32
+# Lengths of the beginnings by which texts are searched for keys, and the number of slots that beginnings are hashed to.
+BEGINNINGS = (1, 2, 3, 6)
+SLOTS = 1 << 16
 
 
-def _grams(text: Column, size: int) -> Column:
-    """Array of the substrings of length ``size`` of ``text`` (empty if shorter)."""
-    n = F.char_length(text) - size + 1
-    return F.when(
-        n >= 1, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(text, i, size))
-    ).otherwise(F.array().cast("array<string>"))
+def _slot(beginning: Column) -> Column:
+    return F.pmod(F.xxhash64(beginning), F.lit(SLOTS)).cast("int")
 
 
-def text_grams(texts: DataFrame) -> DataFrame:
-    """``(text_id, gram)``: distinct 1-, 2- and 3-grams of each lower-cased text."""
-    low = F.lower(F.col("text"))
-    all_grams = F.array_distinct(F.concat(*[_grams(low, k) for k in range(1, GRAM + 1)]))
-    return texts.select("text_id", F.explode(all_grams).alias("gram"))
+def text_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``(text_id, text, key)``: each text's distinct substrings that may be one of ``keys``, and all those that are.
+
+    A table of slots tells which lengths the keys with a certain beginning
+    have. It never has more than ``SLOTS`` rows, so it is broadcast.
+    """
+    size = F.char_length("key")
+    beginning = F.lit(BEGINNINGS[0])
+    for length in BEGINNINGS[1:]:
+        beginning = F.when(size >= length, length).otherwise(beginning)
+    slots = keys.groupBy(
+        _slot(F.substring("key", F.lit(1), beginning)).alias("slot"), beginning.alias("beginning")
+    ).agg(F.collect_set(size).alias("sizes"))
+    low = texts.select("text_id", "text", F.lower("text").alias("_low")).filter(F.char_length("_low") > 0)
+    places = low.select("*", F.explode(F.sequence(F.lit(1), F.char_length("_low"))).alias("_at")).select(
+        "*", F.explode(F.array(*[F.lit(length) for length in BEGINNINGS])).alias("beginning")
+    )
+    found = places.withColumn("slot", _slot(F.substring("_low", F.col("_at"), F.col("beginning")))).join(
+        F.broadcast(slots), ["slot", "beginning"]
+    )
+    return (
+        found.select("text_id", "text", "_low", "_at", F.explode("sizes").alias("_size"))
+        .filter(F.col("_at") + F.col("_size") <= F.char_length("_low") + 1)
+        .withColumn("key", F.substring("_low", F.col("_at"), F.col("_size")))
+        .filter(F.instr("_low", F.col("key")) == F.col("_at"))
+        .select("text_id", "text", "key")
+    )
 
 
 def term_keys(terms: DataFrame) -> DataFrame:
@@ -62,24 +84,10 @@ def term_keys(terms: DataFrame) -> DataFrame:
 
 def like_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """``(term, text_id)`` for every term with a literal key and every text it matches."""
-    grams = text_grams(texts)
-    keyed = term_keys(terms).filter(F.char_length("key") > 0)
-    short = keyed.filter(F.char_length("key") < GRAM).select("term", F.col("key").alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
-    long_grams = keyed.filter(F.char_length("key") >= GRAM).select(
-        "term", F.explode(F.array_distinct(_grams(F.col("key"), GRAM))).alias("gram")
-    )
-    rarest = (
-        long_grams.join(frequency, "gram", "left")
-        .groupBy("term")
-        .agg(F.min_by("gram", F.coalesce("_df", F.lit(0))).alias("gram"))
-    )
-    candidates = short.unionByName(rarest).join(grams, "gram").select("term", "text_id")
-    return (
-        candidates.join(texts, "text_id")
-        .filter(like_contains_col(F.col("text"), F.col("term")))
-        .select("term", "text_id")
-    )
+    keyed = term_keys(terms).filter(F.char_length("key") > 0).select("term", F.substring("key", 1, KEY_LENGTH).alias("key"))
+    keyed = fixed(keyed)
+    matches = (F.lower("term") == F.col("key")) | like_contains_col(F.col("text"), F.col("term"))
+    return text_keys(texts, keyed).join(keyed, "key").filter(matches).select("term", "text_id")
 
 
 def search_parameters(requests: DataFrame) -> DataFrame:
