@@ -18,13 +18,13 @@ products = |{p : p matches n} ∩ {p : p has a category matching c}| and
 categories = |{k : k matches c} ∩ {k : k holds a product matching n}|.
 Both have the same shape, so one counting routine serves both, with each
 member carrying two lengths: its own name's, and the longest name on the
-other side of its links (for the threshold form of the second set).
+other side of its links (for the threshold form of the second set). It goes
+through the members once and counts every combination of terms that a member
+meets, instead of going through a term's members for every pair it occurs in.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +73,12 @@ def text_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def term_keys(terms: DataFrame) -> DataFrame:
-    """``(term, key, underscores)``: the longest literal run of each lower-cased term."""
+    """``(term, key)``: the longest literal run of each lower-cased term."""
     runs = F.split(F.lower(F.col("term")), "[%_]", -1)
     longest = F.aggregate(
         runs, F.lit(""), lambda acc, r: F.when(F.char_length(r) > F.char_length(acc), r).otherwise(acc)
     )
-    underscores = F.char_length("term") - F.char_length(F.replace(F.col("term"), F.lit("_"), F.lit("")))
-    return terms.select("term", longest.alias("key"), underscores.alias("underscores"))
+    return terms.select("term", longest.alias("key"))
 
 
 def like_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -98,65 +97,36 @@ def search_parameters(requests: DataFrame) -> DataFrame:
     )
 
 
-def _term_table(terms: DataFrame) -> DataFrame:
-    """``(term, wild, underscores)``: whether a term is wildcard-only and its ``_`` count."""
-    return term_keys(terms).select("term", (F.char_length("key") == 0).alias("wild"), "underscores")
+def search_pattern(term: Column) -> Column:
+    """The shortest term that matches the same texts: in lower case, without ``%`` at its ends or among wildcards only."""
+    low = F.lower(term)
+    return F.when(low.rlike(r"^[%_]*\z"), F.replace(low, F.lit("%"), F.lit(""))).otherwise(F.btrim(low, F.lit("%")))
 
 
-def _count_intersections(
-    pairs: DataFrame,
-    first_sets: DataFrame,
-    second_sets: DataFrame,
-    members: DataFrame,
-) -> DataFrame:
-    """``(t1, t2, n)``: members in set(t1) ∩ set(t2) for every pair of terms.
+def _count_intersections(pairs: DataFrame, first_sets: DataFrame, second_sets: DataFrame, members: DataFrame) -> DataFrame:
+    """``(t1, t2, n)``: members in set(t1) ∩ set(t2) for every pair of patterns that has any.
 
-    ``pairs`` has t1, t2 (either may be NULL = no condition) and, per term,
-    ``w1``/``w2`` (wildcard-only) and ``u1``/``u2`` (its ``_`` count).
-    ``first_sets`` (t1, member) and ``second_sets`` (t2, member) list members
-    of literal terms. ``members`` has (member, len1, len2): a wildcard-only t1
-    holds the members with len1 >= u1, and likewise for t2 with len2.
+    ``pairs`` has t1 and t2 (either may be NULL = no condition). ``first_sets``
+    (t1, member) and ``second_sets`` (t2, member) list members of literal
+    patterns. ``members`` has (member, len1, len2): a t1 of ``_`` only holds
+    the members with len1 >= its length, and likewise for t2 with len2.
     """
-    lit1, lit2 = F.col("t1").isNotNull() & ~F.col("w1"), F.col("t2").isNotNull() & ~F.col("w2")
-    wild1, wild2 = F.col("t1").isNotNull() & F.col("w1"), F.col("t2").isNotNull() & F.col("w2")
-    none1, none2 = F.col("t1").isNull(), F.col("t2").isNull()
-    keys = ["t1", "t2"]
-    hist2 = members.groupBy("len1", "len2").agg(F.count(F.lit(1)).alias("_c"))
-    parts = []
-
-    def count(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"))
-
-    def histogram_sum(df: DataFrame, cond: Column) -> DataFrame:
-        return df.join(F.broadcast(hist2), cond).groupBy(*keys).agg(F.sum("_c").cast("long").alias("n"))
-
-    p = pairs
-    # Literal first term: walk its members.
-    lit_first = p.filter(lit1).join(first_sets, "t1")
-    parts.append(count(lit_first.filter(none2)))
-    parts.append(count(lit_first.filter(lit2).join(second_sets, ["t2", "member"])))
-    parts.append(
-        count(lit_first.filter(wild2).join(members, "member").filter(F.col("len2") >= F.col("u2")))
-    )
-    # Literal second term with a wildcard-only or absent first term.
-    lit_second = p.filter(lit2 & ~lit1).join(second_sets, "t2")
-    parts.append(count(lit_second.filter(none1)))
-    parts.append(
-        count(lit_second.filter(wild1).join(members, "member").filter(F.col("len1") >= F.col("u1")))
-    )
-    # Only thresholds or nothing: sums over the (len1, len2) histogram.
-    rest = p.filter(~lit1 & ~lit2)
-    cond = (F.col("t1").isNull() | (F.col("len1") >= F.col("u1"))) & (
-        F.col("t2").isNull() | (F.col("len2").isNotNull() & (F.col("len2") >= F.col("u2")))
-    )
-    parts.append(histogram_sum(rest, cond))
-    counted = reduce(DataFrame.unionByName, parts).select(
-        F.col("t1").alias("_c1"), F.col("t2").alias("_c2"), "n"
+    first = first_sets.select("member", F.col("t1").alias("k1"), F.lit(None).cast("int").alias("len1")).unionByName(
+        members.select("member", F.lit(None).cast("string").alias("k1"), "len1")
     )
-    matched = F.col("t1").eqNullSafe(F.col("_c1")) & F.col("t2").eqNullSafe(F.col("_c2"))
-    return p.select(*keys).join(counted, matched, "left").select(
-        "t1", "t2", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    second = second_sets.select("member", F.col("t2").alias("k2"), F.lit(None).cast("int").alias("len2")).unionByName(
+        members.select("member", F.lit(None).cast("string").alias("k2"), "len2")
     )
+    counts = first.join(second, "member").groupBy("k1", "len1", "k2", "len2").agg(F.count(F.lit(1)).alias("_c"))
+
+    def holds(term: str, key: str, length: str) -> Column:
+        literal = F.when(~F.col(term).rlike(r"^_*\z"), F.col(term))
+        return literal.eqNullSafe(F.col(key)) & (
+            F.col(term).isNull() | F.col(key).isNotNull() | (F.col(length) >= F.char_length(term))
+        )
+
+    matched = holds("t1", "k1", "len1") & holds("t2", "k2", "len2")
+    return pairs.join(counts, matched).groupBy("t1", "t2").agg(F.sum("_c").alias("n"))
 
 
 def search_request_hits(
@@ -164,82 +134,53 @@ def search_request_hits(
 ) -> DataFrame:
     """Per search request: its name and category terms, and how many products and
     categories the search returns for them."""
-    params = fixed(search_parameters(requests))
-    pairs = params.select("name", "category").distinct()
-    names = _term_table(pairs.select(F.col("name").alias("term")).filter(F.col("term").isNotNull()).distinct())
-    cats = _term_table(pairs.select(F.col("category").alias("term")).filter(F.col("term").isNotNull()).distinct())
-
-    prod_texts = products.select(F.col("id").alias("text_id"), F.col("name").alias("text"))
-    cat_texts = categories.select(F.col("id").alias("text_id"), F.col("name").alias("text"))
-    product_hits = fixed(like_matches(names.select("term"), prod_texts))
-    category_hits = fixed(like_matches(cats.select("term"), cat_texts))
-
-    edges = (
-        links.select("product_id", "category_id")
-        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-        .join(categories.select(F.col("id").alias("category_id")), "category_id", "left_semi")
-        .distinct()
+    params = fixed(
+        search_parameters(requests).select(
+            "*", search_pattern(F.col("name")).alias("_name"), search_pattern(F.col("category")).alias("_category")
+        )
     )
-    prod_len = products.select(F.col("id").alias("product_id"), F.char_length("name").alias("plen"))
-    cat_len = categories.select(F.col("id").alias("category_id"), F.char_length("name").alias("clen"))
+    pairs = params.select("_name", "_category").distinct()
+
+    def hits(column: str, table: DataFrame) -> DataFrame:
+        terms = pairs.select(F.col(column).alias("term")).filter("term IS NOT NULL").distinct()
+        return fixed(like_matches(terms, table.select(F.col("id").alias("text_id"), F.col("name").alias("text"))))
+
+    product_hits = hits("_name", products).select(F.col("term").alias("name"), F.col("text_id").alias("product_id"))
+    category_hits = hits("_category", categories).select(F.col("term").alias("category"), F.col("text_id").alias("category_id"))
+
+    prod_len = products.select(F.col("id").alias("product_id"), F.char_length(F.lower("name")).alias("plen"))
+    cat_len = categories.select(F.col("id").alias("category_id"), F.char_length(F.lower("name")).alias("clen"))
+    linked = fixed(links.select("product_id", "category_id").distinct().join(prod_len, "product_id").join(cat_len, "category_id"))
     # Longest category name of each product, longest product name of each category.
-    linked = edges.join(prod_len, "product_id").join(cat_len, "category_id")
     longest_cat = linked.groupBy("product_id").agg(F.max("clen").alias("len2"))
     longest_prod = linked.groupBy("category_id").agg(F.max("plen").alias("len2"))
 
     # Terms of each literal category reach products through links, and vice versa.
-    holders = (
-        category_hits.withColumnRenamed("text_id", "category_id")
-        .join(edges, "category_id")
-        .select(F.col("term").alias("t2"), F.col("product_id").alias("member"))
-        .distinct()
-    )
-    reached = (
-        product_hits.withColumnRenamed("text_id", "product_id")
-        .join(edges, "product_id")
-        .select(F.col("term").alias("t2"), F.col("category_id").alias("member"))
-        .distinct()
-    )
-
-    def with_terms(first: str, second: str, first_terms: DataFrame, second_terms: DataFrame) -> DataFrame:
-        t1 = first_terms.select(F.col("term").alias("t1"), F.col("wild").alias("w1"), F.col("underscores").alias("u1"))
-        t2 = second_terms.select(F.col("term").alias("t2"), F.col("wild").alias("w2"), F.col("underscores").alias("u2"))
-        return (
-            pairs.select(F.col(first).alias("t1"), F.col(second).alias("t2"))
-            .join(t1, "t1", "left")
-            .join(t2, "t2", "left")
-        )
+    holders = category_hits.join(linked, "category_id").select(F.col("category").alias("t2"), F.col("product_id").alias("member"))
+    reached = product_hits.join(linked, "product_id").select(F.col("name").alias("t2"), F.col("category_id").alias("member"))
 
     product_counts = _count_intersections(
-        with_terms("name", "category", names, cats),
-        product_hits.select(F.col("term").alias("t1"), F.col("text_id").alias("member")),
-        holders,
+        pairs.select(F.col("_name").alias("t1"), F.col("_category").alias("t2")),
+        product_hits.select(F.col("name").alias("t1"), F.col("product_id").alias("member")),
+        holders.distinct(),
         prod_len.join(longest_cat, "product_id", "left").select(
             F.col("product_id").alias("member"), F.col("plen").alias("len1"), "len2"
         ),
-    ).select(F.col("t1").alias("name"), F.col("t2").alias("category"), F.col("n").alias("products"))
+    ).select(F.col("t1").alias("_n"), F.col("t2").alias("_c"), F.col("n").alias("products"), F.lit(0).alias("categories"))
     category_counts = _count_intersections(
-        with_terms("category", "name", cats, names),
-        category_hits.select(F.col("term").alias("t1"), F.col("text_id").alias("member")),
-        reached,
+        pairs.select(F.col("_category").alias("t1"), F.col("_name").alias("t2")),
+        category_hits.select(F.col("category").alias("t1"), F.col("category_id").alias("member")),
+        reached.distinct(),
         cat_len.join(longest_prod, "category_id", "left").select(
             F.col("category_id").alias("member"), F.col("clen").alias("len1"), "len2"
         ),
-    ).select(F.col("t2").alias("name"), F.col("t1").alias("category"), F.col("n").alias("categories"))
-
-    def same_pair(prefix: str) -> Column:
-        return F.col("name").eqNullSafe(F.col(f"{prefix}name")) & F.col("category").eqNullSafe(
-            F.col(f"{prefix}category")
-        )
-
-    categories_by_pair = category_counts.select(
-        F.col("name").alias("_cname"), F.col("category").alias("_ccategory"), "categories"
-    )
-    counts = product_counts.join(categories_by_pair, same_pair("_c")).select(
-        F.col("name").alias("_pname"), F.col("category").alias("_pcategory"), "products", "categories"
+    ).select(F.col("t2").alias("_n"), F.col("t1").alias("_c"), F.lit(0).alias("products"), F.col("n").alias("categories"))
+    counts = product_counts.unionByName(category_counts).groupBy("_n", "_c").agg(
+        F.sum("products").alias("products"), F.sum("categories").alias("categories")
     )
-    return params.join(counts, same_pair("_p"), "left").select(
-        "seq", "name", "category", "products", "categories"
+    same_pair = F.col("_name").eqNullSafe(F.col("_n")) & F.col("_category").eqNullSafe(F.col("_c"))
+    return params.join(counts, same_pair, "left").select(
+        "seq", "name", "category", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("products", "categories")]
     )
 
 

@@ -1,5 +1,8 @@
 """Logged searches matched against names: every match is found, and a text is met only by terms whose key it contains."""
 
+import json
+import re
+
 from pyspark.sql import functions as F
 
 from marketlane.functions.text import like_contains_col
@@ -23,3 +26,28 @@ def test_article_numbers_meet_only_their_own_products(spark):
     keys = texts.filter("text_id % 3 = 0").select(F.lower(F.substring("text", 5, 8)).alias("key"))
     assert search_hits.text_keys(texts, keys).join(keys, "key").count() == 1000
     assert search_hits.text_keys(texts, keys).count() < 2 * 3000
+
+
+def test_answer_sizes_equal_single_searches(spark):
+    # Made-up catalog and searches. A capital dotted I has two characters in lower case.
+    products = spark.sql("select * from values (1L, 'Blue Mug', 1D), (2L, 'İİ', 1D), (3L, 'Mug_\\n', 1D), (4L, 'x', 1D) as t(id, name, price)")
+    categories = spark.sql("select * from values (1L, 'Kitchen'), (2L, ''), (3L, 'Kids'), (4L, 'Empty') as t(id, name)")
+    links = spark.sql("select * from values (1L, 1L, 1L), (2L, 1L, 1L), (3L, 1L, 3L), (4L, 2L, 2L), (5L, 3L, 3L), (6L, 9L, 4L) as t(id, product_id, category_id)")
+    terms = [None, "mug", "MUG%", "___", "%", "_\n", "", "i", "k_"]
+    searches = list(enumerate((n, c) for n in terms for c in terms))
+    bodies = [(i, json.dumps({k: v for k, v in zip(("name", "category"), pair) if v is not None})) for i, pair in searches]
+    got = search_hits.search_request_hits(spark.createDataFrame(bodies, "seq long, body string"), products, links, categories).collect()
+    names, kinds = ({r.id: r.name for r in t.collect()} for t in (products, categories))
+    edges = {(r.product_id, r.category_id) for r in links.collect() if r.product_id in names}
+
+    def matches(text, term):
+        parts = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in (term or "").lower())
+        return re.search(parts, text.lower(), re.DOTALL) is not None
+
+    for r in got:
+        p = {i for i in names if matches(names[i], r.name)}
+        k = {i for i in kinds if matches(kinds[i], r.category)}
+        found = len(p if r.category is None else {a for a, b in edges if a in p and b in k})
+        held = len(k if r.name is None else {b for a, b in edges if a in p and b in k})
+        assert (r.products, r.categories) == (found, held), r
+    assert len(got) == len(searches)
