@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlane.operators import accounts, catalog, lifecycle, orders
 from marketlane.operators.integrity import IntegrityBreach, store_integrity_check, updated_integrity_check
-from marketlane.session import fixed
+from marketlane.session import fixed, stored_once
 from marketlane.sources import versions
+from marketlane.sources.schemas import KEYS
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,19 @@ def account_set(stored: Mapping[str, DataFrame], requests: DataFrame, applied: M
     return TableSet({"accounts": accounts.account_log_replay(new, stored["accounts"].distinct())}, _applied(account_requests=last))
 
 
+def without_repeats(table: DataFrame, key: str) -> DataFrame:
+    """``table`` with rows equal in every column kept once; the table itself where no two rows share a key."""
+    rows, keys = table.agg(F.count(F.lit(1)), F.count_distinct(F.when(F.col(key).isNotNull(), F.xxhash64(key)))).first()
+    return table if rows == keys else stored_once(table.distinct())
+
+
 def order_set(stored: Mapping[str, DataFrame], events: DataFrame, requests: DataFrame, applied: Mapping[str, int]) -> TableSet:
     """Orders, lines and escrows after the waiting lifecycle requests, with the orders of accepted order requests."""
     new_events, last_event = waiting(events, "seq", applied.get("order_events"))
     new_requests, last_request = waiting(requests, "seq", applied.get("order_requests"))
-    old_orders, old_lines, old_escrows = (stored[t].distinct() for t in ("shop_orders", "order_product", "escrows"))
-    replay = lifecycle.replay_events(new_events, old_orders, old_escrows)
+    # Each of these tables is read many times below, so repeated rows are dropped beforehand.
+    old_orders, old_lines, old_escrows = (without_repeats(stored[t], KEYS[t]) for t in ("shop_orders", "order_product", "escrows"))
+    replay = lifecycle.with_orders_stored(lifecycle.replay_events(new_events, old_orders, old_escrows))
     intake = orders.intake_orders(new_requests, stored["products"].distinct(), old_orders)
     lines = orders.order_lines_table(intake, old_lines)
     tables = {

@@ -69,7 +69,7 @@ def order_status_merge(spark: SparkSession, root: str, base: str | None = None)
     base = base or scratch_path(spark, "store")
     stored, applied = stored_tables(spark, root, base)
     events, last = store_update.waiting(Store(spark, root).events(), "seq", applied.get("order_events"))
-    replay = lifecycle.replay_events(events, stored["shop_orders"], stored["escrows"])
+    replay = lifecycle.with_orders_stored(lifecycle.replay_events(events, stored["shop_orders"], stored["escrows"]))
     tables = {
         "shop_orders": lifecycle.merge_statuses(stored["shop_orders"], replay),
         "escrows": lifecycle.replayed_escrows(stored["escrows"], replay),

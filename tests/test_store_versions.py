@@ -66,6 +66,15 @@ def test_nightly_update_writes_sound_sets_once(spark, root, base):
         assert rows(again.table(name)) == rows(version.table(name)), name
 
 
+def test_repeated_rows_are_dropped_once_for_all_uses(spark):
+    table = spark.sql("select * from values (1L, 'a'), (1L, 'a'), (1L, 'b'), (null, 'c'), (null, 'c') as t(id, name)")
+    clean = store.store_update.without_repeats(table, "id")
+    assert rows(clean) == [(1, "a"), (1, "b"), (None, "c")]
+    assert "Aggregate" not in clean._jdf.queryExecution().toString()  # later uses read the result
+    unique = table.filter("name = 'b'")
+    assert store.store_update.without_repeats(unique, "id") is unique
+
+
 def test_a_blocked_set_stays_as_it_was(spark, base):
     tables = {
         "products": "select 1L id, 'Mug' name, 1D price", "categories": "select 1L id, 'Kitchen' name",
